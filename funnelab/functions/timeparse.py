@@ -47,5 +47,5 @@ def format_epoch_millis(millis: Column | str) -> Column:
     """
     col = F.col(millis) if isinstance(millis, str) else millis
     seconds = F.floor(col / F.lit(1000))
-    wall = F.timestampadd("SECOND", seconds, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    wall = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
     return F.date_format(wall, "yyyy-MM-dd HH:mm:ss")

@@ -195,3 +195,71 @@ SINGLE_EXPERIMENT_REPORT_SQL = (
     "WITH " + LARGEST_EXPERIMENT_CTE + ", r AS (" + EXPERIMENT_REPORT_SQL + ") "
     "SELECT * FROM r WHERE experiment_uuid = (SELECT experiment_uuid FROM largest)"
 )
+
+# --- Ingest -----------------------------------------------------------------
+
+_FIELD = '(?:[^,"]|"[^"]*")*'
+CSV_LINE_PATTERN = "^" + ",".join([f"({_FIELD})"] * 6) + "$"
+_CLEAN_LINE = r"regexp_replace(line, '\r$', '')"
+
+
+def _csv_value(i: int) -> str:
+    raw = f"regexp_extract(clean, '{CSV_LINE_PATTERN}', {i})"
+    return (
+        f"nullif(CASE WHEN length({raw}) >= 2 AND starts_with({raw}, '\"') AND ends_with({raw}, '\"') "
+        f"THEN substring({raw}, 2, length({raw}) - 2) ELSE {raw} END, '')"
+    )
+
+
+_CSV_DATA = (
+    f"data AS (SELECT file_name, line_no, {_CLEAN_LINE} AS clean FROM csv_export_lines "
+    f"WHERE line_no > 1 AND {_CLEAN_LINE} <> '')"
+)
+_EVENT_NAMES = ("event_uuid", "event_name", "experiment_uuid", "experiment_group", "user_uuid", "event_ts")
+
+CSV_SCAN_SQL = (
+    f"WITH {_CSV_DATA} SELECT "
+    + ", ".join(f"{_csv_value(i)} AS {c}" for i, c in enumerate(_EVENT_NAMES, start=1))
+    + f" FROM data WHERE regexp_full_match(clean, '{CSV_LINE_PATTERN}')"
+)
+
+QUARANTINE_CSV_LINES_SQL = (
+    f"WITH {_CSV_DATA} SELECT file_name, line_no, clean AS line FROM data "
+    f"WHERE NOT regexp_full_match(clean, '{CSV_LINE_PATTERN}')"
+)
+
+_JSON_OBJECT = "(CASE WHEN json_valid(data) THEN json_type(data::JSON) = 'OBJECT' ELSE false END)"
+
+JSONL_SCAN_SQL = (
+    "SELECT "
+    + ", ".join(f"json_extract_string(data, '$.\"{c}\"') AS {c}" for c in _EVENT_NAMES)
+    + f" FROM review_messages WHERE {_JSON_OBJECT}"
+)
+
+QUARANTINE_STREAM_PAYLOADS_SQL = (
+    "SELECT message_id, publish_time AT TIME ZONE 'UTC' AS publish_time, data FROM review_messages "
+    f"WHERE NOT coalesce({_JSON_OBJECT}, false)"
+)
+
+ISO_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
+
+
+def iso_instant(expr: str) -> str:
+    """DuckDB: ISO-8601 text to a UTC TIMESTAMP, NULL for anything else."""
+    return (
+        f"CASE WHEN regexp_full_match({expr}, '{ISO_PATTERN}') THEN "
+        f"try_cast(CASE WHEN regexp_matches({expr}, '(Z|[+-]\\d{{2}}:\\d{{2}})$') THEN {expr} ELSE {expr} || 'Z' END "
+        f"AS TIMESTAMPTZ) AT TIME ZONE 'UTC' END"
+    )
+
+
+PARSE_EVENT_TIME_SQL = (
+    f"WITH scan AS ({CSV_SCAN_SQL}), raw AS (SELECT DISTINCT event_ts AS raw FROM scan WHERE event_ts IS NOT NULL) "
+    f"SELECT raw, {iso_instant('raw')} AS event_ts FROM raw"
+)
+
+FORMAT_EPOCH_MILLIS_SQL = (
+    "WITH m AS (SELECT DISTINCT CAST(floor(epoch_us(event_ts) / 1000) AS BIGINT) AS millis FROM funnel_events "
+    "WHERE event_ts IS NOT NULL) SELECT millis, strftime(TIMESTAMP '1970-01-01' + to_seconds(CAST(floor(millis / 1000) AS BIGINT)), "
+    "'%Y-%m-%d %H:%M:%S') AS text FROM m"
+)
