@@ -26,7 +26,7 @@ def _step_count(step: str) -> str:
 
 
 FUNNEL_CTE = (
-    "funnel AS (SELECT experiment_uuid, experiment_group, user_uuid, "
+    "funnel AS (SELECT {lead}experiment_uuid, experiment_group, user_uuid, "
     + ", ".join(_step_count(s) for s in STEP_NAMES)
     + " FROM {events} GROUP BY ALL)"
 )
@@ -34,10 +34,11 @@ FUNNEL_CTE = (
 METRICS_VALUES = ", ".join(f"('{m}', '{x}', '{y}')" for m, x, y in ADJACENT)
 
 
-def _pairs_cte(metrics_source: str) -> str:
+def _pairs_cte(metrics_source: str, by: str = "") -> str:
     cases_x = " ".join(f"WHEN '{s}' THEN f.{s}" for s in STEP_NAMES)
+    lead = f"f.{by}, " if by else ""
     return (
-        "pairs AS (SELECT f.experiment_uuid, f.experiment_group, f.user_uuid, m.metric_name, "
+        f"pairs AS (SELECT {lead}f.experiment_uuid, f.experiment_group, f.user_uuid, m.metric_name, "
         f"CASE m.denominator_step {cases_x} END AS x, "
         f"CASE m.numerator_step {cases_x} END AS y "
         f"FROM funnel f CROSS JOIN ({metrics_source}) m)"
@@ -70,18 +71,23 @@ def report_sql(
     metrics_source: str = ADJACENT_SOURCE,
     events: str = "funnel_events",
     output: str = "report",
+    by: str = "",
 ) -> str:
     """The experiment report, or one of its intermediate tables, as DuckDB SQL.
 
     ``output``: ``report`` (published columns), ``welch`` (t-test columns),
     ``p_values`` (t, dof and p), ``moments`` (per arm), ``values`` (per user).
     """
+    lead = f"{by}, " if by else ""
+    by_join = f" AND k.{by} = p.{by}" if by else ""
+    ab_join = f" AND a.{by} = b.{by}" if by else ""
+    a_lead = f"a.{by}, " if by else ""
     if kappa_scope == "pooled":
         kappa_cte = (
-            "kappa AS (SELECT metric_name, CASE WHEN sum(x) = 0 THEN NULL ELSE sum(y)::DOUBLE / sum(x) END AS kappa "
-            f"FROM pairs WHERE experiment_group = '{control}' GROUP BY metric_name)"
+            f"kappa AS (SELECT {lead}metric_name, CASE WHEN sum(x) = 0 THEN NULL ELSE sum(y)::DOUBLE / sum(x) END AS kappa "
+            f"FROM pairs WHERE experiment_group = '{control}' GROUP BY ALL)"
         )
-        kappa_join = "LEFT JOIN kappa k ON k.metric_name = p.metric_name"
+        kappa_join = "LEFT JOIN kappa k ON k.metric_name = p.metric_name" + by_join
     else:
         kappa_cte = (
             "kappa AS (SELECT experiment_uuid, metric_name, "
@@ -90,22 +96,22 @@ def report_sql(
         )
         kappa_join = (
             "LEFT JOIN kappa k ON k.metric_name = p.metric_name "
-            "AND k.experiment_uuid IS NOT DISTINCT FROM p.experiment_uuid"
+            "AND k.experiment_uuid IS NOT DISTINCT FROM p.experiment_uuid" + by_join
         )
     value = _value_expr(missing)
     ctes = [
-        FUNNEL_CTE.format(events=events),
-        _pairs_cte(metrics_source),
+        FUNNEL_CTE.format(events=events, lead=lead),
+        _pairs_cte(metrics_source, by),
         kappa_cte,
         f"vals AS (SELECT p.*, k.kappa, {value} AS value FROM pairs p {kappa_join})",
-        "moments AS (SELECT experiment_uuid, experiment_group, metric_name, count(value) AS n, avg(value) AS mean, "
+        f"moments AS (SELECT {lead}experiment_uuid, experiment_group, metric_name, count(value) AS n, avg(value) AS mean, "
         "var_samp(value) AS variance, sum(x) AS sum_x, sum(y) AS sum_y FROM vals GROUP BY ALL)",
-        "paired AS (SELECT a.experiment_uuid, a.metric_name, "
+        f"paired AS (SELECT {a_lead}a.experiment_uuid, a.metric_name, "
         "CASE WHEN a.sum_x = 0 THEN NULL ELSE a.sum_y::DOUBLE / a.sum_x END AS val_a, "
         "CASE WHEN b.sum_x = 0 THEN NULL ELSE b.sum_y::DOUBLE / b.sum_x END AS val_b, "
         "a.n AS n_1, b.n AS n_2, a.mean AS mean_a, b.mean AS mean_b, a.variance AS var_a, b.variance AS var_b, "
         "a.variance / a.n AS va, b.variance / b.n AS vb "
-        f"FROM moments a JOIN moments b ON a.experiment_uuid = b.experiment_uuid AND a.metric_name = b.metric_name "
+        f"FROM moments a JOIN moments b ON a.experiment_uuid = b.experiment_uuid AND a.metric_name = b.metric_name{ab_join} "
         f"WHERE a.experiment_group = '{control}' AND b.experiment_group = '{treatment}' AND a.n > 0 AND b.n > 0)",
         "tests AS (SELECT *, CASE WHEN va + vb > 0 THEN (mean_a - mean_b) / sqrt(va + vb) END AS t, "
         "CASE WHEN va + vb > 0 THEN (va + vb) * (va + vb) / (va * va / (n_1 - 1) + vb * vb / (n_2 - 1)) END AS dof "
@@ -113,7 +119,7 @@ def report_sql(
         f"pv AS (SELECT *, {P_VALUE_EXPR} AS p_value FROM tests)",
     ]
     selects = {
-        "report": "SELECT experiment_uuid, metric_name, val_a, val_b, CAST(n_1 AS BIGINT) AS n_1, "
+        "report": f"SELECT {lead}experiment_uuid, metric_name, val_a, val_b, CAST(n_1 AS BIGINT) AS n_1, "
         "CAST(n_2 AS BIGINT) AS n_2, p_value FROM pv",
         "welch": "SELECT experiment_uuid, metric_name, CAST(n_1 AS BIGINT) AS n_1, CAST(n_2 AS BIGINT) AS n_2, "
         "mean_a, mean_b, var_a, var_b, t, dof FROM tests",
@@ -131,10 +137,10 @@ USER_STEP_COUNTS_SQL = (
     "CAST(count(DISTINCT event_uuid) AS BIGINT) AS n_events FROM funnel_events GROUP BY ALL"
 )
 
-USER_FUNNEL_SQL = "WITH " + FUNNEL_CTE.format(events="funnel_events") + " SELECT * FROM funnel"
+USER_FUNNEL_SQL = "WITH " + FUNNEL_CTE.format(events="funnel_events", lead="") + " SELECT * FROM funnel"
 
 METRIC_PAIRS_SQL = (
-    "WITH " + FUNNEL_CTE.format(events="funnel_events") + ", " + _pairs_cte(ADJACENT_SOURCE)
+    "WITH " + FUNNEL_CTE.format(events="funnel_events", lead="") + ", " + _pairs_cte(ADJACENT_SOURCE)
     + " SELECT experiment_uuid, experiment_group, user_uuid, metric_name, x, y FROM pairs"
 )
 
@@ -152,7 +158,7 @@ COHORT_EVENTS_SQL = (
 )
 
 CONTROL_KAPPA_SQL = (
-    "WITH " + FUNNEL_CTE.format(events="funnel_events") + ", " + _pairs_cte(ADJACENT_SOURCE)
+    "WITH " + FUNNEL_CTE.format(events="funnel_events", lead="") + ", " + _pairs_cte(ADJACENT_SOURCE)
     + ", m AS (SELECT * FROM (VALUES " + METRICS_VALUES + ") t(metric_name, d, n))"
     + " SELECT m.metric_name, CAST(sum(p.x) AS BIGINT) AS sum_x, CAST(sum(p.y) AS BIGINT) AS sum_y, "
     "CASE WHEN sum(p.x) = 0 THEN NULL ELSE sum(p.y)::DOUBLE / sum(p.x) END AS kappa "
@@ -160,7 +166,7 @@ CONTROL_KAPPA_SQL = (
 )
 
 LINEARIZED_USER_FUNNEL_SQL = (
-    "WITH " + FUNNEL_CTE.format(events="funnel_events") + ", " + _pairs_cte(ADJACENT_SOURCE)
+    "WITH " + FUNNEL_CTE.format(events="funnel_events", lead="") + ", " + _pairs_cte(ADJACENT_SOURCE)
     + ", kappa AS (SELECT metric_name, CASE WHEN sum(x) = 0 THEN NULL ELSE sum(y)::DOUBLE / sum(x) END AS kappa "
     "FROM pairs WHERE experiment_group = 'A' GROUP BY metric_name) "
     "SELECT f.*, "
@@ -173,7 +179,7 @@ LINEARIZED_USER_FUNNEL_SQL = (
 )
 
 ARM_CONVERSION_SQL = (
-    "WITH " + FUNNEL_CTE.format(events="funnel_events") + ", " + _pairs_cte(ADJACENT_SOURCE)
+    "WITH " + FUNNEL_CTE.format(events="funnel_events", lead="") + ", " + _pairs_cte(ADJACENT_SOURCE)
     + " SELECT experiment_uuid, experiment_group, metric_name, CAST(sum(x) AS BIGINT) AS sum_x, "
     "CAST(sum(y) AS BIGINT) AS sum_y, CASE WHEN sum(x) = 0 THEN NULL ELSE sum(y)::DOUBLE / sum(x) END AS conversion "
     "FROM pairs GROUP BY ALL"
@@ -263,3 +269,67 @@ FORMAT_EPOCH_MILLIS_SQL = (
     "WHERE event_ts IS NOT NULL) SELECT millis, strftime(TIMESTAMP '1970-01-01' + to_seconds(CAST(floor(millis / 1000) AS BIGINT)), "
     "'%Y-%m-%d %H:%M:%S') AS text FROM m"
 )
+
+# --- Quality and monitoring ---------------------------------------------------
+
+VALIDATE_EVENT_ROWS_SQL = (
+    "SELECT event_uuid, event_name, experiment_uuid, experiment_group, user_uuid, "
+    "event_ts AT TIME ZONE 'UTC' AS event_ts, problem FROM (SELECT *, CASE WHEN event_uuid IS NULL OR event_name IS NULL "
+    "OR experiment_uuid IS NULL OR experiment_group IS NULL OR user_uuid IS NULL OR event_ts IS NULL THEN 'null_field' "
+    "WHEN event_name NOT IN (" + ", ".join(f"'{s}'" for s in STEP_NAMES) + ") THEN 'unknown_step' END AS problem "
+    "FROM funnel_events) WHERE problem IS NOT NULL"
+)
+
+DUPLICATE_DELIVERY_SUMMARY_SQL = (
+    "WITH r AS (SELECT experiment_uuid, count(*) AS n_rows, count(DISTINCT event_uuid) AS distinct_ids "
+    "FROM funnel_events GROUP BY ALL), d AS (SELECT experiment_uuid, count(*) AS n_distinct "
+    "FROM (SELECT DISTINCT * FROM funnel_events) GROUP BY ALL) "
+    "SELECT r.experiment_uuid, CAST(n_rows AS BIGINT) AS n_rows, CAST(n_distinct AS BIGINT) AS n_distinct, "
+    "CAST(n_rows - n_distinct AS BIGINT) AS n_repeated, CAST(distinct_ids AS BIGINT) AS distinct_ids "
+    "FROM r JOIN d ON r.experiment_uuid IS NOT DISTINCT FROM d.experiment_uuid"
+)
+
+CROSS_ARM_USERS_SQL = (
+    "SELECT experiment_uuid, user_uuid, CAST(count_if(experiment_group = 'A') AS BIGINT) AS rows_a, "
+    "CAST(count_if(experiment_group = 'B') AS BIGINT) AS rows_b FROM funnel_events "
+    "WHERE experiment_uuid IS NOT NULL AND user_uuid IS NOT NULL GROUP BY ALL "
+    "HAVING count_if(experiment_group = 'A') > 0 AND count_if(experiment_group = 'B') > 0"
+)
+
+FUNNEL_STEP_TOTALS_SQL = (
+    "WITH " + FUNNEL_CTE.format(events="funnel_events", lead="") + ", long AS ("
+    + " UNION ALL ".join(
+        f"SELECT experiment_uuid, experiment_group, '{s}' AS step, {s} AS n FROM funnel" for s in STEP_NAMES
+    )
+    + ") SELECT experiment_uuid, experiment_group, step, CAST(count(n) AS BIGINT) AS users, "
+    "CAST(sum(n) AS BIGINT) AS events FROM long GROUP BY ALL"
+)
+
+
+def _pair_count(step: str) -> str:
+    return (
+        f"CAST(count(DISTINCT CASE WHEN event_name = '{step}' AND event_uuid IS NOT NULL "
+        f"THEN struct_pack(u := user_uuid, e := event_uuid) END) AS BIGINT) AS {step}"
+    )
+
+
+DAILY_ARM_CONVERSION_SQL = (
+    "WITH c AS (SELECT CAST(event_ts AT TIME ZONE 'UTC' AS DATE) AS day, experiment_uuid, experiment_group, "
+    + ", ".join(_pair_count(s) for s in STEP_NAMES)
+    + " FROM funnel_events WHERE event_ts IS NOT NULL AND experiment_uuid IS NOT NULL AND experiment_group IS NOT NULL "
+    "GROUP BY ALL) "
+    + " UNION ALL ".join(
+        f"SELECT day, experiment_uuid, experiment_group, '{m}' AS metric_name, {x} AS den, {y} AS num, "
+        f"CASE WHEN {x} = 0 THEN NULL ELSE {y}::DOUBLE / {x} END AS conversion FROM c"
+        for m, x, y in ADJACENT
+    )
+)
+
+CUMULATIVE_DAILY_REPORT_SQL = report_sql(
+    events=(
+        "(SELECT d.as_of, e.* FROM funnel_events e JOIN (SELECT DISTINCT CAST(event_ts AT TIME ZONE 'UTC' AS DATE) "
+        "AS as_of FROM funnel_events WHERE event_ts IS NOT NULL) d "
+        "ON e.event_ts IS NOT NULL AND CAST(e.event_ts AT TIME ZONE 'UTC' AS DATE) <= d.as_of)"
+    ),
+    by="as_of",
+)
