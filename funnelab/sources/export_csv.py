@@ -26,7 +26,7 @@ from funnelab.spec import EVENT_COLUMNS
 HEADER = ",".join(EVENT_COLUMNS)
 
 
-def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_export_lines(spark: SparkSession, path: str, file_glob: str = "*.csv") -> DataFrame:
     """Lines of every CSV file under ``path``: (file_name, line_no, line).
 
     Each file is read whole (exports are a few thousand lines) and split on
@@ -34,10 +34,9 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     dropped by the parser.
     """
     files = (
-        spark.read.option("wholetext", True)
-        .option("recursiveFileLookup", True)
-        .option("pathGlobFilter", "*.csv")
-        .text(path)
+        spark.read.option("recursiveFileLookup", True)
+        .option("pathGlobFilter", file_glob)
+        .text(path, wholetext=True)
         .select(F.col("_metadata.file_path").alias("file_name"), F.col("value"))
     )
     lines = files.select(
