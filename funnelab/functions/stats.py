@@ -66,8 +66,9 @@ def welch(
     a = var_a / n_a
     b = var_b / n_b
     ok = var_a.isNotNull() & var_b.isNotNull() & (n_a > 1) & (n_b > 1) & ((a + b) > 0)
-    t = F.when(ok, (mean_a - mean_b) / F.sqrt(a + b))
-    dof = F.when(ok, (a + b) * (a + b) / (a * a / (n_a - 1) + b * b / (n_b - 1)))
+    # try_divide: squares of tiny variances can underflow to 0 (NULL dof, no error).
+    t = F.when(ok, F.try_divide(mean_a - mean_b, F.sqrt(a + b)))
+    dof = F.when(ok, F.try_divide((a + b) * (a + b), a * a / (n_a - 1) + b * b / (n_b - 1)))
     return t, dof
 
 
