@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from funnelab.operators.funnel import ARM_KEYS
 from funnelab.spec import DEFAULT_SPEC, FunnelSpec
 
-# Relative standard deviation of the HyperLogLog++ sketches.  The published
-# tolerance is 5%, i.e. five standard deviations.
-APPROX_RSD = 0.01
+# log2 of the register count of the HLL sketches.  At 16 the relative
+# standard error is about 0.4%, so a 5% tolerance is over ten standard
+# errors; small groups stay in the sketch's exact-list mode (no registers),
+# where collisions of its 26-bit coupons are negligible.
+SKETCH_LG_K = 16
 
 
 def utc_day(ts: Column) -> Column:
@@ -62,15 +64,16 @@ def daily_arm_conversion(events: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) ->
     )
 
 
-def approx_arm_user_counts(events: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    """Estimated distinct users per experiment and arm (HyperLogLog++)."""
-    return events.groupBy(*ARM_KEYS).agg(
-        F.approx_count_distinct("user_uuid", rsd).cast("double").alias("approx_users")
-    )
+def _estimate(column: str, lg_k: int) -> Column:
+    # Mergeable sketches: partial aggregation ships one sketch per group and task.
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(column), lg_k)).cast("double")
 
 
-def approx_step_event_counts(events: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    """Estimated distinct event ids per experiment, arm and event name (HyperLogLog++)."""
-    return events.groupBy(*ARM_KEYS, "event_name").agg(
-        F.approx_count_distinct("event_uuid", rsd).cast("double").alias("approx_events")
-    )
+def approx_arm_user_counts(events: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Estimated distinct non-null users per experiment and arm (HLL sketch)."""
+    return events.groupBy(*ARM_KEYS).agg(_estimate("user_uuid", lg_k).alias("approx_users"))
+
+
+def approx_step_event_counts(events: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Estimated distinct non-null event ids per experiment, arm and event name (HLL sketch)."""
+    return events.groupBy(*ARM_KEYS, "event_name").agg(_estimate("event_uuid", lg_k).alias("approx_events"))
