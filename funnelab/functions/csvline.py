@@ -8,11 +8,13 @@ backtrack (plain characters and quoted runs are disjoint).
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # One field: characters other than comma and quote, or a quoted run.
-FIELD_PATTERN = r'(?:[^,"]|"[^"]*")*'
+FIELD_PATTERN = r'(?:[^,"]++|"[^"]*+")*+'
+# A field at the start of the line or right after a comma, as capture group 1.
+FIELD_AFTER_COMMA = r"(?<=^|,)(" + FIELD_PATTERN + ")"
 
 
 def line_pattern(n_fields: int) -> str:
@@ -33,19 +35,24 @@ def is_well_formed(line: Column, n_fields: int) -> Column:
     return strip_line_end(line).rlike(line_pattern(n_fields))
 
 
-def split_fields(line: Column, names: list[str] | tuple[str, ...]) -> list[Column]:
-    """The fields of a well-formed line as STRING columns named ``names``.
+def split_line_fields(lines: DataFrame, names, line_col: str = "line", keep=()) -> DataFrame:
+    """``keep`` columns plus the fields of each well-formed line, as STRING ``names``.
 
-    Values keep their blanks and case; a quoted value loses its quotes; an
-    empty field is NULL.  Lines that are not well formed give NULL fields.
+    Values keep their blanks and case; a value wrapped in double quotes loses
+    them; an empty field is NULL.  Lines that are not well formed are dropped.
+
+    The work is staged in projections so that the line-end strip, the
+    validity test and each field's extraction run once per line: Catalyst
+    does not merge a projection into the next when that would repeat a
+    costly expression.
     """
-    clean = strip_line_end(line)
     pattern = line_pattern(len(names))
-    out = []
-    for i, name in enumerate(names, start=1):
-        raw = F.regexp_extract(clean, pattern, i)
-        quoted = raw.startswith('"') & raw.endswith('"') & (F.length(raw) >= 2)
-        value = F.when(quoted, F.substring(raw, F.lit(2), F.length(raw) - 2)).otherwise(raw)
-        ok = clean.rlike(pattern)
-        out.append(F.when(ok, F.nullif(value, F.lit(""))).alias(name))
-    return out
+    clean = lines.select(*keep, strip_line_end(F.col(line_col)).alias("_clean"))
+    valid = clean.where(F.col("_clean").rlike(pattern))
+    # Every field of a valid line in one pass: each match starts after a comma.
+    fields = valid.select(*keep, F.regexp_extract_all("_clean", F.lit(FIELD_AFTER_COMMA), F.lit(1)).alias("_f"))
+    raw = fields.select(
+        *keep,
+        *[F.regexp_replace(F.col("_f")[i], r'^"(.*)"\z', "$1").alias(f"_v{i}") for i in range(len(names))],
+    )
+    return raw.select(*keep, *[F.nullif(F.col(f"_v{i}"), F.lit("")).alias(n) for i, n in enumerate(names)])

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelab.functions.csvline import is_blank, is_well_formed, split_fields, strip_line_end
+from funnelab.functions.csvline import is_blank, is_well_formed, split_line_fields, strip_line_end
 from funnelab.functions.timeparse import parse_event_time
 from funnelab.spec import EVENT_COLUMNS
 
@@ -73,8 +73,7 @@ def quarantined_lines(lines: DataFrame, header: str = HEADER) -> DataFrame:
 def scan_export_lines(lines: DataFrame, header: str = HEADER) -> DataFrame:
     """Well-formed data lines as six STRING columns, nothing converted."""
     names = header.split(",")
-    good = data_lines(lines, header).where(is_well_formed(F.col("line"), len(names)))
-    return good.select(*split_fields(F.col("line"), names)).select(*EVENT_COLUMNS)
+    return split_line_fields(data_lines(lines, header), names).select(*EVENT_COLUMNS)
 
 
 def events_from_export_lines(lines: DataFrame, header: str = HEADER) -> DataFrame:
