@@ -90,3 +90,21 @@ def linearize(x: Column, y: Column, kappa: Column, missing: str = "compat") -> C
             F.coalesce(yd, F.lit(0.0)) - kappa * F.coalesce(xd, F.lit(0.0))
         )
     raise ValueError(f"unknown missing rule {missing!r}")
+
+
+def chi_square_p_value(statistic: Column | str, dof: float) -> Column:
+    """Upper tail P(X >= statistic) of a chi-square with ``dof`` degrees of freedom.
+
+    The regularized upper incomplete gamma Q(dof / 2, statistic / 2) from the
+    commons-math library shipped with Spark; NULL for a NULL or negative
+    statistic.  Like the Student-t tail, apply it after the last aggregation.
+    """
+    x = F.col(statistic) if isinstance(statistic, str) else statistic
+    q = F.call_function(
+        "reflect",
+        F.lit("org.apache.commons.math3.special.Gamma"),
+        F.lit("regularizedGammaQ"),
+        F.lit(float(dof) / 2.0),
+        (x / 2.0).cast("double"),
+    ).cast("double")
+    return F.when(x.isNotNull() & (x >= 0) & ~F.isnan(x), F.least(F.greatest(q, F.lit(0.0)), F.lit(1.0)))

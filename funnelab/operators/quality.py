@@ -75,3 +75,35 @@ def cross_arm_users(events: DataFrame, control: str = "A", treatment: str = "B")
         F.count_if(F.col("experiment_group") == F.lit(treatment)).alias("rows_b"),
     )
     return counts.where((F.col("rows_a") > 0) & (F.col("rows_b") > 0))
+
+
+def sample_ratio_mismatch(events: DataFrame, spec: FunnelSpec = DEFAULT_SPEC, treatment_share: float = 0.5) -> DataFrame:
+    """Per experiment, whether arms hold the expected share of users (randomization check).
+
+    Counts distinct non-null users of the control and treatment arms and runs a
+    one-degree-of-freedom chi-square test against ``treatment_share``.  A tiny
+    p-value means assignment or logging is broken and conversion comparisons
+    of that experiment should not be trusted.
+    """
+    from funnelab.functions.stats import chi_square_p_value
+
+    arms = events.where(
+        F.col("experiment_uuid").isNotNull()
+        & F.col("user_uuid").isNotNull()
+        & F.col("experiment_group").isin(spec.control, spec.treatment)
+    )
+    users = arms.groupBy("experiment_uuid", "experiment_group").agg(F.count_distinct("user_uuid").alias("users"))
+    paired = users.groupBy("experiment_uuid").agg(
+        F.coalesce(F.max(F.when(F.col("experiment_group") == spec.control, F.col("users"))), F.lit(0)).alias("users_a"),
+        F.coalesce(F.max(F.when(F.col("experiment_group") == spec.treatment, F.col("users"))), F.lit(0)).alias("users_b"),
+    )
+    total = (F.col("users_a") + F.col("users_b")).cast("double")
+    expected_b = total * F.lit(treatment_share)
+    expected_a = total * F.lit(1.0 - treatment_share)
+    chi2 = (F.col("users_a") - expected_a) ** 2 / expected_a + (F.col("users_b") - expected_b) ** 2 / expected_b
+    tested = paired.select(
+        "experiment_uuid", "users_a", "users_b",
+        F.try_divide(F.col("users_b").cast("double"), total).alias("share_b"),
+        F.when(total > 0, chi2).alias("chi_square"),
+    )
+    return tested.withColumn("p_value", chi_square_p_value(F.col("chi_square"), 1.0))

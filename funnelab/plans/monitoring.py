@@ -43,3 +43,7 @@ def cumulative_daily_report_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 def aa_calibration_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return calibration.aa_calibration(read_events(spark, tables_dir))
+
+
+def sample_ratio_mismatch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.sample_ratio_mismatch(read_events(spark, tables_dir))

@@ -61,10 +61,11 @@ def _table_order(spark: SparkSession, name: str, events: DataFrame) -> DataFrame
 def append_events(spark: SparkSession, events: DataFrame, name: str) -> None:
     """Append rows by column name, keeping every duplicate.
 
-    Rows are grouped by experiment before the write so each task writes few
-    partition folders.
+    Rows are clustered by experiment before the write so each task writes
+    few partition folders; the rebalance lets adaptive execution split a very
+    large experiment over several writer tasks.
     """
-    rows = _table_order(spark, name, _conform(events)).repartition(PARTITION_COLUMN)
+    rows = _table_order(spark, name, _conform(events)).hint("rebalance", PARTITION_COLUMN)
     rows.write.insertInto(name, overwrite=False)
 
 
@@ -89,7 +90,7 @@ def overwrite_partitions(spark: SparkSession, events: DataFrame, name: str) -> N
     the write (the per-write option is not honoured by catalog inserts).  An
     empty input changes nothing.
     """
-    rows = _table_order(spark, name, _conform(events)).repartition(PARTITION_COLUMN)
+    rows = _table_order(spark, name, _conform(events)).hint("rebalance", PARTITION_COLUMN)
     with _dynamic_overwrite(spark):
         rows.write.insertInto(name, overwrite=True)
 
@@ -120,7 +121,7 @@ def expose_events(spark: SparkSession, name: str, location: str) -> DataFrame:
 
 def write_partitioned_events(events: DataFrame, location: str, mode: str = "overwrite") -> None:
     """Write events as Parquet files partitioned by experiment at ``location``."""
-    _conform(events).repartition(PARTITION_COLUMN).write.mode(mode).partitionBy(PARTITION_COLUMN).parquet(
+    _conform(events).hint("rebalance", PARTITION_COLUMN).write.mode(mode).partitionBy(PARTITION_COLUMN).parquet(
         location
     )
 

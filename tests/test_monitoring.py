@@ -71,3 +71,22 @@ def test_aa_calibration_rejects_about_alpha(spark):
     assert row["splits"] == 200
     assert 0.0 <= row["rejection_rate"] <= 0.15
     assert 0.3 <= row["mean_p_value"] <= 0.7
+
+
+def test_sample_ratio_mismatch(spark):
+    import math
+
+    from funnelab.operators.quality import sample_ratio_mismatch
+
+    rows = []
+    for arm, n in (("A", 60), ("B", 40)):
+        rows += [(f"{arm}{i}", "homepage_viewed", "x", arm, f"{arm}{i}", T0) for i in range(n)]
+    rows += [("y1", "homepage_viewed", "y", "A", "u1", T0), ("y2", "homepage_viewed", "y", "A", "u1", T0),
+             ("y3", "homepage_viewed", "y", "B", "u2", T0), ("c", "homepage_viewed", "y", "C", "u3", T0)]
+    got = by_key(sample_ratio_mismatch(make_events(spark, rows)), "experiment_uuid")
+    x = got[("x",)]
+    assert (x["users_a"], x["users_b"]) == (60, 40)
+    assert x["chi_square"] == pytest.approx(4.0)
+    assert x["p_value"] == pytest.approx(math.erfc(math.sqrt(4.0 / 2)), rel=1e-10)
+    y = got[("y",)]
+    assert (y["users_a"], y["users_b"], y["chi_square"], y["p_value"]) == (1, 1, 0.0, 1.0)
