@@ -7,9 +7,12 @@ exactly as the report tests arms A and B -- same linearization, same kappa
 level ``alpha`` are counted.  A calibrated test rejects about ``alpha`` of
 the time.
 
-Every user row is expanded to one row per iteration inside the aggregation's
-map side (a generator feeding a partial aggregate); only per-(iteration,
-half, experiment, metric) sums are shuffled.
+Each control user's linearized value is computed once; it is then expanded
+to one row per iteration inside the aggregation's map side (a generator
+feeding a partial aggregate), so only per-(iteration, half, experiment,
+metric) moments are shuffled.  Pooled kappa reaches user rows as a scalar
+map with one entry per metric; per-experiment kappa by a broadcast of one
+row per (experiment, metric).
 """
 
 from __future__ import annotations
@@ -17,8 +20,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelab.functions.stats import student_t_two_sided_p, welch
-from funnelab.operators.cells import arm_cells, cell_sum_aggregates, kappa_from_cells, moments_columns
+from funnelab.functions.stats import linearize, student_t_two_sided_p, welch
+from funnelab.operators.cells import arm_cells, attach_kappa
+from funnelab.operators.linearized import control_kappa, kappa_lookup
 from funnelab.operators.funnel import metric_pairs, user_funnel
 from funnelab.spec import DEFAULT_SPEC, FunnelSpec
 
@@ -33,33 +37,50 @@ def aa_calibration(
     """Per experiment and metric: splits tested, rejections and the rejection rate."""
     funnel = user_funnel(events, spec)
     pairs = metric_pairs(funnel, spec)
-    by = ("experiment_uuid",) if spec.kappa_scope == "experiment" else ()
-    kappa = kappa_from_cells(arm_cells(pairs, spec), spec, by).select(
-        *[F.col(k).alias(f"_k_{k}") for k in (*by, "metric_name")], "kappa"
-    )
+    # Kappa comes from the real control arm, so every control user's
+    # linearized value is fixed before any split is drawn.
     control = pairs.where(
         (F.col("experiment_group") == F.lit(spec.control)) & F.col("experiment_uuid").isNotNull()
     )
-    split = control.select(
+    if spec.kappa_scope == "pooled":
+        kappa = F.element_at(kappa_lookup(control_kappa(funnel, spec)), F.col("metric_name"))
+        rows = control.select("*", kappa.alias("kappa"))
+    else:
+        per_experiment = (
+            attach_kappa(arm_cells(pairs, spec), spec)
+            .where(F.col("experiment_group") == F.lit(spec.control))
+            .select(F.col("experiment_uuid").alias("_k_experiment"), F.col("metric_name").alias("_k_metric"), "kappa")
+        )
+        # One row per (experiment, metric): bounded by the events table's
+        # experiment partitions times the metric list.
+        rows = control.join(
+            F.broadcast(per_experiment),
+            (F.col("experiment_uuid") == F.col("_k_experiment")) & (F.col("metric_name") == F.col("_k_metric")),
+            "left",
+        )
+    values = rows.select(
         "experiment_uuid",
         "user_uuid",
         "metric_name",
-        "x",
-        "y",
+        linearize(F.col("x"), F.col("y"), F.col("kappa"), spec.missing).alias("value"),
+    ).where(F.col("value").isNotNull())
+    split = values.select(
+        "experiment_uuid",
+        "metric_name",
+        "value",
         F.explode(F.sequence(F.lit(0), F.lit(iterations - 1))).alias("iteration"),
-    ).withColumn(
-        "half", F.pmod(F.xxhash64(F.col("experiment_uuid"), F.col("user_uuid"), F.col("iteration"), F.lit(seed)), F.lit(2))
-    )
-    cells = split.groupBy("iteration", "experiment_uuid", "half", "metric_name").agg(
-        *cell_sum_aggregates(F.col("x"), F.col("y"), spec.missing)
+        "user_uuid",
+    ).select(
+        "experiment_uuid",
+        "metric_name",
+        "value",
+        "iteration",
+        F.pmod(F.xxhash64(F.col("experiment_uuid"), F.col("user_uuid"), F.col("iteration"), F.lit(seed)), F.lit(2)).alias(
+            "half"
+        ),
     )
-    cond = F.col("metric_name") == F.col("_k_metric_name")
-    if by:
-        cond = cond & (F.col("experiment_uuid") == F.col("_k_experiment_uuid"))
-    else:
-        kappa = F.broadcast(kappa)
-    moments = cells.join(kappa, cond, "left").select(
-        "iteration", "experiment_uuid", "half", "metric_name", *moments_columns()
+    moments = split.groupBy("iteration", "experiment_uuid", "metric_name", "half").agg(
+        F.count("value").alias("n"), F.avg("value").alias("mean"), F.var_samp("value").alias("variance")
     )
     first = F.col("half") == 0
     second = F.col("half") == 1
@@ -69,7 +90,7 @@ def aa_calibration(
     )
     t, dof = welch(F.col("n_a"), F.col("mean_a"), F.col("variance_a"), F.col("n_b"), F.col("mean_b"), F.col("variance_b"))
     tests = paired.select("experiment_uuid", "metric_name", t.alias("t"), dof.alias("dof"))
-    tested = tests.where(F.col("t").isNotNull()).select(
+    tested = tests.where(F.col("t").isNotNull() & F.col("dof").isNotNull()).select(
         "experiment_uuid", "metric_name", student_t_two_sided_p(F.col("t"), F.col("dof")).alias("p_value")
     )
     summary = tested.groupBy("experiment_uuid", "metric_name").agg(

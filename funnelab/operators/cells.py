@@ -19,7 +19,7 @@ Because the sums are additive, cells also serve the cumulative daily report
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelab.spec import DEFAULT_SPEC, FunnelSpec
@@ -91,8 +91,7 @@ def kappa_from_cells(cells: DataFrame, spec: FunnelSpec = DEFAULT_SPEC, by=()) -
     """Control ratio sum(y) / sum(x) over the control arm, per metric (and ``by``).
 
     The control arm is selected inside the aggregate rather than by a filter,
-    so the plan below stays identical to the one feeding the moments and Spark
-    reuses its shuffle instead of reading the events twice.
+    so no predicate on the arm is pushed below the cells into the scan.
     """
     is_control = F.col("experiment_group") == F.lit(spec.control)
     agg = cells.groupBy(*by, "metric_name").agg(
@@ -109,20 +108,19 @@ def kappa_from_cells(cells: DataFrame, spec: FunnelSpec = DEFAULT_SPEC, by=()) -
 
 
 def attach_kappa(cells: DataFrame, spec: FunnelSpec = DEFAULT_SPEC, by=()) -> DataFrame:
-    """Cells with the kappa of their metric (pooled) or of their experiment and metric."""
-    if spec.kappa_scope == "experiment":
-        by = ("experiment_uuid", *by)
-    kappa = kappa_from_cells(cells, spec, by).select(
-        *[F.col(k).alias(f"_k_{k}") for k in (*by, "metric_name")], "kappa"
-    )
-    cond = F.col("metric_name") == F.col("_k_metric_name")
-    for k in by:
-        cond = cond & F.col(k).eqNullSafe(F.col(f"_k_{k}"))
-    if spec.kappa_scope == "pooled" and not by:
-        # One row per metric: its size is bounded by the metric list.
-        kappa = F.broadcast(kappa)
-    joined = cells.join(kappa, cond, "left")
-    return joined.select(*cells.columns, "kappa")
+    """Cells with the kappa of their metric (pooled) or of their experiment and metric.
+
+    Kappa is a window aggregate over the cell table itself (a few rows per
+    metric), not a join of the table with an aggregate of itself, so the plan
+    stays one branch and the events are read once whatever runs below.
+    """
+    keys = (*by, "experiment_uuid") if spec.kappa_scope == "experiment" else tuple(by)
+    group = Window.partitionBy(*keys, "metric_name")
+    is_control = F.col("experiment_group") == F.lit(spec.control)
+    sum_x = F.sum(F.when(is_control, F.col("sum_x"))).over(group)
+    sum_y = F.sum(F.when(is_control, F.col("sum_y"))).over(group)
+    kappa = F.try_divide(sum_y.cast("double"), sum_x.cast("double"))
+    return cells.select(*cells.columns, kappa.alias("kappa"))
 
 
 def moments_columns(kappa: Column | None = None) -> list[Column]:

@@ -7,8 +7,8 @@ t-test on those values.
 
 Plan: events are read and shuffled once (deduplication, then the per-user
 funnel); one aggregation reduces users to exact cell sums; everything after
-that works on a table of (experiments x arms x metrics) rows.  Kappa is taken
-from the same cells, so no per-user join is needed.
+that works on a table of (experiments x arms x metrics) rows.  Kappa is a
+window over those cells, so no per-user join and no second branch is needed.
 """
 
 from __future__ import annotations
@@ -79,8 +79,9 @@ def report_from_cells(
     """The published report columns, computed from cell sums.
 
     ``experiment`` keeps one experiment's rows.  The filter is placed before the
-    p-value projection (which Catalyst will not push predicates through), so it
-    reaches the cells of that experiment while kappa still sees every one.
+    p-value projection (which Catalyst will not push predicates through).  With
+    pooled kappa it stops at the kappa window, which needs every experiment;
+    with per-experiment kappa it reaches the scan and prunes partitions.
     """
     moments = cell_moments(cells, spec, by)
     tests = arm_comparison(moments, spec, by)
@@ -111,8 +112,7 @@ def single_experiment_report(
 ) -> DataFrame:
     """The report's rows for one experiment, with kappa still taken over all of them.
 
-    Catalyst pushes the experiment filter into the branch that computes the
-    experiment's own cells (pruning its partitions there) while the kappa
-    branch still reads every experiment.
+    Filtering happens after the pooled kappa, so the numbers equal the full
+    report's; with ``kappa_scope="experiment"`` only that experiment is read.
     """
     return report_from_cells(cells_from_events(events, spec), spec, experiment=experiment)

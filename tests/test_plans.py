@@ -24,13 +24,20 @@ def test_building_the_report_runs_no_job(spark):
 def test_report_plan_has_no_python_and_reads_events_once(spark):
     plan = executed_plan(experiment_report(read_events(spark, sf_dir("0.01"))))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert "ReusedExchange" in plan
     final = plan.split("== Initial Plan ==")[0]
     assert final.count("FileScan parquet") == 1
     assert "event_ts" not in plan.split("ReadSchema:")[1].split("\n")[0]
 
 
-def test_single_experiment_filter_reaches_the_scan(spark):
+def test_single_experiment_reads_events_once_and_prunes_with_experiment_kappa(spark):
+    from funnelab.spec import DEFAULT_SPEC
+
     events = read_events(spark, sf_dir("0.01"))
-    plan = executed_plan(single_experiment_report(events, "a055a489-26c6-49bc-b392-555d78a0f108"))
-    assert "PushedFilters: [IsNotNull(experiment_uuid), EqualTo(experiment_uuid,a055a489" in plan
+    experiment = "a055a489-26c6-49bc-b392-555d78a0f108"
+    # Pooled kappa needs every experiment: one full scan, no second pruned one.
+    plan = executed_plan(single_experiment_report(events, experiment))
+    assert plan.split("== Initial Plan ==")[0].count("FileScan parquet") == 1
+    # Kappa within the experiment: the filter reaches the scan.
+    spec = DEFAULT_SPEC.replace(kappa_scope="experiment")
+    plan = executed_plan(single_experiment_report(events, experiment, spec))
+    assert f"EqualTo(experiment_uuid,{experiment})" in plan.split("PushedFilters:")[1].split("\n")[0]
