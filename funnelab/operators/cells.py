@@ -154,3 +154,40 @@ def cell_moments(cells: DataFrame, spec: FunnelSpec = DEFAULT_SPEC, by=()) -> Da
     with_kappa = attach_kappa(cells, spec, by)
     keys = [c for c in cells.columns if c not in SUM_COLUMNS]
     return with_kappa.select(*keys, "sum_x", "sum_y", "kappa", *moments_columns())
+
+
+def weighted_changes(frame: DataFrame, spec: FunnelSpec, keys, new: dict, old: dict, had_old: Column) -> DataFrame:
+    """Cell-sum changes from users whose counts moved from ``old`` to ``new``.
+
+    ``new`` and ``old`` map each step to the column holding its count.  Each
+    user and metric adds its new state with weight +1 and, when ``had_old``,
+    removes its old state with weight -1, so summing the result per cell gives
+    the change of every additive sum.  Also returns ``cnt_x`` / ``cnt_y``, the
+    change in non-null x and y, which tell a NULL sum from a zero one.
+    """
+    rows = []
+    for m in spec.metrics:
+        rows.append(F.struct(F.lit(m.name).alias("metric_name"), F.lit(1).alias("w"),
+                             F.col(new[m.denominator]).alias("x"), F.col(new[m.numerator]).alias("y")))
+        rows.append(F.struct(F.lit(m.name).alias("metric_name"), F.when(had_old, F.lit(-1)).otherwise(F.lit(0)).alias("w"),
+                             F.col(old[m.denominator]).alias("x"), F.col(old[m.numerator]).alias("y")))
+    weighted = frame.select(*keys, F.inline(F.array(*rows))).where(F.col("w") != 0)
+    w = F.col("w").cast("long")
+    return weighted.groupBy(*keys, "metric_name").agg(
+        *cell_sum_aggregates(F.col("x"), F.col("y"), spec.missing, weight=F.col("w")),
+        F.sum(F.when(F.col("x").isNotNull(), w)).alias("cnt_x"),
+        F.sum(F.when(F.col("y").isNotNull(), w)).alias("cnt_y"),
+    )
+
+
+ADDITIVE_COLUMNS = (*SUM_COLUMNS, "cnt_x", "cnt_y")
+
+
+def finish_sums(totals: DataFrame, keys) -> DataFrame:
+    """Cell sums from running totals of changes: NULL sums where no value is non-null."""
+    return totals.select(
+        *keys,
+        F.when(F.col("cnt_x") > 0, F.col("sum_x")).alias("sum_x"),
+        F.when(F.col("cnt_y") > 0, F.col("sum_y")).alias("sum_y"),
+        *[c for c in SUM_COLUMNS if c not in ("sum_x", "sum_y")],
+    )

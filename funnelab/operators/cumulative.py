@@ -14,14 +14,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelab.operators.cells import SUM_COLUMNS, cell_sum_aggregates
+from funnelab.operators.cells import ADDITIVE_COLUMNS, finish_sums, weighted_changes
 from funnelab.operators.funnel import ARM_KEYS, USER_KEYS
 from funnelab.operators.report import report_from_cells
 from funnelab.spec import DEFAULT_SPEC, FunnelSpec
 
 _DAY_MICROS = 86_400_000_000
 CELL_KEYS = (*ARM_KEYS, "metric_name")
-_ADDITIVE = (*SUM_COLUMNS, "cnt_x", "cnt_y")
+_ADDITIVE = ADDITIVE_COLUMNS
 
 
 def _day_number(ts):
@@ -62,30 +62,13 @@ def daily_user_funnel(events: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> Dat
 
 def daily_cell_changes(daily_funnel: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
     """Per (day, experiment, arm, metric): the change of every additive cell sum."""
-    rows = []
-    for m in spec.metrics:
-        rows.append(
-            F.struct(
-                F.lit(m.name).alias("metric_name"),
-                F.lit(1).alias("w"),
-                F.col(m.denominator).alias("x"),
-                F.col(m.numerator).alias("y"),
-            )
-        )
-        rows.append(
-            F.struct(
-                F.lit(m.name).alias("metric_name"),
-                F.when(F.col("prev_d").isNotNull(), F.lit(-1)).otherwise(F.lit(0)).alias("w"),
-                F.col(f"prev_{m.denominator}").alias("x"),
-                F.col(f"prev_{m.numerator}").alias("y"),
-            )
-        )
-    weighted = daily_funnel.select("d", *ARM_KEYS, F.inline(F.array(*rows))).where(F.col("w") != 0)
-    w = F.col("w").cast("long")
-    return weighted.groupBy("d", *CELL_KEYS).agg(
-        *cell_sum_aggregates(F.col("x"), F.col("y"), spec.missing, weight=F.col("w")),
-        F.sum(F.when(F.col("x").isNotNull(), w)).alias("cnt_x"),
-        F.sum(F.when(F.col("y").isNotNull(), w)).alias("cnt_y"),
+    return weighted_changes(
+        daily_funnel,
+        spec,
+        ("d", *ARM_KEYS),
+        {s: s for s in spec.steps},
+        {s: f"prev_{s}" for s in spec.steps},
+        F.col("prev_d").isNotNull(),
     )
 
 
@@ -107,13 +90,8 @@ def cells_as_of_each_day(events: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) ->
     )
     running = Window.partitionBy(*CELL_KEYS).orderBy("d").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     totals = per_day.select("d", *CELL_KEYS, *[F.sum(c).over(running).alias(c) for c in _ADDITIVE])
-    return totals.select(
-        F.date_from_unix_date(F.col("d")).alias("as_of"),
-        *CELL_KEYS,
-        F.when(F.col("cnt_x") > 0, F.col("sum_x")).alias("sum_x"),
-        F.when(F.col("cnt_y") > 0, F.col("sum_y")).alias("sum_y"),
-        *[c for c in SUM_COLUMNS if c not in ("sum_x", "sum_y")],
-    )
+    dated = totals.select(F.date_from_unix_date(F.col("d")).alias("as_of"), *CELL_KEYS, *_ADDITIVE)
+    return finish_sums(dated, ("as_of", *CELL_KEYS))
 
 
 def cumulative_daily_report(events: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:

@@ -4,17 +4,22 @@ The stream keeps, in Spark's state store, every (experiment, arm, user,
 step, event id) it has seen, so a redelivery in a later micro-batch never
 raises a count, and per-user step counts updated in place.  No watermark is
 set: late events are counted whatever their event time.  (Use the RocksDB
-state store provider for large state.)
-
-Each micro-batch's changed funnel rows are appended to a changelog folder
-``batch=<id>``; rewriting a batch's folder on replay keeps the changelog exact
-after a restart.  The current funnel is the latest changelog row per user.
-The live report recomputes the published results from that funnel after
-every micro-batch.
+state store provider for large state.)  Deduplication state is keyed by the
+event id too, so one very active user is spread over every partition.
+
+Each micro-batch's changed funnel rows are written to ``changes/batch=<id>``;
+rewriting a batch's folder on replay keeps the log exact after a restart.
+Every ``compact_every`` batches the latest row per user is written as
+``snapshots/snapshot=<id>``, so reading the current funnel costs one snapshot
+plus at most ``compact_every`` batches of changes, however long the stream
+has run.  The live report recomputes the published results from the current
+funnel after every micro-batch: one aggregation of the user funnel into cell
+sums, then the small-table report.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,6 +28,8 @@ from funnelab.operators.funnel import USER_KEYS
 from funnelab.spec import DEFAULT_SPEC, EVENT_DDL, FunnelSpec
 
 BATCH_COLUMN = "batch"
+SNAPSHOT_COLUMN = "snapshot"
+COMPACT_EVERY = 20
 
 
 def event_stream(spark: SparkSession, path: str, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
@@ -53,27 +60,59 @@ def funnel_updates(events: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFr
     )
 
 
-def _write_changes(batch: DataFrame, batch_id: int, changelog_dir: str) -> None:
-    target = f"{changelog_dir}/{BATCH_COLUMN}={batch_id}"
-    batch.write.mode("overwrite").parquet(target)
-
-
-def current_funnel(spark: SparkSession, changelog_dir: str, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
-    """The latest funnel row of every user in the changelog."""
-    schema = ", ".join([f"{k} STRING" for k in USER_KEYS] + [f"{s} BIGINT" for s in spec.steps])
-    log = spark.read.schema(f"{schema}, {BATCH_COLUMN} BIGINT").parquet(changelog_dir)
+def _funnel_schema(spec: FunnelSpec) -> str:
+    return ", ".join([f"{k} STRING" for k in USER_KEYS] + [f"{s} BIGINT" for s in spec.steps])
+
+
+def _latest_snapshot(spark: SparkSession, root: str, spec: FunnelSpec, upto: int | None):
+    """(id, rows) of the newest snapshot with id <= ``upto`` (any if None), or (None, None)."""
+    try:
+        snaps = spark.read.schema(f"{_funnel_schema(spec)}, {SNAPSHOT_COLUMN} BIGINT").parquet(f"{root}/snapshots")
+        if upto is not None:
+            snaps = snaps.where(F.col(SNAPSHOT_COLUMN) <= upto)
+        last = snaps.agg(F.max(SNAPSHOT_COLUMN)).first()[0]
+    except AnalysisException:
+        return None, None
+    if last is None:
+        return None, None
+    return last, snaps.where(F.col(SNAPSHOT_COLUMN) == last).drop(SNAPSHOT_COLUMN)
+
+
+def _funnel_as_of(spark: SparkSession, root: str, spec: FunnelSpec, upto: int | None = None) -> DataFrame:
+    """Latest row per user: the newest snapshot (up to ``upto``) plus the changes after it."""
+    snap_id, snapshot = _latest_snapshot(spark, root, spec, upto)
+    log = spark.read.schema(f"{_funnel_schema(spec)}, {BATCH_COLUMN} BIGINT").parquet(f"{root}/changes")
+    if snap_id is not None:
+        log = log.where(F.col(BATCH_COLUMN) > snap_id)
+    if upto is not None:
+        log = log.where(F.col(BATCH_COLUMN) <= upto)
+    if snapshot is not None:
+        log = log.unionByName(snapshot.withColumn(BATCH_COLUMN, F.lit(snap_id).cast("bigint")))
     latest = log.groupBy(*USER_KEYS).agg(
         F.max_by(F.struct(*[F.col(s) for s in spec.steps]), F.col(BATCH_COLUMN)).alias("_c")
     )
     return latest.select(*USER_KEYS, *[F.col("_c").getField(s).alias(s) for s in spec.steps])
 
 
+def current_funnel(spark: SparkSession, changelog_dir: str, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
+    """The latest funnel row of every user seen by the stream."""
+    return _funnel_as_of(spark, changelog_dir, spec)
+
+
+def _write_changes(batch: DataFrame, batch_id: int, changelog_dir: str, spec: FunnelSpec, compact_every: int) -> None:
+    batch.write.mode("overwrite").parquet(f"{changelog_dir}/changes/{BATCH_COLUMN}={batch_id}")
+    if compact_every and batch_id % compact_every == compact_every - 1:
+        # A replayed batch rebuilds the same snapshot from the same inputs.
+        rows = _funnel_as_of(batch.sparkSession, changelog_dir, spec, upto=batch_id)
+        rows.write.mode("overwrite").parquet(f"{changelog_dir}/snapshots/{SNAPSHOT_COLUMN}={batch_id}")
+
+
 def start_funnel_stream(events: DataFrame, changelog_dir: str, checkpoint: str, spec: FunnelSpec = DEFAULT_SPEC,
-                        on_batch=None, available_now: bool = True) -> StreamingQuery:
+                        on_batch=None, available_now: bool = True, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Start maintaining user funnels; ``on_batch(batch_id)`` runs after each batch's changes are written."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_changes(batch, batch_id, changelog_dir)
+        _write_changes(batch, batch_id, changelog_dir, spec, compact_every)
         if on_batch is not None:
             on_batch(batch_id)
 
@@ -90,7 +129,8 @@ def start_funnel_stream(events: DataFrame, changelog_dir: str, checkpoint: str,
 
 def start_live_report(spark: SparkSession, events: DataFrame, changelog_dir: str, checkpoint: str,
                       results_table: str, results_location: str | None = None,
-                      spec: FunnelSpec = DEFAULT_SPEC, available_now: bool = True) -> StreamingQuery:
+                      spec: FunnelSpec = DEFAULT_SPEC, available_now: bool = True,
+                      compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Keep ``results_table`` equal to the report over every event seen so far."""
     from funnelab.operators.cells import arm_cells
     from funnelab.operators.funnel import metric_pairs
@@ -102,4 +142,5 @@ def start_live_report(spark: SparkSession, events: DataFrame, changelog_dir: str
         report = report_from_cells(arm_cells(metric_pairs(funnel, spec), spec), spec)
         publish_results(spark, report, results_table, results_location)
 
-    return start_funnel_stream(events, changelog_dir, checkpoint, spec, on_batch=publish, available_now=available_now)
+    return start_funnel_stream(events, changelog_dir, checkpoint, spec, on_batch=publish,
+                               available_now=available_now, compact_every=compact_every)

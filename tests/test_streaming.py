@@ -56,11 +56,13 @@ def test_live_funnel_and_report_match_batch(spark, scratch):
     src = os.path.join(scratch, "src")
     log, ck = os.path.join(scratch, "log"), os.path.join(scratch, "ck")
     results, where = "funnelab_test.live_results", os.path.join(scratch, "results")
-    # Three batches; the third redelivers rows of the first.
-    for part in (rows[: len(rows) // 2], rows[len(rows) // 2 :], rows[:10]):
+    # Four batches, compacted every second one; the last redelivers rows of the first.
+    third = len(rows) // 3
+    for part in (rows[:third], rows[third : 2 * third], rows[2 * third :], rows[:10]):
         make_events(spark, part).write.mode("append").parquet(src)
         stream = funnel_stream.event_stream(spark, src)
-        funnel_stream.start_live_report(spark, stream, log, ck, results, where).awaitTermination()
+        funnel_stream.start_live_report(spark, stream, log, ck, results, where, compact_every=2).awaitTermination()
+    assert sorted(os.listdir(os.path.join(log, "snapshots")))[:2] == ["snapshot=1", "snapshot=3"]
     events = make_events(spark, rows)
     live = sorted(tuple(r) for r in funnel_stream.current_funnel(spark, log).collect())
     assert live == sorted(tuple(r) for r in user_funnel(events).collect())
