@@ -35,7 +35,7 @@ def is_well_formed(line: Column, n_fields: int) -> Column:
     return strip_line_end(line).rlike(line_pattern(n_fields))
 
 
-def split_line_fields(lines: DataFrame, names, line_col: str = "line", keep=()) -> DataFrame:
+def split_line_fields(lines: DataFrame, names, line_col: str = "line", keep=(), checked: bool = False) -> DataFrame:
     """``keep`` columns plus the fields of each well-formed line, as STRING ``names``.
 
     Values keep their blanks and case; a value wrapped in double quotes loses
@@ -47,8 +47,11 @@ def split_line_fields(lines: DataFrame, names, line_col: str = "line", keep=())
     costly expression.
     """
     pattern = line_pattern(len(names))
-    clean = lines.select(*keep, strip_line_end(F.col(line_col)).alias("_clean"))
-    valid = clean.where(F.col("_clean").rlike(pattern))
+    if checked:
+        valid = lines.select(*keep, F.col(line_col).alias("_clean"))
+    else:
+        clean = lines.select(*keep, strip_line_end(F.col(line_col)).alias("_clean"))
+        valid = clean.where(F.col("_clean").rlike(pattern))
     # Every field of a valid line in one pass: each match starts after a comma.
     fields = valid.select(*keep, F.regexp_extract_all("_clean", F.lit(FIELD_AFTER_COMMA), F.lit(1)).alias("_f"))
     raw = fields.select(

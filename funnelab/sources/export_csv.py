@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelab.functions.csvline import is_blank, is_well_formed, split_line_fields, strip_line_end
+from funnelab.functions.csvline import is_blank, line_pattern, split_line_fields, strip_line_end
 from funnelab.functions.timeparse import parse_event_time
 from funnelab.spec import EVENT_COLUMNS
 
@@ -63,11 +63,24 @@ def data_lines(lines: DataFrame, header: str = HEADER) -> DataFrame:
     return _header_checked(lines, header).where(~is_blank(F.col("line")))
 
 
-def quarantined_lines(lines: DataFrame, header: str = HEADER) -> DataFrame:
-    """Malformed data lines: (file_name, line_no, line without its trailing CR)."""
+def classify_lines(lines: DataFrame, header: str = HEADER) -> DataFrame:
+    """Data lines without their trailing CR, each with a ``well_formed`` flag."""
     n = len(header.split(","))
-    bad = data_lines(lines, header).where(~is_well_formed(F.col("line"), n))
-    return bad.select("file_name", "line_no", strip_line_end(F.col("line")).alias("line"))
+    clean = data_lines(lines, header).select("file_name", "line_no", strip_line_end(F.col("line")).alias("line"))
+    return clean.select("*", F.col("line").rlike(line_pattern(n)).alias("well_formed"))
+
+
+def quarantined_lines(lines: DataFrame, header: str = HEADER, classified: DataFrame | None = None) -> DataFrame:
+    """Malformed data lines: (file_name, line_no, line without its trailing CR)."""
+    classified = classify_lines(lines, header) if classified is None else classified
+    return classified.where(~F.col("well_formed")).select("file_name", "line_no", "line")
+
+
+def events_from_classified(classified: DataFrame, header: str = HEADER) -> DataFrame:
+    """Typed events from the well-formed lines of ``classify_lines``."""
+    good = classified.where(F.col("well_formed"))
+    raw = split_line_fields(good, header.split(","), checked=True).select(*EVENT_COLUMNS)
+    return raw.withColumn("event_ts", parse_event_time(F.col("event_ts")))
 
 
 def scan_export_lines(lines: DataFrame, header: str = HEADER) -> DataFrame:

@@ -42,3 +42,18 @@ def quarantined_json_lines(lines: DataFrame, column: str = "line") -> DataFrame:
     """Rows whose text is not one valid JSON object, unchanged."""
     text = F.col(column)
     return lines.where(~is_json_object(text))
+
+
+def classify_json_lines(lines: DataFrame, column: str = "line") -> DataFrame:
+    """Each line with its parsed payload (``_p``) and a ``valid`` flag, parsed once."""
+    parsed = _parsed(lines, column, ())
+    return parsed.select(
+        F.col("_text").alias(column), "_p", is_json_object(F.col("_text"), F.col("_p")).alias("valid")
+    )
+
+
+def events_from_classified(classified: DataFrame) -> DataFrame:
+    """Typed events from the valid lines of ``classify_json_lines``."""
+    fields = [F.col("_p").getField(c).alias(c) for c in EVENT_COLUMNS]
+    raw = classified.where(F.col("valid")).select(*fields)
+    return raw.withColumn("event_ts", parse_event_time(F.col("event_ts")))
