@@ -26,7 +26,10 @@ def control_kappa(funnel: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFra
     cells = pairs.groupBy("experiment_group", "metric_name").agg(
         F.sum("x").alias("sum_x"), F.sum("y").alias("sum_y")
     )
-    return kappa_from_cells(cells, spec)
+    kappa = kappa_from_cells(cells, spec)
+    # Every metric of the spec gets a row, also when no event exists for it.
+    names = funnel.sparkSession.createDataFrame([(m.name,) for m in spec.metrics], "metric_name string")
+    return names.join(kappa, "metric_name", "left").select("metric_name", "sum_x", "sum_y", "kappa")
 
 
 def kappa_lookup(kappa: DataFrame) -> Column:

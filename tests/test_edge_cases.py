@@ -94,3 +94,11 @@ def test_late_event_times_do_not_matter(spark):
     rows = expand(GOLDEN)
     late = [r[:5] + (r[5] + dt.timedelta(days=40 * (i % 2)),) for i, r in enumerate(rows)]
     assert by_key(experiment_report(make_events(spark, late)), "experiment_uuid", "metric_name") == report_of(spark, GOLDEN)
+
+
+def test_control_kappa_lists_every_metric_without_events(spark):
+    from funnelab.operators.linearized import control_kappa
+
+    rows = control_kappa(user_funnel(make_events(spark, []))).collect()
+    assert sorted(r["metric_name"] for r in rows) == ["hv2pv", "op2rw", "pa2op", "pv2pa"]
+    assert all(r["kappa"] is None and r["sum_x"] is None for r in rows)

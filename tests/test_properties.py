@@ -63,3 +63,24 @@ def test_swapping_arms_negates_t_and_keeps_p(spark, rows):
         assert r["d2"] == pytest.approx(r["d1"], rel=1e-12)
         assert r["p2"] == pytest.approx(r["p1"], rel=1e-9, abs=1e-15)
         assert 0.0 <= r["p1"] <= 1.0
+
+
+field = st.text(alphabet="ab ,-:.Z9", max_size=6)
+
+
+@SETTINGS
+@given(st.lists(st.lists(field, min_size=6, max_size=6), min_size=1, max_size=30))
+def test_csv_lines_round_trip(spark, records):
+    from funnelab.sources.export_csv import HEADER, scan_export_lines
+
+    def encode(value):
+        return f'"{value}"' if "," in value else value
+
+    lines = [("f.csv", 1, HEADER)] + [
+        ("f.csv", i + 2, ",".join(encode(v) for v in rec) + ("\r" if i % 2 else "")) for i, rec in enumerate(records)
+    ]
+    df = spark.createDataFrame(lines, "file_name string, line_no int, line string")
+    got = sorted((tuple(r) for r in scan_export_lines(df).collect()), key=repr)
+    want = sorted((tuple(v if v != "" else None for v in rec) for rec in records), key=repr)
+    # A record whose fields are all empty is a line of five commas: still six fields.
+    assert got == want
