@@ -4,8 +4,8 @@ Exports are headered CSV files of the six event fields.  They are handled as
 lines -- (file_name, line_no, line) -- so that every file's header can be
 checked and every malformed line can be set aside with its position, which a
 plain CSV reader cannot report.  ``read_export_lines`` turns a folder of files
-into that form; each file becomes one task input and is split into lines in
-the JVM.  Everything after that is column expressions: no Python per row.
+into that form with a splittable line read.  Everything after that is column
+expressions: no Python per row.
 
 Rules: line 1 of each file must be exactly the expected header (after a
 trailing carriage return is dropped), otherwise the job fails -- a file with
@@ -16,7 +16,7 @@ double quote, is malformed and goes to quarantine.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from funnelab.functions.csvline import is_blank, line_pattern, split_line_fields, strip_line_end
@@ -29,21 +29,35 @@ HEADER = ",".join(EVENT_COLUMNS)
 def read_export_lines(spark: SparkSession, path: str, file_glob: str = "*.csv") -> DataFrame:
     """Lines of every CSV file under ``path``: (file_name, line_no, line).
 
-    Each file is read whole (exports are a few thousand lines) and split on
-    line feeds; a carriage return before the feed stays on the line and is
-    dropped by the parser.
+    Files are read line by line in splits, so a file of any size is spread
+    over many tasks.  A line's number is the count of lines in the earlier
+    splits of its file plus its position in its own split: one small
+    aggregate per split (rows counted and the first row id) gives the
+    offsets.  Lines end at LF only; a CR before it stays on the line and is
+    dropped by the parser, and a CR elsewhere never splits a line.
     """
-    files = (
+    raw = (
         spark.read.option("recursiveFileLookup", True)
         .option("pathGlobFilter", file_glob)
-        .text(path, wholetext=True)
-        .select(F.col("_metadata.file_path").alias("file_name"), F.col("value"))
+        .text(path, lineSep="\n")
+        .select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("_block"),
+            F.monotonically_increasing_id().alias("_row"),
+            F.col("value").alias("line"),
+        )
     )
-    lines = files.select(
-        "file_name",
-        F.posexplode(F.split(F.regexp_replace(F.col("value"), r"\n\z", ""), "\n")).alias("pos", "line"),
+    blocks = raw.groupBy("file_name", "_block").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select(
+        F.col("file_name").alias("_file"),
+        F.col("_block").alias("_b"),
+        "_first",
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
     )
-    return lines.select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+    numbered = raw.join(offsets, (F.col("file_name") == F.col("_file")) & (F.col("_block") == F.col("_b")))
+    line_no = (F.col("_before") + F.col("_row") - F.col("_first") + 1).cast("int")
+    return numbered.select("file_name", line_no.alias("line_no"), "line")
 
 
 def _header_checked(lines: DataFrame, header: str) -> DataFrame:

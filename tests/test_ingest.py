@@ -78,6 +78,24 @@ def test_read_export_lines_from_files(spark, scratch):
     assert got == sorted(LINES)
 
 
+def test_read_export_lines_numbers_lines_across_splits(spark, scratch):
+    folder = os.path.join(scratch, "big")
+    os.makedirs(folder)
+    # Made-up export: one file of 3,000 lines, read in splits of 2 KB.
+    body = [HEADER] + [f"e{i},homepage_viewed,x,A,u{i % 7},2024-01-01 00:00:00" for i in range(2999)]
+    with open(os.path.join(folder, "big.csv"), "w") as fh:
+        fh.write("\n".join(body) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        read = export_csv.read_export_lines(spark, folder)
+        assert read.rdd.getNumPartitions() > 10
+        got = sorted((r["line_no"], r["line"]) for r in read.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == list(enumerate(body, start=1))
+
+
 def test_spark_csv_reader_rejects_reordered_header(spark, scratch):
     path = os.path.join(scratch, "bad.csv")
     with open(path, "w") as fh:
