@@ -1,7 +1,6 @@
 """Approximate counts, the cumulative report and A/A calibration."""
 
 import datetime as dt
-import os
 import random
 
 import pytest

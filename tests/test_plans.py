@@ -1,6 +1,5 @@
 """Plan shape of the report: lazy, JVM-only, one read of the events, pushed-down scans."""
 
-import os
 
 from funnelab.operators.report import experiment_report, single_experiment_report
 from funnelab.sources.store import read_events

@@ -1,10 +1,8 @@
 """The experiment-partitioned events table, the results table and the refresh job."""
 
-import datetime as dt
 import os
 import uuid
 
-import pytest
 from pyspark.sql import functions as F
 
 from funnelab.operators.report import experiment_report
