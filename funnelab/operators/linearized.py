@@ -26,9 +26,13 @@ def control_kappa(funnel: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFra
     cells = pairs.groupBy("experiment_group", "metric_name").agg(
         F.sum("x").alias("sum_x"), F.sum("y").alias("sum_y")
     )
-    kappa = kappa_from_cells(cells, spec)
-    # Every metric of the spec gets a row, also when no event exists for it.
+    return kappa_from_cells(cells, spec)
+
+
+def control_kappa_table(funnel: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
+    """``control_kappa`` with a row for every metric of the spec, also without events."""
     names = funnel.sparkSession.createDataFrame([(m.name,) for m in spec.metrics], "metric_name string")
+    kappa = control_kappa(funnel, spec)
     return names.join(kappa, "metric_name", "left").select("metric_name", "sum_x", "sum_y", "kappa")
 
 

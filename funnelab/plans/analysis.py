@@ -47,7 +47,7 @@ def cohort_events_job(spark: SparkSession, tables_dir: str, arm: str = "B") -> D
 
 
 def control_kappa_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lin.control_kappa(fn.user_funnel(read_events(spark, tables_dir)))
+    return lin.control_kappa_table(fn.user_funnel(read_events(spark, tables_dir)))
 
 
 def linearized_user_funnel_job(spark: SparkSession, tables_dir: str) -> DataFrame:

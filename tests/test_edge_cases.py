@@ -97,8 +97,8 @@ def test_late_event_times_do_not_matter(spark):
 
 
 def test_control_kappa_lists_every_metric_without_events(spark):
-    from funnelab.operators.linearized import control_kappa
+    from funnelab.operators.linearized import control_kappa_table
 
-    rows = control_kappa(user_funnel(make_events(spark, []))).collect()
+    rows = control_kappa_table(user_funnel(make_events(spark, []))).collect()
     assert sorted(r["metric_name"] for r in rows) == ["hv2pv", "op2rw", "pa2op", "pv2pa"]
     assert all(r["kappa"] is None and r["sum_x"] is None for r in rows)
