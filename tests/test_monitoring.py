@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from funnelab.operators import calibration, cumulative, monitoring
 from funnelab.operators.report import experiment_report
+from funnelab.spec import DEFAULT_SPEC
 from funnelab.sources.store import read_events
 
 from conftest import GOLDEN, T0, by_key, expand, make_events, sf_dir
@@ -89,3 +90,20 @@ def test_sample_ratio_mismatch(spark):
     assert x["p_value"] == pytest.approx(math.erfc(math.sqrt(4.0 / 2)), rel=1e-10)
     y = got[("y",)]
     assert (y["users_a"], y["users_b"], y["chi_square"], y["p_value"]) == (1, 1, 0.0, 1.0)
+
+
+def test_injected_uplift_is_detected(spark):
+    # Made-up experiment: arm B converts homepage views to product views at 0.7, arm A at 0.4.
+    rng = random.Random(11)
+    funnel = []
+    for arm, rate in (("A", 0.4), ("B", 0.7)):
+        for i in range(300):
+            hv = rng.randint(1, 3)
+            pv = sum(rng.random() < rate for _ in range(hv))
+            funnel.append(("x", arm, f"{arm}{i}", [hv, pv, 0, 0, 0]))
+    events = make_events(spark, expand(funnel))
+    spec = DEFAULT_SPEC.replace(kappa_scope="experiment", missing="zero")
+    row = by_key(experiment_report(events, spec), "experiment_uuid", "metric_name")[("x", "hv2pv")]
+    assert row["val_b"] > row["val_a"] and row["p_value"] < 1e-6
+    aa = {r["metric_name"]: r for r in calibration.aa_calibration(events.where("experiment_group = 'A'"), spec, 100).collect()}
+    assert aa["hv2pv"]["rejection_rate"] <= 0.15
