@@ -81,7 +81,12 @@ def _latest_snapshot(spark: SparkSession, root: str, spec: FunnelSpec, upto: int
 def _funnel_as_of(spark: SparkSession, root: str, spec: FunnelSpec, upto: int | None = None) -> DataFrame:
     """Latest row per user: the newest snapshot (up to ``upto``) plus the changes after it."""
     snap_id, snapshot = _latest_snapshot(spark, root, spec, upto)
-    log = spark.read.schema(f"{_funnel_schema(spec)}, {BATCH_COLUMN} BIGINT").parquet(f"{root}/changes")
+    schema = f"{_funnel_schema(spec)}, {BATCH_COLUMN} BIGINT"
+    try:
+        log = spark.read.schema(schema).parquet(f"{root}/changes")
+    except AnalysisException:
+        # No micro-batch has produced changes yet.
+        log = spark.createDataFrame([], schema)
     if snap_id is not None:
         log = log.where(F.col(BATCH_COLUMN) > snap_id)
     if upto is not None:

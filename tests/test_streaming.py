@@ -71,3 +71,12 @@ def test_live_funnel_and_report_match_batch(spark, scratch):
     assert published.keys() == batch.keys()
     for k in batch:
         assert published[k]["p_value"] == batch[k]["p_value"]
+
+
+def test_empty_stream_gives_empty_funnel(spark, scratch):
+    src = os.path.join(scratch, "src")
+    make_events(spark, []).write.parquet(src)
+    log, ck = os.path.join(scratch, "log"), os.path.join(scratch, "ck")
+    funnel_stream.start_funnel_stream(funnel_stream.event_stream(spark, src), log, ck).awaitTermination()
+    funnel = funnel_stream.current_funnel(spark, log)
+    assert funnel.count() == 0 and funnel.columns == user_funnel(make_events(spark, [])).columns
