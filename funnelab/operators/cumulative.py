@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelab.operators.cells import ADDITIVE_COLUMNS, finish_sums, weighted_changes
-from funnelab.operators.funnel import ARM_KEYS, USER_KEYS
+from funnelab.operators.funnel import ARM_KEYS, USER_KEYS, step_counts, step_ids
 from funnelab.operators.report import report_from_cells
 from funnelab.spec import DEFAULT_SPEC, FunnelSpec
 
@@ -36,16 +36,9 @@ def daily_user_funnel(events: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> Dat
     counts of the user's previous change day (NULL on the first).
     """
     timed = events.where(F.col("event_ts").isNotNull())
-    is_step = F.col("event_name").isin(list(spec.steps))
-    first_seen = timed.select(
-        *USER_KEYS,
-        F.when(is_step, F.col("event_name")).alias("_step"),
-        F.when(is_step, F.col("event_uuid")).alias("_id"),
-        _day_number(F.col("event_ts")).alias("d"),
-    ).groupBy(*USER_KEYS, "_step", "_id").agg(F.min("d").alias("d"))
-    new_per_day = first_seen.groupBy(*USER_KEYS, "d").agg(
-        *[F.sum(F.when(F.col("_step") == F.lit(s), F.col("_id").isNotNull().cast("long"))).alias(s) for s in spec.steps]
-    )
+    dated = step_ids(timed, spec, extra=[_day_number(F.col("event_ts")).alias("d")])
+    first_seen = dated.groupBy(*USER_KEYS, "_step", "_id").agg(F.min("d").alias("d"))
+    new_per_day = first_seen.groupBy(*USER_KEYS, "d").agg(*step_counts(spec))
     running = Window.partitionBy(*USER_KEYS).orderBy("d").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ordered = Window.partitionBy(*USER_KEYS).orderBy("d")
     cumulative = new_per_day.select(

@@ -12,7 +12,7 @@ its shuffle, so a hot user costs one row per map task there.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelab.spec import DEFAULT_SPEC, EVENT_COLUMNS, FunnelSpec
@@ -32,29 +32,43 @@ def user_step_counts(events: DataFrame) -> DataFrame:
 
 
 
-def user_funnel(events: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
-    """One row per (experiment, arm, user) with a nullable count per funnel step.
+def step_ids(events: DataFrame, spec: FunnelSpec = DEFAULT_SPEC, extra=()) -> DataFrame:
+    """(user keys, ``_step``, ``_id``, extra...) per row, with non-step rows as (NULL, NULL).
 
-    A step the user never reached is NULL, not 0.  Rows whose name is not a
-    step still create the user's row; they are collapsed to one row per user
-    before the shuffle, so unknown or junk names cost almost nothing.
+    Deduplicating these rows leaves one row per distinct step event id and one
+    row per user for all rows that are not step events, which still create the
+    user's funnel row.
     """
     is_step = F.col("event_name").isin(list(spec.steps))
-    distinct_ids = events.select(
+    return events.select(
         *USER_KEYS,
         F.when(is_step, F.col("event_name")).alias("_step"),
         F.when(is_step, F.col("event_uuid")).alias("_id"),
-    ).distinct()
-    return distinct_ids.groupBy(*USER_KEYS).agg(
-        *[
-            F.sum(
-                F.when(F.col("_step") == F.lit(step), F.col("_id").isNotNull().cast("long"))
-            ).alias(step)
-            for step in spec.steps
-        ]
+        *extra,
     )
 
 
+def step_counts(spec: FunnelSpec = DEFAULT_SPEC) -> list[Column]:
+    """Aggregates over ``step_ids`` rows: per step, the number of non-null ids.
+
+    NULL when the group has no row for the step, 0 when its ids are all NULL.
+    """
+    return [
+        F.sum(F.when(F.col("_step") == F.lit(s), F.col("_id").isNotNull().cast("long"))).alias(s)
+        for s in spec.steps
+    ]
+
+
+def user_funnel(events: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
+    """One row per (experiment, arm, user) with a nullable count per funnel step.
+
+    A step the user never reached is NULL, not 0.  Rows whose name is not a
+    step still create the user's row; they are collapsed to one row per user
+    before the shuffle, so unknown or junk names cost almost nothing.
+    """
+    return step_ids(events, spec).distinct().groupBy(*USER_KEYS).agg(*step_counts(spec))
+
+
 def metric_pairs(funnel: DataFrame, spec: FunnelSpec = DEFAULT_SPEC, keys=USER_KEYS) -> DataFrame:
     """Every metric applied to every funnel row: (keys, metric_name, x, y).
 

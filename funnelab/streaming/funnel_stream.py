@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from funnelab.operators.funnel import USER_KEYS
+from funnelab.operators.funnel import USER_KEYS, step_counts, step_ids
 from funnelab.spec import DEFAULT_SPEC, EVENT_DDL, FunnelSpec
 
 BATCH_COLUMN = "batch"
@@ -46,18 +46,8 @@ def funnel_updates(events: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFr
     Deduplication state is keyed by the five columns including the event id,
     so it spreads evenly; the count per user is partially aggregated first.
     """
-    is_step = F.col("event_name").isin(list(spec.steps))
-    ids = events.select(
-        *USER_KEYS,
-        F.when(is_step, F.col("event_name")).alias("_step"),
-        F.when(is_step, F.col("event_uuid")).alias("_id"),
-    ).dropDuplicates([*USER_KEYS, "_step", "_id"])
-    return ids.groupBy(*USER_KEYS).agg(
-        *[
-            F.sum(F.when(F.col("_step") == F.lit(s), F.col("_id").isNotNull().cast("long"))).alias(s)
-            for s in spec.steps
-        ]
-    )
+    ids = step_ids(events, spec).dropDuplicates([*USER_KEYS, "_step", "_id"])
+    return ids.groupBy(*USER_KEYS).agg(*step_counts(spec))
 
 
 def _funnel_schema(spec: FunnelSpec) -> str:
