@@ -31,5 +31,5 @@ def is_json_object(text: Column, parsed: Column | None = None) -> Column:
         & F.json_object_keys(text).isNotNull()
         & parsed.isNotNull()
         & parsed.getField(CORRUPT).isNull()
-        & F.rtrim(text).endswith("}")
+        & text.rlike(r"\}\s*\z")
     )

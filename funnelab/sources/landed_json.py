@@ -15,9 +15,9 @@ def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:
 
     Reading the landing's root folder lets Spark use the sink's commit log, so
     files of an interrupted micro-batch are never seen.  Window folders are
-    not needed to parse the events and are dropped.
+    not needed to parse the events and are dropped.  Lines end at LF only.
     """
-    return spark.read.text(path).select(F.col("value").alias("line"))
+    return spark.read.text(path, lineSep="\n").select(F.col("value").alias("line"))
 
 
 def _parsed(lines: DataFrame, column: str, keep: tuple[str, ...]) -> DataFrame:

@@ -74,8 +74,9 @@ def read_landing(spark: SparkSession, out_dir: str) -> DataFrame:
 
     The window folder is declared as text and converted explicitly, so the
     result does not depend on partition type inference or the session zone.
+    Lines end at LF only, as the text sink writes them.
     """
-    landed = spark.read.schema(f"value STRING, {WINDOW_FOLDER} STRING").text(out_dir)
+    landed = spark.read.schema(f"value STRING, {WINDOW_FOLDER} STRING").text(out_dir, lineSep="\n")
     return landed.select(parse_event_time(F.col(WINDOW_FOLDER)).alias("window_start"), F.col("value").alias("line"))
 
 

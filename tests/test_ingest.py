@@ -154,3 +154,10 @@ def test_time_zone_independent(spark):
         assert row["s"] == "2024-01-01 00:00:59"
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_json_object_check_allows_trailing_whitespace(spark):
+    from funnelab.functions.payload import is_json_object
+
+    df = spark.createDataFrame([('{"a":1}\t\n',), ('{"a":1} x',), ('{"a":1}',)], "t string")
+    assert [r[0] for r in df.select(is_json_object(F.col("t"))).collect()] == [True, False, True]
