@@ -98,16 +98,32 @@ def bad_messages(messages: DataFrame) -> DataFrame:
     return messages.where(~is_json_object(F.col("data"))).select("message_id", "publish_time", "data")
 
 
+PARSED_BATCH = "batch"
+
+
 def start_message_parsing(messages: DataFrame, events_dir: str, quarantine_dir: str, checkpoint: str,
-                          available_now: bool = True) -> list[StreamingQuery]:
-    """Two checkpointed Parquet sinks: parsed events and quarantined messages."""
-    queries = []
-    for name, frame, target in (
-        ("events", parse_messages(messages), events_dir),
-        ("quarantine", bad_messages(messages), quarantine_dir),
-    ):
-        writer = frame.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint}/{name}")
-        if available_now:
-            writer = writer.trigger(availableNow=True)
-        queries.append(writer.start(target))
-    return queries
+                          available_now: bool = True) -> StreamingQuery:
+    """One checkpointed query: parsed events and quarantined messages per micro-batch.
+
+    The source is read once per micro-batch; both outputs go to folders
+    ``batch=<id>`` that a replayed batch rewrites, so a restart neither loses
+    nor repeats rows.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            parse_messages(batch).write.mode("overwrite").parquet(f"{events_dir}/{PARSED_BATCH}={batch_id}")
+            bad_messages(batch).write.mode("overwrite").parquet(f"{quarantine_dir}/{PARSED_BATCH}={batch_id}")
+        finally:
+            batch.unpersist()
+
+    writer = messages.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def read_parsed(spark: SparkSession, folder: str, columns) -> DataFrame:
+    """Rows written by ``start_message_parsing`` (events or quarantine), batch folders dropped."""
+    return spark.read.parquet(folder).select(*columns)

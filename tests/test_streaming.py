@@ -45,10 +45,14 @@ def test_message_parsing_quarantines_bad_payloads(spark, scratch):
     t = dt.datetime(2024, 1, 1, tzinfo=UTC)
     messages(spark, [("1", t, '{"event_uuid":"e","event_ts":"2024-01-01T00:00:00Z"}'), ("2", t, '{"x":')]).write.parquet(src)
     ev, bad = os.path.join(scratch, "ev"), os.path.join(scratch, "bad")
-    for q in landing.start_message_parsing(landing.message_stream(spark, src), ev, bad, os.path.join(scratch, "ck")):
-        q.awaitTermination()
-    assert [r["message_id"] for r in spark.read.parquet(ev).collect()] == ["1"]
-    assert [r["message_id"] for r in spark.read.parquet(bad).collect()] == ["2"]
+    ck = os.path.join(scratch, "ck")
+    landing.start_message_parsing(landing.message_stream(spark, src), ev, bad, ck).awaitTermination()
+    assert [r["message_id"] for r in landing.read_parsed(spark, ev, ["message_id"]).collect()] == ["1"]
+    assert [r["message_id"] for r in landing.read_parsed(spark, bad, ["message_id"]).collect()] == ["2"]
+    # A restart with one more message processes only the new one.
+    messages(spark, [("3", t, '{"event_uuid":"f"}')]).write.mode("append").parquet(src)
+    landing.start_message_parsing(landing.message_stream(spark, src), ev, bad, ck).awaitTermination()
+    assert sorted(r["message_id"] for r in landing.read_parsed(spark, ev, ["message_id"]).collect()) == ["1", "3"]
 
 
 def test_live_funnel_and_report_match_batch(spark, scratch):
