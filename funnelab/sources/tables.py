@@ -143,3 +143,18 @@ def publish_results(spark: SparkSession, report: DataFrame, name: str, location:
         location = warehouse.rstrip("/") + "/" + "/".join(parts)
     rows.coalesce(1).write.mode("overwrite").format("parquet").option("path", location).saveAsTable(name)
     return spark.table(name)
+
+
+def events_at_version(spark: SparkSession, name: str, version: int | str) -> DataFrame:
+    """The events table as it stood at one committed version (``VERSION AS OF``).
+
+    Needs a table format that keeps committed versions (Iceberg or Delta in a
+    catalog that supports time travel).  Plain Parquet tables keep no versions
+    and raise a ValueError saying so.
+    """
+    parts = _split_name(name)
+    provider = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(parts)}").where("col_name = 'Provider'").collect()
+    if provider and provider[0]["data_type"].lower() in ("parquet", "csv", "json", "orc", "text"):
+        raise ValueError(f"{name} is a plain {provider[0]['data_type']} table: it keeps no committed versions")
+    literal = f"'{version}'" if isinstance(version, str) else str(int(version))
+    return spark.sql(f"SELECT * FROM {_quote(parts)} VERSION AS OF {literal}").select(*EVENT_COLUMNS)

@@ -118,3 +118,13 @@ def test_refresh_order_and_rerun(spark, scratch):
             assert got == first
     assert spark.read.parquet(os.path.join(quarantine, "csv_lines")).count() == 2
     assert spark.read.parquet(os.path.join(quarantine, "json_lines")).count() == 2
+
+
+def test_version_read_needs_a_versioned_table(spark, scratch):
+    name = new_table(spark, scratch)
+    try:
+        tables.events_at_version(spark, name, 1)
+    except ValueError as exc:
+        assert "keeps no committed versions" in str(exc)
+    else:
+        raise AssertionError("plain Parquet tables have no versions")
