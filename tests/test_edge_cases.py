@@ -40,6 +40,7 @@ def test_zero_variance_in_both_arms_has_null_p_value(spark):
 
 def test_other_labels_and_unknown_steps_change_nothing(spark):
     base = report_of(spark, GOLDEN)
+    # Made-up noise rows: wrong-case and padded labels, an unknown step.
     noise = [
         ("n1", "homepage_viewed", "e1", "a", "a1", T0),
         ("n2", "checkout_started", "e1", "A", "a1", T0),

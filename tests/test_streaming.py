@@ -19,6 +19,7 @@ def messages(spark, rows):
 def test_landing_windows_restart_and_late_messages(spark, scratch):
     src, out, ck = (os.path.join(scratch, p) for p in ("src", "out", "ck"))
     t = dt.datetime(2024, 1, 1, tzinfo=UTC)
+    # Made-up messages, one with a truncated payload, one redelivered, one a day late.
     first = [
         ("1", t + dt.timedelta(minutes=4, seconds=59, microseconds=999999), '{"a":1}'),
         ("2", t + dt.timedelta(minutes=5), '{"a":2'),

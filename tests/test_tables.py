@@ -89,6 +89,7 @@ def test_publish_replaces_whole_table(spark, scratch):
 
 def test_refresh_order_and_rerun(spark, scratch):
     # Stored: golden e1..e3.  Landed JSON: e1 reviews.  CSV: e1 and a CSV-only experiment e9.
+    # The landed line and the CSV line that are cut short are made up for the test.
     stored = make_events(spark, expand(GOLDEN))
     name = new_table(spark, scratch, stored)
     landed = os.path.join(scratch, "landed")
