@@ -13,8 +13,9 @@ so the mean and variance follow from the cell alone.  The D terms are exact
 decimals: the variance is exactly 0 when every user has the same counts, as a
 direct sample variance would be.
 
-Because the sums are additive, cells also serve the cumulative daily report
-(sums of per-day changes) and the A/A calibration (sums per random half).
+Because the sums are additive, cells also serve the cumulative daily report:
+summing each user's per-day changes (weighted +1 and -1) gives every cell's
+sums as of every day.
 """
 
 from __future__ import annotations
