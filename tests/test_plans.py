@@ -40,3 +40,25 @@ def test_single_experiment_reads_events_once_and_prunes_with_experiment_kappa(sp
     spec = DEFAULT_SPEC.replace(kappa_scope="experiment")
     plan = executed_plan(single_experiment_report(events, experiment, spec))
     assert f"EqualTo(experiment_uuid,{experiment})" in plan.split("PushedFilters:")[1].split("\n")[0]
+
+
+def _exchange_keys(plan: str) -> list[str]:
+    final = plan.split("== Initial Plan ==")[0]
+    return [line.split("hashpartitioning(")[1].split(")")[0] for line in final.split("\n") if "hashpartitioning(" in line]
+
+
+def test_first_shuffle_of_the_funnel_is_keyed_by_event_id(spark):
+    from funnelab.operators.funnel import user_funnel
+
+    keys = _exchange_keys(executed_plan(user_funnel(read_events(spark, sf_dir("0.01")))))
+    # Deepest exchange last: it must include the event id, so one busy user spreads over all reducers.
+    assert "_id" in keys[-1] and "user_uuid" in keys[-1]
+    assert "_id" not in keys[0]
+
+
+def test_calibration_does_not_shuffle_users_by_experiment(spark):
+    from funnelab.operators.calibration import aa_calibration
+
+    keys = _exchange_keys(executed_plan(aa_calibration(read_events(spark, sf_dir("0.01")), iterations=5)))
+    assert not any(k.startswith("experiment_uuid#") and k.count(",") == 1 and "metric_name" in k for k in keys[1:])
+    assert any("iteration" in k for k in keys)
