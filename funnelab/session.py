@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -31,15 +33,29 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     Jobs that must cut lineage or stage intermediate tables write below it.
-    It must be set by whoever runs the job; this library never invents a
-    machine-local folder.
+    On a cluster it must be set by whoever runs the job, as executors do not
+    see each other's local folders.  A local session without the setting gets
+    a temporary folder of its own.
     """
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not root:
-        raise RuntimeError(f"{CHECKPOINT_DIR_KEY} is not set; point it at a shared folder")
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise RuntimeError(f"{CHECKPOINT_DIR_KEY} is not set; point it at a shared folder")
+        root = tempfile.mkdtemp(prefix="funnelab-")
+        spark.conf.set(CHECKPOINT_DIR_KEY, root)
     return root
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder name below the shared checkpoint folder."""
     return os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def staged(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once as Parquet below the shared folder, and read back.
+
+    Later reads neither repeat the work behind it nor depend on executors that held it.
+    """
+    folder = scratch_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
