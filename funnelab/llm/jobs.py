@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelab.llm import lines, mixing, simhash
+from funnelab.llm import decontamination, lines, mixing, quality_rules, simhash
 from funnelab.sources.store import read_table
 
 
@@ -27,3 +27,15 @@ def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     found = simhash.near_duplicates(docs, shingle_words=3, max_bits=3)
     return found.select("doc_id", simhash.hex_print().alias("fingerprint"), "component_id")
+
+
+def benchmark_passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The benchmark items that each document holds, whole or nearly so."""
+    return decontamination.benchmark_passages(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def quality_rules_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text statistics of each document, and whether the base rules and the learned rules keep it."""
+    report = quality_rules.quality_report(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+    counts = (F.col(f"counts.{c}").alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"))
+    return report.select("doc_id", *counts, "base_failed", "kept", "rule")
