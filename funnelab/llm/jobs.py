@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelab.llm import decontamination, lines, mixing, quality_rules, simhash
+from funnelab.llm import decontamination, licences, lines, mixing, quality_net, quality_rules, simhash, toxicity
 from funnelab.sources.store import read_table
 
 
@@ -39,3 +39,18 @@ def quality_rules_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     report = quality_rules.quality_report(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
     counts = (F.col(f"counts.{c}").alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"))
     return report.select("doc_id", *counts, "base_failed", "kept", "rule")
+
+
+def toxicity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is toxic, judged by its significant passages."""
+    return toxicity.toxicity_report(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def quality_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is of good quality, judged by its words and their shapes."""
+    return quality_net.quality_scores(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def licences_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licence phrases and notices in each document."""
+    return licences.licence_report(read_table(spark, tables_dir, "documents"))
