@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelab.llm import decontamination, licences, lines, mixing, quality_net, quality_rules, simhash, toxicity
+from funnelab.llm import decontamination, licences, lines, long_repeats, mixing, quality_net, quality_rules, simhash, toxicity
 from funnelab.sources.store import read_table
 
 
@@ -54,3 +54,10 @@ def quality_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def licences_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The licence phrases and notices in each document."""
     return licences.licence_report(read_table(spark, tables_dir, "documents"))
+
+
+def long_repeats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each document loses when strings of 400 bytes that occur more than once go, and a digest of what stays."""
+    found = long_repeats.without_long_repeats(read_table(spark, tables_dir, "documents"), length=400)
+    removed = F.col("n_bytes") - F.octet_length("kept")
+    return found.select("doc_id", "n_bytes", removed.cast("long").alias("n_removed"), "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
