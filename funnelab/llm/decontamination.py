@@ -11,11 +11,12 @@ shingle, each weighted by how often it occurs.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cached_property
+from functools import cached_property, reduce
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -147,6 +148,17 @@ def _search(indexes: list[ItemIndex]):
     return scan
 
 
+def _query_blocks(benchmark: DataFrame) -> Iterator[list]:
+    """The items (item_id, text) in lists of at most ITEMS_PER_PASS."""
+    block: list = []
+    for item in benchmark.where("text is not null").select("item_id", "text").toLocalIterator():
+        block.append(item)
+        if len(block) == ITEMS_PER_PASS:
+            yield block
+            block = []
+    yield block
+
+
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     """(doc_id, item_id, first_word, n_words, similarity) for each document and benchmark item that it holds.
 
@@ -159,27 +171,26 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, min_similarity: fl
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     id_types = [x.schema[c].dataType.simpleString() for x, c in ((docs, "doc_id"), (benchmark, "item_id"))]
     schema = f"doc_id {id_types[0]}, {FOUND.replace(':', '')}"
-    spark, found, block = docs.sparkSession, [], []
 
     def searched(items: list) -> DataFrame:
-        names = spark.createDataFrame([(i, x.item_id) for i, x in enumerate(items)], f"item long, item_id {id_types[1]}")
+        names = docs.sparkSession.createDataFrame([(i, x.item_id) for i, x in enumerate(items)], f"item long, item_id {id_types[1]}")
         hits = texts.mapInArrow(_search(item_indexes([x.text for x in items], min_similarity)), schema)
         return hits.join(F.broadcast(names), "item").select("doc_id", "item_id", "first_word", "n_words", "similarity")
 
-    for item in benchmark.where("text is not null").select("item_id", "text").toLocalIterator():
-        block.append(item)
-        if len(block) == ITEMS_PER_PASS:
-            found.append(searched(block))
-            block = []
-    found.append(searched(block))
-    result = found[0]
-    for more in found[1:]:
-        result = result.unionByName(more)
-    return result
+    return reduce(DataFrame.unionByName, map(searched, _query_blocks(benchmark)))
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, min_similarity: float = 0.8) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item; rows without an id stay."""
-    leaks = benchmark_passages(docs, benchmark, min_similarity).select(F.col("doc_id").alias("leak")).distinct()
-    rows = docs.select(F.struct("*").alias("row"))
-    return rows.join(leaks, F.col("row.doc_id") == F.col("leak"), "left_anti").select("row.*")
+    """``docs`` without the documents that hold a benchmark item, decided where each document lies."""
+    for items in _query_blocks(benchmark):
+        search = _search(item_indexes([x.text for x in items], min_similarity))
+
+        def clean(batches: Iterator[pa.RecordBatch], search=search) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                texts = pc.fill_null(batch.column(batch.schema.get_field_index("text")), "")
+                numbers = pa.RecordBatch.from_arrays([pa.array(range(len(texts)), pa.int64()), texts], names=["doc_id", "text"])
+                held = next(search(iter([numbers]))).column("doc_id")
+                yield batch.filter(pc.invert(pc.is_in(numbers.column("doc_id"), value_set=held)))
+
+        docs = docs.mapInArrow(clean, docs.schema)
+    return docs

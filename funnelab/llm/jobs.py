@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelab.llm import decontamination, licences, lines, long_repeats, mixing, quality_net, quality_rules, simhash, toxicity
+from funnelab.llm import decontamination, licences, lines, long_repeats, mixing, ngram_model, quality_net, quality_rules, simhash, toxicity
 from funnelab.sources.store import read_table
 
 
@@ -61,3 +61,8 @@ def long_repeats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = long_repeats.without_long_repeats(read_table(spark, tables_dir, "documents"), length=400)
     removed = F.col("n_bytes") - F.octet_length("kept")
     return found.select("doc_id", "n_bytes", removed.cast("long").alias("n_removed"), "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def language_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How probable each document is to a language model of four fifths of the corpus."""
+    return ngram_model.language_scores(read_table(spark, tables_dir, "documents"))

@@ -185,15 +185,25 @@ def hex_print(column: str = "print"):
     return F.lpad(F.lower(F.hex(column)), 16, "0")
 
 
+#: Bits of the table of ids to look up; it is sent to every task, 64 bits to a row.
+TABLE_BITS = 23
+
+
 def one_of_each_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """``docs`` with one document of each group of near duplicates, the one with the smallest id.
 
     Of rows with equal ids in a group one stays; rows without an id all stay.
+
+    A bit table of fixed size tells which documents may have to go.  Only
+    their texts are shuffled to find out; the others stay where they are.
     """
-    found = staged(near_duplicates(docs, shingle_words, max_bits).groupBy("doc_id").agg(F.count("*").alias("rows"), F.min("component_id").alias("group")), "near-duplicates")
-    stays = found.where("doc_id = `group`").select(F.col("doc_id").alias("stays"), (F.col("rows") > 1).alias("repeated"))
-    rows = docs.select(F.struct("*").alias("row"))
-    joined = rows.join(stays, F.col("row.doc_id") == F.col("stays"), "left").where("stays is not null or row.doc_id is null")
-    once = joined.where(~F.coalesce("repeated", F.lit(False)))
-    again = joined.where("repeated").dropDuplicates(["stays"])
-    return once.unionByName(again).select("row.*")
+    found = near_duplicates(docs, shingle_words, max_bits).where("doc_id is not null").groupBy("doc_id")
+    found = staged(found.agg(F.count("*").alias("rows"), F.min("component_id").alias("least")), "near-duplicates")
+    goes, place = found.where("doc_id <> least").select(F.col("doc_id").alias("goes")), F.expr(f"xxhash64(doc_id) & {(1 << TABLE_BITS) - 1}")
+    suspects = found.where("doc_id <> least or rows > 1").select(place.alias("place"))
+    table = suspects.groupBy(F.shiftright("place", 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(place & 63 as int))")).alias("bits"))
+    rows = docs.select(F.struct("*").alias("row"), "doc_id").withColumn("place", place)
+    marked = rows.join(F.broadcast(table), F.shiftright("place", 6) == F.col("word"), "left")
+    marked = marked.withColumn("suspect", F.expr("doc_id is not null and coalesce(getbit(bits, cast(place & 63 as int)), 0) = 1"))
+    checked = marked.where("suspect").join(goes, F.col("doc_id") == F.col("goes"), "left_anti").dropDuplicates(["doc_id"])
+    return marked.where("not suspect").select("row.*").unionByName(checked.select("row.*"))
