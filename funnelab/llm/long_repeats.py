@@ -9,8 +9,9 @@ new batch's sorted suffixes form a level; levels of about equal size merge, so
 each suffix is merged a logarithmic number of times.
 
 An anchor stands for the windows whose smallest hash it is.  Where two anchors
-agree on all bytes of these windows, all are repeats.  Where they agree near
-the anchor but not further out, the windows themselves are compared.
+agree on all bytes of these windows, all are repeats.  Where they only agree on
+the bytes that the windows share, the windows are compared in smaller pieces,
+and at last one by one.
 """
 
 from __future__ import annotations
@@ -28,7 +29,9 @@ from funnelab.session import staged
 
 GRAM = 32
 PLACE_BITS = np.uint64(30)
-#: Bits of the table that tells which anchors' windows to compare; it is sent to every task.
+#: Windows to a piece, where those of whole anchors differ.
+PIECE = 16
+#: Bits of the table that tells which pieces to compare more closely; it is sent to every task.
 TABLE_BITS = 25
 SUFFIXES = "text_id long, first long, n long, near long, context long"
 
@@ -50,54 +53,74 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
 
 
 @dataclass(frozen=True)
-class Anchors:
-    """Per anchor: its text, the first of its windows (byte in the block), their number, and two hashes."""
+class Pieces:
+    """Runs of successive windows with one anchor: their text, first window (byte in the block), number, and two hashes.
+
+    ``near`` covers the bytes that all windows of such a piece share, ``context`` all bytes that they cover.
+    """
 
     text: np.ndarray
     first: np.ndarray
     n: np.ndarray
     near: np.ndarray
     context: np.ndarray
-    hashes: SubstringHash
 
 
-def anchors(block: TextBlock, length: int) -> Anchors | None:
-    """The anchors of all windows of ``length`` bytes in a block, or None if all texts are shorter."""
+def anchored_windows(block: TextBlock, length: int, hashes: SubstringHash) -> tuple[np.ndarray, np.ndarray]:
+    """Every window of ``length`` bytes inside a text, by its first byte, and its anchor."""
     starts, ends = block.bounds[:-1], block.bounds[1:]
     long = ends - starts >= length
     if not long.any():
-        return None
-    width = stretch(length)
-    hashes = SubstringHash(block.data, fold_case=False)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
     place = np.arange(len(block.data) - GRAM + 1)
     grams = hashes.of(place, place + GRAM) >> PLACE_BITS << PLACE_BITS | place.astype(np.uint64)
-    smallest = (_smallest(grams, width) & np.uint64((1 << int(PLACE_BITS)) - 1)).astype(np.int64)
+    smallest = (_smallest(grams, stretch(length)) & np.uint64((1 << int(PLACE_BITS)) - 1)).astype(np.int64)
     open_close = np.zeros(len(block.data) + 1, np.int8)
     open_close[starts[long]] += 1
     open_close[ends[long] - length + 1] -= 1
     windows = np.flatnonzero(np.cumsum(open_close, dtype=np.int8))
-    anchor = smallest[windows]
-    fresh = np.concatenate(([True], (anchor[1:] != anchor[:-1]) | (windows[1:] != windows[:-1] + 1)))
+    return windows, smallest[windows]
+
+
+def pieces(block: TextBlock, length: int, size: int, hashes: SubstringHash, windows: np.ndarray, anchor: np.ndarray) -> Pieces:
+    """Groups windows by their anchor and by ``size`` successive distances from it."""
+    part = (anchor - windows) // size
+    fresh = np.ones(len(windows), bool)
+    fresh[1:] = (anchor[1:] != anchor[:-1]) | (windows[1:] != windows[:-1] + 1) | (part[1:] != part[:-1])
     at = np.flatnonzero(fresh)
-    first, anchor = windows[at], anchor[at]
     n = np.diff(np.concatenate((at, [len(windows)])))
-    near = hashes.of(anchor, anchor + length - width + 1)
-    context = hashes.of(first, first + n - 1 + length) ^ ((anchor - first) << 32 | n).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    return Anchors(np.searchsorted(block.bounds, first, "right") - 1, first, n, near, context, hashes)
+    first, anchor, part = windows[at], anchor[at], part[at]
+    last = anchor - part * size
+    spread = np.uint64(0x9E3779B97F4A7C15)
+    near = hashes.of(last, last - size + 1 + length) ^ part.astype(np.uint64) * spread
+    context = hashes.of(first, first + n - 1 + length) ^ ((anchor - first) << 32 | n).astype(np.uint64) * spread
+    return Pieces(np.searchsorted(block.bounds, first, "right") - 1, first, n, near, context)
 
 
 def _signed(x: np.ndarray) -> pa.Array:
     return pa.array(x.astype(np.uint64, copy=False).view(np.int64))
 
 
-def suffixes(texts: DataFrame, length: int) -> DataFrame:
-    """The anchors of ``texts`` (text_id, text): (text_id, first, n, near, context)."""
+def suffixes(texts: DataFrame, length: int, size: int, within: tuple[int, np.ndarray] | None = None) -> DataFrame:
+    """The pieces of ``texts`` (text_id, text): (text_id, first, n, near, context).
+
+    ``within`` names a larger size and a bit table: only pieces inside the
+    larger pieces that the table lists are wanted; a few others may come along.
+    """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("text_id").to_numpy()
             for block in text_blocks(batch.column("text")):
-                if found := anchors(block, length):
+                hashes = SubstringHash(block.data, fold_case=False)
+                windows, anchor = anchored_windows(block, length, hashes)
+                if within and len(windows):
+                    larger = pieces(block, length, within[0], hashes, windows, anchor)
+                    low = (ids[block.first + larger.text] ^ (larger.first - block.bounds[larger.text])) & ((1 << TABLE_BITS) - 1)
+                    listed = np.repeat(within[1][low >> 3] >> (low & 7).astype(np.uint8) & 1, larger.n).astype(bool)
+                    windows, anchor = windows[listed], anchor[listed]
+                if len(windows):
+                    found = pieces(block, length, size, hashes, windows, anchor)
                     columns = [pa.array(ids[block.first + found.text]), pa.array(found.first - block.bounds[found.text]), pa.array(found.n), _signed(found.near), _signed(found.context)]
                     yield pa.RecordBatch.from_arrays(columns, names=["text_id", "first", "n", "near", "context"])
 
@@ -112,6 +135,10 @@ class Level:
     batches: int
 
 
+def _entries(found: DataFrame) -> DataFrame:
+    return found.select("near", "context", F.lit(1).cast("long").alias("copies"), holder().alias("holder"))
+
+
 def _merged(parts: list[DataFrame]) -> DataFrame:
     every = parts[0]
     for part in parts[1:]:
@@ -121,8 +148,7 @@ def _merged(parts: list[DataFrame]) -> DataFrame:
 
 def add_batch(levels: list[Level], batch: DataFrame) -> list[Level]:
     """The family after a batch of ``suffixes``: levels that hold as many batches as the new one join it."""
-    own = batch.select("near", "context", F.lit(1).cast("long").alias("copies"), holder().alias("holder"))
-    size, joined, rest = 1, [own], list(levels)
+    size, joined, rest = 1, [_entries(batch)], list(levels)
     while rest and rest[-1].batches == size:
         joined.append(rest.pop().suffixes)
         size *= 2
@@ -144,24 +170,17 @@ def _bit_table(numbers: DataFrame) -> np.ndarray:
     return table.view(np.uint8)
 
 
-def _windows(texts: DataFrame, length: int, wanted: np.ndarray) -> DataFrame:
-    """(window, text_id, start): a hash of each window of the anchors that the bit table lists, and of a few more."""
+def _contested(family: DataFrame) -> DataFrame:
+    """The holders of pieces that agree near their anchor with others, but not on all bytes."""
+    several = family.groupBy("near").agg(F.count("*").alias("contexts")).where("contexts > 1")
+    return family.join(several, "near", "left_semi")
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column("text_id").to_numpy()
-            for block in text_blocks(batch.column("text")):
-                if not (found := anchors(block, length)):
-                    continue
-                own, offset = ids[block.first + found.text], block.bounds[found.text]
-                low = (own ^ (found.first - offset)) & ((1 << TABLE_BITS) - 1)
-                listed = np.flatnonzero(wanted[low >> 3] >> (low & 7).astype(np.uint8) & 1)
-                n = found.n[listed]
-                start = np.repeat(found.first[listed] - np.concatenate(([0], np.cumsum(n)[:-1])), n) + np.arange(n.sum())
-                columns = [_signed(found.hashes.of(start, start + length)), pa.array(np.repeat(own[listed], n)), pa.array(start - np.repeat(offset[listed], n))]
-                yield pa.RecordBatch.from_arrays(columns, names=["window", "text_id", "start"])
 
-    return texts.mapInArrow(scan, "window long, text_id long, start long")
+def _alike(found: DataFrame, family: DataFrame, length: int) -> DataFrame:
+    """(text_id, first, end) of the pieces whose bytes occur more than once."""
+    repeated = family.where("copies > 1").select("near", "context")
+    end = F.col("first") + F.col("n") - 1 + length
+    return found.join(repeated, ["near", "context"], "left_semi").select("text_id", "first", end.alias("end"))
 
 
 def repeated_spans(texts: DataFrame, found: DataFrame, levels: list[Level], length: int) -> DataFrame:
@@ -170,15 +189,12 @@ def repeated_spans(texts: DataFrame, found: DataFrame, levels: list[Level], leng
     Spans may overlap.  The levels must hold the suffixes of all texts.
     """
     family = levels[0].suffixes if len(levels) == 1 else staged(_merged([x.suffixes for x in levels]), "suffix-family")
-    contested = family.groupBy("near").agg(F.count("*").alias("contexts")).where("contexts > 1")
-    windows = staged(_windows(texts, length, _bit_table(family.join(contested, "near", "left_semi"))), "windows")
-    again = windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1")
-    alike = family.where("copies > 1").select("near", "context")
-    end = F.col("first") + F.col("n") - 1 + length
-    whole = found.join(alike, ["near", "context"], "left_semi").select("text_id", "first", end.alias("end"))
-    single = windows.join(again, "window", "left_semi").select("text_id", F.col("start").alias("first"), (F.col("start") + length).alias("end"))
-    every = whole.unionByName(single).groupBy("text_id", "first").agg(F.max("end").alias("end"))
-    return every.groupBy("text_id").agg(F.collect_list(F.struct("first", "end")).alias("spans"))
+    every, larger = _alike(found, family, length), stretch(length)
+    for size in (PIECE, 1):
+        found = staged(suffixes(texts, length, size, (larger, _bit_table(_contested(family)))), "pieces")
+        family = staged(_merged([_entries(found)]), "piece-family") if size > 1 else _merged([_entries(found)])
+        every, larger = every.unionByName(_alike(found, family, length)), size
+    return every.groupBy("text_id", "first").agg(F.max("end").alias("end")).groupBy("text_id").agg(F.collect_list(F.struct("first", "end")).alias("spans"))
 
 
 def cut(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int]:
@@ -211,7 +227,7 @@ def without_long_repeats(docs: DataFrame, length: int = 400, batches: int = 2) -
     corpus enters the index in ``batches`` parts.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text")).withColumn("text_id", F.xxhash64("text"))
-    found = staged(suffixes(texts.select("text_id", "text"), length), "suffixes")
+    found = staged(suffixes(texts.select("text_id", "text"), length, stretch(length)), "suffixes")
     levels: list[Level] = []
     for number in range(batches):
         levels = add_batch(levels, found.where(F.pmod("text_id", F.lit(batches)) == number))
