@@ -21,8 +21,10 @@ from funnelab.llm.labelled import fold
 from funnelab.llm.words import TextBlock, text_blocks
 from funnelab.session import staged
 
-#: The model's bounds: words and pairs in the filter, words that pairs are made of, and words with exact counts in every task.
-MOST_NGRAMS, MOST_PAIRED, MOST_EXACT = 1 << 20, 1 << 12, 1 << 19
+#: The model's bounds: words and as many pairs in the filter, and words that pairs are made of.
+MOST_NGRAMS, MOST_PAIRED = 1 << 20, 1 << 12
+#: N-grams that enter the filter at once.
+SLICE = 1 << 16
 BITS_PER_ENTRY, PROBES = 12, 4
 PAIR_SHARE = 0.1
 END = np.uint64(1)
@@ -63,8 +65,10 @@ class CountFilter:
 
     def add(self, grams: np.ndarray, levels: np.ndarray) -> None:
         for level in range(1, int(levels.max(initial=0)) + 1):
-            for place in self._places(grams[levels >= level], level):
-                np.bitwise_or.at(self.bits, (place >> np.uint64(3)).astype(np.int64), np.uint8(1) << (place & np.uint64(7)).astype(np.uint8))
+            own = grams[levels >= level]
+            for at in range(0, len(own), SLICE):
+                for place in self._places(own[at : at + SLICE], level):
+                    np.bitwise_or.at(self.bits, (place >> np.uint64(3)).astype(np.int64), np.uint8(1) << (place & np.uint64(7)).astype(np.uint8))
 
     def levels(self, grams: np.ndarray) -> np.ndarray:
         """The stored level of each n-gram, 0 if it isn't stored; rarely too high by one."""
@@ -134,10 +138,10 @@ def _most_frequent(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray
         if held > most:
             break
         least = row.level
-    rows = counts.where(level >= least).toPandas()
-    grams, n = rows["gram"].to_numpy(np.int64).view(np.uint64), rows["n"].to_numpy(np.int64)
-    order = np.argsort(grams)
-    return grams[order], n[order]
+    rows = counts.where(level >= least).select("gram", "n").toArrow()
+    grams, n = (rows.column(c).to_numpy() for c in ("gram", "n"))
+    order = np.argsort(grams.view(np.uint64))
+    return grams.view(np.uint64)[order], n[order]
 
 
 def _levels(n: np.ndarray) -> np.ndarray:
@@ -146,20 +150,19 @@ def _levels(n: np.ndarray) -> np.ndarray:
 
 def learn_ngrams(texts: DataFrame, counts: DataFrame, n: int, types: int) -> NgramModel:
     """The model of ``texts``, whose token ``counts`` add up to ``n`` over ``types`` tokens."""
-    exact, exact_counts = _most_frequent(counts, MOST_EXACT)
     words, word_counts = _most_frequent(counts, MOST_NGRAMS)
     paired, _ = _most_frequent(counts, MOST_PAIRED)
     pairs, pair_counts = _most_frequent(staged(_counted(texts, paired), "pair-counts"), MOST_NGRAMS)
-    grams, every = np.concatenate((words, pairs)), np.concatenate((word_counts, pair_counts))
+    every = np.concatenate((word_counts, pair_counts))
     levels = _levels(every)
     table = CountFilter(int(levels.sum()))
-    table.add(grams, levels)
-    sizes = np.maximum(np.bincount(levels, minlength=2), 1)
-    typical = np.bincount(levels, every, minlength=2) / sizes
+    table.add(words, levels[: len(words)])
+    table.add(pairs, levels[len(words) :])
+    typical = np.bincount(levels, every, minlength=2) / np.maximum(np.bincount(levels, minlength=2), 1)
     # Words outside the filter, seen or not, share the counts left over, and at least those of words seen once.
     once = counts.where("n = 1").count()
     left, unseen = max(n - int(word_counts.sum()), once, 1), max(once, 1)
-    return NgramModel(table, typical, left / max(n, 1) / (types - len(words) + unseen), max(n, 1), paired, exact, exact_counts)
+    return NgramModel(table, typical, left / max(n, 1) / (types - len(words) + unseen), max(n, 1), paired, words, word_counts)
 
 
 def language_scores(docs: DataFrame, held_out: int = 1) -> DataFrame:
