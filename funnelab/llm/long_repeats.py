@@ -72,8 +72,9 @@ def anchored_windows(block: TextBlock, length: int, hashes: SubstringHash) -> tu
     long = ends - starts >= length
     if not long.any():
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    place = np.arange(len(block.data) - GRAM + 1)
-    grams = hashes.of(place, place + GRAM) >> PLACE_BITS << PLACE_BITS | place.astype(np.uint64)
+    gram = min(GRAM, length // 4)
+    place = np.arange(len(block.data) - gram + 1)
+    grams = hashes.of(place, place + gram) >> PLACE_BITS << PLACE_BITS | place.astype(np.uint64)
     smallest = (_smallest(grams, stretch(length)) & np.uint64((1 << int(PLACE_BITS)) - 1)).astype(np.int64)
     open_close = np.zeros(len(block.data) + 1, np.int8)
     open_close[starts[long]] += 1

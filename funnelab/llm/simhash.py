@@ -111,11 +111,11 @@ def _meet(key: np.ndarray, prints: np.ndarray, reach: int) -> tuple[np.ndarray,
         rest = np.concatenate((rest, (rest[alike, None] ^ flips).ravel()))
         owner = np.concatenate((owner, np.repeat(alike, HALF)))
     order = np.argsort(rest, kind="stable")
-    left, right = _one_bit_neighbours(rest[order], HALF if reach > 2 else 0)
+    left, right = _one_bit_neighbours(rest[order], HALF)
     names, node = np.unique(prints, return_inverse=True)
     left, right = node[owner[order[left]]], node[owner[order[right]]]
-    far = np.bitwise_count(names[left] ^ names[right]) <= reach
-    root = _least_reachable(len(names), left[far], right[far])
+    close = np.bitwise_count(names[left] ^ names[right]) <= reach
+    root = _least_reachable(len(names), left[close], right[close])
     moved = root != np.arange(len(names))
     return names[moved], names[root[moved]]
 
