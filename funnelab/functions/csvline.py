@@ -56,6 +56,6 @@ def split_line_fields(lines: DataFrame, names, line_col: str = "line", keep=(),
     fields = valid.select(*keep, F.regexp_extract_all("_clean", F.lit(FIELD_AFTER_COMMA), F.lit(1)).alias("_f"))
     raw = fields.select(
         *keep,
-        *[F.regexp_replace(F.col("_f")[i], r'^"(.*)"\z', "$1").alias(f"_v{i}") for i in range(len(names))],
+        *[F.regexp_replace(F.col("_f")[i], r'(?s)^"(.*)"\z', "$1").alias(f"_v{i}") for i in range(len(names))],
     )
     return raw.select(*keep, *[F.nullif(F.col(f"_v{i}"), F.lit("")).alias(n) for i, n in enumerate(names)])

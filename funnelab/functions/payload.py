@@ -9,9 +9,8 @@ from pyspark.sql import types as T
 from funnelab.spec import EVENT_COLUMNS
 
 CORRUPT = "_corrupt_record"
-PAYLOAD_SCHEMA = T.StructType(
-    [T.StructField(c, T.StringType(), True) for c in EVENT_COLUMNS] + [T.StructField(CORRUPT, T.StringType(), True)]
-)
+EVENT_FIELDS = T.StructType([T.StructField(c, T.StringType(), True) for c in EVENT_COLUMNS])
+PAYLOAD_SCHEMA = T.StructType([*EVENT_FIELDS.fields, T.StructField(CORRUPT, T.StringType(), True)])
 
 
 def parse_payload(text: Column) -> Column:
@@ -26,10 +25,13 @@ def parse_payload(text: Column) -> Column:
 def is_json_object(text: Column, parsed: Column | None = None) -> Column:
     """True when the text is one valid JSON object (and nothing after it)."""
     parsed = parse_payload(text) if parsed is None else parsed
+    # As the only element of an array, the text can't be followed by anything else.
+    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(EVENT_FIELDS), {"allowSingleQuotes": "false"})
     return (
         text.isNotNull()
         & F.json_object_keys(text).isNotNull()
         & parsed.isNotNull()
         & parsed.getField(CORRUPT).isNull()
-        & text.rlike(r"\}\s*\z")
+        & text.rlike(r"^\s*\{")
+        & F.coalesce((F.size(alone) == 1) & alone[0].isNotNull(), F.lit(False))
     )

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 # ISO-8601 date-time as exported: date, a blank or 'T', time, an optional
 # fraction of 1-6 digits and an optional zone ('Z' or +HH:MM / -HH:MM).
-ISO_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
-ZONE_SUFFIX_PATTERN = r"(Z|[+-]\d{2}:\d{2})$"
-EPOCH_DIGITS_PATTERN = r"^-?\d{1,18}$"
+ISO_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
+ZONE_SUFFIX_PATTERN = r"(Z|[+-]\d{2}:\d{2})\z"
+EPOCH_DIGITS_PATTERN = r"^-?\d{1,18}\z"
 
 _UNITS = (None, "seconds", "milliseconds")
 

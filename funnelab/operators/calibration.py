@@ -51,10 +51,8 @@ def aa_calibration(
             .where(F.col("experiment_group") == F.lit(spec.control))
             .select(F.col("experiment_uuid").alias("_k_experiment"), F.col("metric_name").alias("_k_metric"), "kappa")
         )
-        # One row per (experiment, metric): bounded by the events table's
-        # experiment partitions times the metric list.
         rows = control.join(
-            F.broadcast(per_experiment),
+            per_experiment,
             (F.col("experiment_uuid") == F.col("_k_experiment")) & (F.col("metric_name") == F.col("_k_metric")),
             "left",
         )

@@ -66,7 +66,9 @@ def daily_arm_conversion(events: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) ->
 
 def _estimate(column: str, lg_k: int) -> Column:
     # Mergeable sketches: partial aggregation ships one sketch per group and task.
-    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(column), lg_k)).cast("double")
+    # Values are hashed first, as a sketch passes over empty strings.
+    value = F.when(F.col(column).isNotNull(), F.xxhash64(column))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k)).cast("double")
 
 
 def approx_arm_user_counts(events: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:

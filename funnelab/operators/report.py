@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from funnelab.functions.stats import student_t_two_sided_p, welch
 from funnelab.operators.cells import arm_cells, cell_moments
 from funnelab.operators.funnel import metric_pairs, user_funnel
-from funnelab.spec import DEFAULT_SPEC, RESULT_COLUMNS, FunnelSpec
+from funnelab.spec import DEFAULT_SPEC, RESULT_COLUMNS, FunnelSpec, step_pair_metrics
 
 _ARM_STATS = ("n", "mean", "variance", "sum_x", "sum_y")
 
@@ -116,3 +116,14 @@ def single_experiment_report(
     report's; with ``kappa_scope="experiment"`` only that experiment is read.
     """
     return report_from_cells(cells_from_events(events, spec), spec, experiment=experiment)
+
+
+def report_for_definitions(events: DataFrame, definitions: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
+    """The report for every metric of a (metric_name, denominator_step, numerator_step) table of any size.
+
+    Metrics over the same two steps have the same numbers, so the report is
+    made once per pair of steps and then joined with the metrics' names.
+    """
+    pairs = experiment_report(events, spec.replace(metrics=step_pair_metrics(definitions))).withColumnRenamed("metric_name", "pair")
+    names = definitions.select("metric_name", F.concat_ws("/", "denominator_step", "numerator_step").alias("pair"))
+    return pairs.join(names, "pair").select(*RESULT_COLUMNS)

@@ -15,7 +15,7 @@ from funnelab.operators import linearized as lin
 from funnelab.operators import report as rp
 from funnelab.sources.store import read_events, read_table
 from funnelab.sources.tables import publish_results
-from funnelab.spec import DEFAULT_SPEC, FunnelSpec, metrics_from_table
+from funnelab.spec import DEFAULT_SPEC, FunnelSpec
 from funnelab.functions.stats import student_t_two_sided_p
 
 RESULTS_TABLE = "funnelab.experiment_results"
@@ -111,9 +111,7 @@ def single_experiment_report_job(spark: SparkSession, tables_dir: str) -> DataFr
 
 def report_from_metric_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The report for every metric defined in the ``funnel_metrics`` table."""
-    metrics = metrics_from_table(read_table(spark, tables_dir, "funnel_metrics"))
-    spec = DEFAULT_SPEC.replace(metrics=metrics)
-    return rp.experiment_report(read_events(spark, tables_dir), spec)
+    return rp.report_for_definitions(read_events(spark, tables_dir), read_table(spark, tables_dir, "funnel_metrics"))
 
 
 def arm_pair_report_job(spark: SparkSession, tables_dir: str, treatment: str = "C") -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # The five funnel steps of the store, in funnel order.
@@ -128,26 +129,13 @@ class FunnelSpec:
 
 DEFAULT_SPEC = FunnelSpec()
 
-# Metric definition tables are configuration; a table larger than this is
-# refused rather than expanded into a plan with thousands of branches.
-MAX_METRICS = 256
 
+def step_pair_metrics(definitions: DataFrame) -> tuple[Metric, ...]:
+    """One metric for each pair of steps that the definitions use, named ``denominator/numerator``.
 
-def metrics_from_table(definitions: DataFrame, max_metrics: int = MAX_METRICS) -> tuple[Metric, ...]:
-    """Read a (metric_name, denominator_step, numerator_step) table into metrics.
-
-    The table is small configuration.  Its size is checked before anything is
-    brought to the driver: at most ``max_metrics`` rows are fetched.
+    However many metrics are defined, there are at most as many of these as
+    pairs of funnel steps.  Definitions with other steps are left out.
     """
-    rows = (
-        definitions.select("metric_name", "denominator_step", "numerator_step")
-        .limit(max_metrics + 1)
-        .collect()
-    )
-    if len(rows) > max_metrics:
-        raise ValueError(f"metric table has more than {max_metrics} rows")
-    metrics = tuple(
-        Metric(r["metric_name"], r["denominator_step"], r["numerator_step"])
-        for r in sorted(rows, key=lambda r: r["metric_name"])
-    )
-    return metrics
+    known = F.col("denominator_step").isin(*STEPS) & F.col("numerator_step").isin(*STEPS)
+    pairs = definitions.where(known).select("denominator_step", "numerator_step").distinct().collect()
+    return tuple(Metric(f"{x}/{y}", x, y) for x, y in sorted(map(tuple, pairs)))
