@@ -121,16 +121,28 @@ def attach_kappa(cells: DataFrame, spec: FunnelSpec = DEFAULT_SPEC, by=()) -> Da
     sum_x = F.sum(F.when(is_control, F.col("sum_x"))).over(group)
     sum_y = F.sum(F.when(is_control, F.col("sum_y"))).over(group)
     kappa = F.try_divide(sum_y.cast("double"), sum_x.cast("double"))
-    return cells.select(*cells.columns, kappa.alias("kappa"))
+    return cells.select(*cells.columns, kappa.alias("kappa"), sum_x.alias("kappa_x"), sum_y.alias("kappa_y"))
 
 
-def moments_columns(kappa: Column | None = None) -> list[Column]:
-    """n, mean and sample variance of the linearized values, from cell sums.
+def _all_alike(dxx: Column, dxy: Column, dyy: Column) -> Column:
+    """Whether y - kappa * x has the same value for every user, decided in whole numbers.
+
+    With kappa = kappa_y / kappa_x that is so exactly when both products
+    agree.  Products too large for a decimal count as different.
+    """
+    x, y = F.col("kappa_x").cast(_WIDE), F.col("kappa_y").cast(_WIDE)
+    same = (F.try_multiply(y, dxx) == F.try_multiply(x, dxy)) & (F.try_multiply(x, dyy) == F.try_multiply(y, dxy))
+    return F.coalesce(same, F.lit(False))
+
+
+def moments_columns() -> list[Column]:
+    """n, mean and sample variance of the linearized values, from cell sums with their kappa.
 
     Participating users whose value needs kappa drop out when kappa is NULL.
-    The variance is NULL for a single value and never negative.
+    The variance is NULL for a single value, never negative, and exactly 0 if
+    all users have the same value.
     """
-    k = F.col("kappa") if kappa is None else kappa
+    k = F.col("kappa")
     known = k.isNotNull()
     n_fixed = F.coalesce(F.col("n_fixed"), F.lit(0).cast("long"))
     n_linear = F.coalesce(F.col("n_linear"), F.lit(0).cast("long"))
@@ -139,10 +151,14 @@ def moments_columns(kappa: Column | None = None) -> list[Column]:
     zero = F.lit(0).cast(_EXACT)
     sx = F.coalesce(F.col("sx").cast(_WIDE), zero)
     sy = F.coalesce(F.col("sy").cast(_WIDE), zero)
-    dxx = (nd * F.coalesce(F.col("sxx"), zero) - sx * sx).cast("double")
-    dxy = (nd * F.coalesce(F.col("sxy"), zero) - sx * sy).cast("double")
-    dyy = (nd * F.coalesce(F.col("syy"), zero) - sy * sy).cast("double")
-    spread = F.when(known, dyy - 2.0 * k * dxy + k * k * dxx).otherwise(F.lit(0.0))
+    exact = [
+        nd * F.coalesce(F.col("sxx"), zero) - sx * sx,
+        nd * F.coalesce(F.col("sxy"), zero) - sx * sy,
+        nd * F.coalesce(F.col("syy"), zero) - sy * sy,
+    ]
+    dxx, dxy, dyy = (d.cast("double") for d in exact)
+    varies = known & ~_all_alike(*exact)
+    spread = F.when(varies, dyy - 2.0 * k * dxy + k * k * dxx).otherwise(F.lit(0.0))
     total = F.when(known, sy.cast("double") - k * sx.cast("double")).otherwise(F.lit(0.0))
     nf = n.cast("double")
     mean = F.when(n > 0, total / nf)
