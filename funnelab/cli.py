@@ -58,6 +58,7 @@ def build_parser() -> argparse.ArgumentParser:
     land = sub.add_parser("land", help="land raw messages as text in 5-minute window folders")
     land.add_argument("--source", required=True)
     land.add_argument("--format", default="parquet")
+    land.add_argument("--option", action="append", default=[], metavar="KEY=VALUE", help="an option of the source; may be repeated")
     land.add_argument("--out", required=True)
     land.add_argument("--checkpoint", required=True)
     land.add_argument("--window-seconds", type=int, default=300)
@@ -88,7 +89,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         from funnelab.streaming.landing import land_messages, message_stream
 
         query = land_messages(
-            message_stream(spark, args.source, args.format), args.out, args.checkpoint, args.window_seconds,
+            message_stream(spark, args.source, args.format, dict(x.split("=", 1) for x in args.option)), args.out, args.checkpoint, args.window_seconds,
             available_now=args.processing_time is None, processing_time=args.processing_time,
         )
         query.awaitTermination()

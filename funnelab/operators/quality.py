@@ -35,10 +35,16 @@ def passing_event_rows(events: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> Da
     return classify_events(events, spec).where(F.col("problem").isNull()).drop("problem")
 
 
-def write_validated(events: DataFrame, clean_path: str, quarantine_path: str, spec: FunnelSpec = DEFAULT_SPEC) -> None:
-    """Write passing rows and failing rows (with their reason) as two Parquet tables."""
-    passing_event_rows(events, spec).write.mode("overwrite").parquet(clean_path)
-    failing_event_rows(events, spec).write.mode("overwrite").parquet(quarantine_path)
+def write_validated(events: DataFrame, folder: str, spec: FunnelSpec = DEFAULT_SPEC) -> tuple[DataFrame, DataFrame]:
+    """Writes a clean table and a quarantine table below ``folder`` in one pass, and returns both.
+
+    ``passed=true`` holds the rows that can take part in a funnel,
+    ``passed=false`` the others, each with its ``problem``.
+    """
+    sorted_rows = classify_events(events, spec).withColumn("passed", F.col("problem").isNull())
+    sorted_rows.write.partitionBy("passed").parquet(folder)
+    written = events.sparkSession.read.schema(sorted_rows.schema).parquet(folder)
+    return written.where("passed").drop("problem", "passed"), written.where("not passed").drop("passed")
 
 
 def duplicate_delivery_summary(events: DataFrame) -> DataFrame:

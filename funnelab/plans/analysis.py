@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelab.operators import effects
 from funnelab.operators import funnel as fn
 from funnelab.operators import linearized as lin
 from funnelab.operators import report as rp
@@ -37,15 +38,6 @@ def distinct_experiments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fn.distinct_experiments(read_events(spark, tables_dir))
 
 
-def cohort_events_job(spark: SparkSession, tables_dir: str, arm: str = "B") -> DataFrame:
-    """Events of the largest experiment's arm ``arm`` (the experiment with most rows)."""
-    events = read_events(spark, tables_dir)
-    experiment = fn.largest_experiment(events)
-    if experiment is None:
-        return events.where(F.lit(False))
-    return fn.cohort_events(events, experiment, arm)
-
-
 def control_kappa_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lin.control_kappa_table(fn.user_funnel(read_events(spark, tables_dir)))
 
@@ -119,3 +111,13 @@ def arm_pair_report_job(spark: SparkSession, tables_dir: str, treatment: str = "
     spec = DEFAULT_SPEC.replace(treatment=treatment)
     return rp.experiment_report(read_events(spark, tables_dir), spec)
 
+
+
+def corrected_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report's p-values corrected for testing many experiments and metrics at once."""
+    return effects.corrected_report(rp.experiment_report(read_events(spark, tables_dir)))
+
+
+def uplift_intervals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much the treatment changes each conversion, with a 95% confidence interval."""
+    return effects.uplift_intervals(read_events(spark, tables_dir))

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelab.operators import calibration, cumulative, monitoring, quality
 from funnelab.operators.funnel import user_funnel
+from funnelab.session import scratch_folder
 from funnelab.sources.store import read_events
 
 
 def validate_event_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.failing_event_rows(read_events(spark, tables_dir))
+    """Writes the clean and the quarantine table of the stored events; returns the quarantined rows."""
+    return quality.write_validated(read_events(spark, tables_dir), scratch_folder(spark, "validated-events"))[1]
 
 
 def duplicate_delivery_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -333,3 +333,26 @@ CUMULATIVE_DAILY_REPORT_SQL = report_sql(
     ),
     by="as_of",
 )
+
+CORRECTED_REPORT_SQL = (
+    f"WITH r AS ({EXPERIMENT_REPORT_SQL}), "
+    "p AS (SELECT p_value, (SELECT count(p_value) FROM r) AS m, "
+    "(SELECT count(*) FROM r s WHERE s.p_value <= r.p_value) AS k FROM r WHERE p_value IS NOT NULL), "
+    "q AS (SELECT *, (SELECT min(p.p_value * p.m / p.k) FROM p WHERE p.p_value >= r.p_value) AS q_value FROM r) "
+    "SELECT experiment_uuid, metric_name, val_a, val_b, p_value, q_value, q_value <= 0.05 AS significant FROM q"
+)
+
+UPLIFT_INTERVALS_SQL = (
+    "WITH " + FUNNEL_CTE.format(events="funnel_events", lead="") + ", " + _pairs_cte(ADJACENT_SOURCE) + ", "
+    "u AS (SELECT experiment_uuid, experiment_group, metric_name, coalesce(x, 0)::DOUBLE AS x, coalesce(y, 0)::DOUBLE AS y "
+    "FROM pairs WHERE x IS NOT NULL OR y IS NOT NULL), "
+    "r AS (SELECT experiment_uuid, experiment_group, metric_name, count(*) AS n, sum(x) AS sx, sum(y) / sum(x) AS val "
+    "FROM u GROUP BY ALL HAVING sum(x) > 0), "
+    "v AS (SELECT experiment_uuid, experiment_group, metric_name, n, val, "
+    "CASE WHEN n > 1 THEN n / (n - 1.0) * sum((y - val * x) ** 2) / (sx * sx) END AS var "
+    "FROM r JOIN u USING (experiment_uuid, experiment_group, metric_name) GROUP BY experiment_uuid, experiment_group, metric_name, n, val, sx) "
+    "SELECT a.experiment_uuid, a.metric_name, a.n AS n_1, b.n AS n_2, a.val AS val_a, b.val AS val_b, b.val - a.val AS diff, "
+    "b.val - a.val - 1.959964 * sqrt(a.var + b.var) AS low, b.val - a.val + 1.959964 * sqrt(a.var + b.var) AS high "
+    "FROM v a JOIN v b ON a.experiment_uuid = b.experiment_uuid AND a.metric_name = b.metric_name "
+    "WHERE a.experiment_group = 'A' AND b.experiment_group = 'B'"
+)

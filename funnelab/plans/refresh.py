@@ -8,16 +8,16 @@ report absorbs because repeated ids count once.
 
 Malformed JSON lines and CSV lines are appended to quarantine folders and do
 not stop the job.  A CSV file with an unexpected header does.  Each load
-parses its text once and keeps the classified lines for its two writes.
+parses its text once and stages the classified lines for its two writes.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelab.operators.report import experiment_report
+from funnelab.session import staged
 from funnelab.sources import export_csv, landed_json
 from funnelab.sources.tables import (
     append_events,
@@ -34,15 +34,13 @@ def load_landed_json(spark: SparkSession, landed_path: str, events_table: str,
     """Parse landed JSON lines and replace the table's partitions of their experiments."""
     create_events_table(spark, events_table)
     lines = landed_json.read_landed_lines(spark, landed_path)
-    # Parsed once and kept for the two writes (lost blocks are recomputed).
-    classified = landed_json.classify_json_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if quarantine_path:
-            bad = classified.where(~F.col("valid")).select("line", F.current_timestamp().alias("quarantined_at"))
-            bad.write.mode("append").parquet(quarantine_path)
-        overwrite_partitions(spark, landed_json.events_from_classified(classified), events_table)
-    finally:
-        classified.unpersist()
+    # The table can't store an empty experiment id, so such lines are set aside too.
+    storable = F.col("valid") & ~F.col("_p.experiment_uuid").eqNullSafe("")
+    classified = staged(landed_json.classify_json_lines(lines).withColumn("valid", storable), "landed-json")
+    if quarantine_path:
+        bad = classified.where(~F.col("valid")).select("line", F.current_timestamp().alias("quarantined_at"))
+        bad.write.mode("append").parquet(quarantine_path)
+    overwrite_partitions(spark, landed_json.events_from_classified(classified), events_table)
 
 
 def load_csv_batches(spark: SparkSession, csv_path: str, events_table: str, quarantine_path: str | None = None,
@@ -50,14 +48,11 @@ def load_csv_batches(spark: SparkSession, csv_path: str, events_table: str, quar
     """Validate exported CSV files and append their events to the table."""
     create_events_table(spark, events_table)
     lines = export_csv.read_export_lines(spark, csv_path, file_glob)
-    classified = export_csv.classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if quarantine_path:
-            bad = export_csv.quarantined_lines(lines, classified=classified)
-            bad.withColumn("quarantined_at", F.current_timestamp()).write.mode("append").parquet(quarantine_path)
-        append_events(spark, export_csv.events_from_classified(classified), events_table)
-    finally:
-        classified.unpersist()
+    classified = staged(export_csv.classify_lines(lines), "csv-lines")
+    if quarantine_path:
+        bad = export_csv.quarantined_lines(lines, classified=classified)
+        bad.withColumn("quarantined_at", F.current_timestamp()).write.mode("append").parquet(quarantine_path)
+    append_events(spark, export_csv.events_from_classified(classified), events_table)
 
 
 def refresh_events_and_report(spark: SparkSession, landed_path: str, csv_path: str, events_table: str,

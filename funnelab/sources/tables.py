@@ -12,6 +12,7 @@ returns the usual column order.
 
 from __future__ import annotations
 
+import uuid
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from funnelab.spec import EVENT_COLUMNS, EVENT_DDL, EVENT_SCHEMA, RESULT_SCHEMA
 
 PARTITION_COLUMN = "experiment_uuid"
+FILE_FORMATS = ("parquet", "csv", "json", "orc", "text")
 
 
 def _split_name(name: str) -> tuple[str, ...]:
@@ -33,11 +35,17 @@ def _quote(parts) -> str:
     return ".".join(f"`{p}`" for p in parts)
 
 
-def create_events_table(spark: SparkSession, name: str, location: str | None = None) -> None:
+def _format_of(spark: SparkSession, parts) -> str:
+    """The format that an existing table is stored in."""
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(parts)}").where("col_name = 'Provider'").first()["data_type"].lower()
+
+
+def create_events_table(spark: SparkSession, name: str, location: str | None = None, fmt: str = "parquet") -> None:
     """Create the namespace and the events table if they are absent.
 
     The namespace is created in the table's own catalog.  An existing table is
-    left exactly as it is: no schema change, no data change.
+    left exactly as it is: no schema change, no data change.  ``fmt`` is any
+    table format that the catalog supports.
     """
     parts = _split_name(name)
     if len(parts) > 1:
@@ -45,13 +53,20 @@ def create_events_table(spark: SparkSession, name: str, location: str | None = N
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {_quote(parts)} ({EVENT_DDL}) "
-        f"USING parquet PARTITIONED BY ({PARTITION_COLUMN}){where}"
+        f"USING {fmt} PARTITIONED BY ({PARTITION_COLUMN}){where}"
     )
 
 
 def _conform(events: DataFrame) -> DataFrame:
-    # Match by column name and cast to the table's types.
-    return events.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in EVENT_SCHEMA.fields])
+    """Columns matched by name and cast to the table's types.
+
+    Partition folders can't tell an empty experiment id from NULL, so an empty
+    one stops the write before it could replace the rows without experiment.
+    """
+    rows = events.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in EVENT_SCHEMA.fields])
+    experiment = F.col(PARTITION_COLUMN)
+    refused = F.raise_error(F.lit("an event has an empty experiment id, which a partitioned table can't store"))
+    return rows.withColumn(PARTITION_COLUMN, F.when(experiment == "", refused.cast("string")).otherwise(experiment))
 
 
 def _table_order(spark: SparkSession, name: str, events: DataFrame) -> DataFrame:
@@ -103,18 +118,18 @@ def read_events_table(spark: SparkSession, name: str) -> DataFrame:
 def expose_events(spark: SparkSession, name: str, location: str) -> DataFrame:
     """Register a SQL table over experiment-partitioned event files, without copying.
 
-    Partitions already on disk are discovered, and the schema is declared so an
-    experiment id such as ``007`` stays text.  The table shows the files as
-    they are now.
+    The schema is declared, so an experiment id such as ``007`` stays text.  The
+    catalog keeps no list of partitions: they are found in the folders, also
+    those of experiments added later.  A session that has read the table before
+    sees new files after ``REFRESH TABLE``.
     """
     parts = _split_name(name)
     if len(parts) > 1:
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quote(parts[:-1])}")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {_quote(parts)} ({EVENT_DDL}) "
-        f"USING parquet PARTITIONED BY ({PARTITION_COLUMN}) LOCATION '{location}'"
+        f"USING parquet LOCATION '{location}'"
     )
-    spark.sql(f"ALTER TABLE {_quote(parts)} RECOVER PARTITIONS")
     spark.catalog.refreshTable(name)
     return read_events_table(spark, name)
 
@@ -126,13 +141,20 @@ def write_partitioned_events(events: DataFrame, location: str, mode: str = "over
     )
 
 
-def publish_results(spark: SparkSession, report: DataFrame, name: str, location: str | None = None) -> DataFrame:
+def publish_results(
+    spark: SparkSession, report: DataFrame, name: str, location: str | None = None, fmt: str = "parquet"
+) -> DataFrame:
     """Replace the whole results table with ``report``; returns the table.
 
     The table always has the seven result columns in their fixed order and
     types, also when the report is empty.  The report is small (one row per
     experiment and metric), so it is written as a single file.  Without a
     ``location`` the files go below the session's warehouse folder.
+
+    Every report gets a folder of its own, and the table is pointed there once
+    it is complete.  Queries that still read an earlier report can finish; its
+    folder stays until the owner of the location removes it.  An existing table
+    keeps its format.
     """
     parts = _split_name(name)
     if len(parts) > 1:
@@ -141,7 +163,16 @@ def publish_results(spark: SparkSession, report: DataFrame, name: str, location:
     if not location:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         location = warehouse.rstrip("/") + "/" + "/".join(parts)
-    rows.coalesce(1).write.mode("overwrite").format("parquet").option("path", location).saveAsTable(name)
+    folder = f"{location.rstrip('/')}/{uuid.uuid4().hex}"
+    exists = spark.catalog.tableExists(name)
+    fmt = _format_of(spark, parts) if exists else fmt
+    rows.coalesce(1).write.format(fmt).save(folder)
+    if exists:
+        spark.sql(f"ALTER TABLE {_quote(parts)} SET LOCATION '{folder}'")
+    else:
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in RESULT_SCHEMA.fields)
+        spark.sql(f"CREATE TABLE {_quote(parts)} ({columns}) USING {fmt} LOCATION '{folder}'")
+    spark.catalog.refreshTable(name)
     return spark.table(name)
 
 
@@ -153,8 +184,8 @@ def events_at_version(spark: SparkSession, name: str, version: int | str) -> Dat
     and raise a ValueError saying so.
     """
     parts = _split_name(name)
-    provider = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(parts)}").where("col_name = 'Provider'").collect()
-    if provider and provider[0]["data_type"].lower() in ("parquet", "csv", "json", "orc", "text"):
-        raise ValueError(f"{name} is a plain {provider[0]['data_type']} table: it keeps no committed versions")
+    fmt = _format_of(spark, parts)
+    if fmt in FILE_FORMATS:
+        raise ValueError(f"{name} is a plain {fmt} table: it keeps no committed versions")
     literal = f"'{version}'" if isinstance(version, str) else str(int(version))
     return spark.sql(f"SELECT * FROM {_quote(parts)} VERSION AS OF {literal}").select(*EVENT_COLUMNS)

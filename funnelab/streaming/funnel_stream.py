@@ -54,12 +54,12 @@ def _funnel_schema(spec: FunnelSpec) -> str:
     return ", ".join([f"{k} STRING" for k in USER_KEYS] + [f"{s} BIGINT" for s in spec.steps])
 
 
-def _latest_snapshot(spark: SparkSession, root: str, spec: FunnelSpec, upto: int | None):
-    """(id, rows) of the newest snapshot with id <= ``upto`` (any if None), or (None, None)."""
+def _latest_snapshot(spark: SparkSession, root: str, spec: FunnelSpec, before: int | None):
+    """(id, rows) of the newest snapshot older than ``before`` (any if None), or (None, None)."""
     try:
         snaps = spark.read.schema(f"{_funnel_schema(spec)}, {SNAPSHOT_COLUMN} BIGINT").parquet(f"{root}/snapshots")
-        if upto is not None:
-            snaps = snaps.where(F.col(SNAPSHOT_COLUMN) <= upto)
+        if before is not None:
+            snaps = snaps.where(F.col(SNAPSHOT_COLUMN) < before)
         last = snaps.agg(F.max(SNAPSHOT_COLUMN)).first()[0]
     except AnalysisException:
         return None, None
@@ -69,7 +69,7 @@ def _latest_snapshot(spark: SparkSession, root: str, spec: FunnelSpec, upto: int
 
 
 def _funnel_as_of(spark: SparkSession, root: str, spec: FunnelSpec, upto: int | None = None) -> DataFrame:
-    """Latest row per user: the newest snapshot (up to ``upto``) plus the changes after it."""
+    """Latest row per user: the newest snapshot (older than ``upto``) plus the changes after it."""
     snap_id, snapshot = _latest_snapshot(spark, root, spec, upto)
     schema = f"{_funnel_schema(spec)}, {BATCH_COLUMN} BIGINT"
     try:
@@ -97,7 +97,7 @@ def current_funnel(spark: SparkSession, changelog_dir: str, spec: FunnelSpec = D
 def _write_changes(batch: DataFrame, batch_id: int, changelog_dir: str, spec: FunnelSpec, compact_every: int) -> None:
     batch.write.mode("overwrite").parquet(f"{changelog_dir}/changes/{BATCH_COLUMN}={batch_id}")
     if compact_every and batch_id % compact_every == compact_every - 1:
-        # A replayed batch rebuilds the same snapshot from the same inputs.
+        # A replayed batch rebuilds its snapshot from older ones, never from the one that it overwrites.
         rows = _funnel_as_of(batch.sparkSession, changelog_dir, spec, upto=batch_id)
         rows.write.mode("overwrite").parquet(f"{changelog_dir}/snapshots/{SNAPSHOT_COLUMN}={batch_id}")
 

@@ -15,24 +15,31 @@ from pyspark.sql.streaming import StreamingQuery
 
 from funnelab.functions.payload import is_json_object, parse_payload
 from funnelab.functions.timeparse import format_epoch_millis, parse_event_time
+from funnelab.sources.tables import FILE_FORMATS
 from funnelab.spec import EVENT_COLUMNS
 
 MESSAGE_SCHEMA = "message_id STRING, publish_time TIMESTAMP, data STRING"
+KAFKA_COLUMNS = {
+    "message_id": "concat_ws('-', topic, partition, offset)",
+    "publish_time": "timestamp",
+    "data": "CAST(value AS STRING)",
+}
 WINDOW_FOLDER = "window_start"
 
 
-def message_stream(spark: SparkSession, path: str, fmt: str = "parquet", options: dict | None = None,
-                   schema: str = MESSAGE_SCHEMA) -> DataFrame:
+def message_stream(spark: SparkSession, path: str | None = None, fmt: str = "parquet", options: dict | None = None,
+                   columns: dict[str, str] | None = None) -> DataFrame:
     """A stream of raw messages (message_id, publish_time, data) from a source.
 
-    ``fmt`` names any streaming source; a broker connector such as ``kafka``
-    works the same way once its columns are projected to these three.  For
-    file sources, ``options`` may cap files per trigger or filter names.
+    Files hold these columns themselves; ``options`` may cap files per trigger
+    or filter names.  Other sources have columns of their own: ``columns``
+    gives an SQL expression for each of the three, by default those for Kafka.
     """
-    reader = spark.readStream.format(fmt).schema(schema)
-    for key, value in (options or {}).items():
-        reader = reader.option(key, value)
-    return reader.load(path)
+    reader = spark.readStream.format(fmt).options(**(options or {}))
+    if fmt in FILE_FORMATS:
+        return reader.schema(MESSAGE_SCHEMA).load(path)
+    messages = reader.load(path) if path else reader.load()
+    return messages.selectExpr(*(f"{sql} AS {name}" for name, sql in (columns or KAFKA_COLUMNS).items()))
 
 
 def window_start_seconds(ts: Column, window_seconds: int) -> Column:

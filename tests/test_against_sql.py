@@ -4,18 +4,26 @@ import os
 
 import pytest
 
+from funnelab.operators.funnel import cohort_events, largest_experiment
 from funnelab.plans import analysis, ingest, monitoring
 from funnelab.plans import reference_sql as ref
+from funnelab.sources.store import read_events
 
 from conftest import data_root
 from sqlcheck import assert_same, duckdb_result
 
+
+def largest_cohort(spark, tables_dir):
+    events = read_events(spark, tables_dir)
+    return cohort_events(events, largest_experiment(events), "B")
+
+
 JOBS = {
     "user_step_counts": (analysis.user_step_counts_job, ref.USER_STEP_COUNTS_SQL),
     "user_funnel": (analysis.user_funnel_job, ref.USER_FUNNEL_SQL),
     "metric_pairs": (analysis.metric_pairs_job, ref.METRIC_PAIRS_SQL),
     "distinct_experiments": (analysis.distinct_experiments_job, ref.DISTINCT_EXPERIMENTS_SQL),
-    "cohort_events": (analysis.cohort_events_job, ref.COHORT_EVENTS_SQL),
+    "cohort_events": (largest_cohort, ref.COHORT_EVENTS_SQL),
     "control_kappa": (analysis.control_kappa_job, ref.CONTROL_KAPPA_SQL),
     "linearized_user_funnel": (analysis.linearized_user_funnel_job, ref.LINEARIZED_USER_FUNNEL_SQL),
     "eligible_user_values": (analysis.eligible_user_values_job, ref.ELIGIBLE_USER_VALUES_SQL),
@@ -31,6 +39,8 @@ JOBS = {
     "single_experiment_report": (analysis.single_experiment_report_job, ref.SINGLE_EXPERIMENT_REPORT_SQL),
     "report_from_metric_table": (analysis.report_from_metric_table_job, ref.REPORT_FROM_METRIC_TABLE_SQL),
     "arm_pair_report": (analysis.arm_pair_report_job, ref.ARM_PAIR_REPORT_SQL),
+    "corrected_report": (analysis.corrected_report_job, ref.CORRECTED_REPORT_SQL),
+    "uplift_intervals": (analysis.uplift_intervals_job, ref.UPLIFT_INTERVALS_SQL),
     "csv_scan": (ingest.csv_scan_job, ref.CSV_SCAN_SQL),
     "quarantine_csv_lines": (ingest.quarantine_csv_lines_job, ref.QUARANTINE_CSV_LINES_SQL),
     "jsonl_scan": (ingest.jsonl_scan_job, ref.JSONL_SCAN_SQL),

@@ -107,3 +107,13 @@ def test_injected_uplift_is_detected(spark):
     assert row["val_b"] > row["val_a"] and row["p_value"] < 1e-6
     aa = {r["metric_name"]: r for r in calibration.aa_calibration(events.where("experiment_group = 'A'"), spec, 100).collect()}
     assert aa["hv2pv"]["rejection_rate"] <= 0.15
+
+
+def test_validation_writes_a_clean_and_a_quarantine_table(spark, scratch):
+    from funnelab.operators.quality import write_validated
+
+    rows = [("1", "order_placed", "e", "A", "u", T0), ("2", "Order_Placed", "e", "A", "u", T0), (None, "order_placed", "e", "A", "u", T0)]
+    clean, quarantine = write_validated(make_events(spark, rows), f"{scratch}/validated")
+    assert [r["event_uuid"] for r in clean.collect()] == ["1"]
+    assert sorted(r["problem"] for r in quarantine.collect()) == ["null_field", "unknown_step"]
+    assert spark.read.parquet(f"{scratch}/validated/passed=true").count() == 1

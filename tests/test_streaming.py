@@ -3,6 +3,8 @@
 import datetime as dt
 import os
 
+import pytest
+
 from funnelab.operators.funnel import user_funnel
 from funnelab.operators.report import experiment_report
 from funnelab.streaming import funnel_stream, landing
@@ -85,3 +87,28 @@ def test_empty_stream_gives_empty_funnel(spark, scratch):
     funnel_stream.start_funnel_stream(funnel_stream.event_stream(spark, src), log, ck).awaitTermination()
     funnel = funnel_stream.current_funnel(spark, log)
     assert funnel.count() == 0 and funnel.columns == user_funnel(make_events(spark, [])).columns
+
+
+def test_replayed_snapshot_batch(spark, scratch):
+    """Publishing fails once, right after a snapshot was written; the next start finishes the batch."""
+    rows = expand(GOLDEN)
+    src, log, ck = (os.path.join(scratch, p) for p in ("src", "log", "ck"))
+    make_events(spark, rows).write.parquet(src)
+
+    def fail(_batch_id):
+        raise RuntimeError("publishing failed")
+
+    with pytest.raises(Exception, match="publishing failed"):
+        funnel_stream.start_funnel_stream(funnel_stream.event_stream(spark, src), log, ck, on_batch=fail, compact_every=1).awaitTermination()
+    funnel_stream.start_funnel_stream(funnel_stream.event_stream(spark, src), log, ck, compact_every=1).awaitTermination()
+    assert sorted(map(tuple, funnel_stream.current_funnel(spark, log).collect())) == sorted(map(tuple, user_funnel(make_events(spark, rows)).collect()))
+
+
+def test_messages_of_a_source_with_its_own_columns(spark, scratch):
+    columns = {"message_id": "CAST(value AS STRING)", "publish_time": "timestamp", "data": "CAST(value AS STRING)"}
+    stream = landing.message_stream(spark, fmt="rate-micro-batch", options={"rowsPerBatch": "5"}, columns=columns)
+    assert [f.simpleString() for f in stream.schema] == ["message_id:string", "publish_time:timestamp", "data:string"]
+    query = landing.land_messages(stream, os.path.join(scratch, "out"), os.path.join(scratch, "ck"), available_now=False)
+    query.awaitTermination(5)
+    query.stop()
+    assert landing.read_landing(spark, os.path.join(scratch, "out")).count() > 0

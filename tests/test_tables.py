@@ -3,6 +3,7 @@
 import os
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from funnelab.operators.report import experiment_report
@@ -129,3 +130,35 @@ def test_version_read_needs_a_versioned_table(spark, scratch):
         assert "keeps no committed versions" in str(exc)
     else:
         raise AssertionError("plain Parquet tables have no versions")
+
+
+def test_empty_experiment_id_never_reaches_the_null_partition(spark, scratch):
+    name = new_table(spark, scratch, make_events(spark, [("n1", "homepage_viewed", None, "A", "u", T0)]))
+    with pytest.raises(Exception, match="empty experiment id"):
+        tables.overwrite_partitions(spark, make_events(spark, [("n2", "homepage_viewed", "", "A", "u", T0)]), name)
+    assert [r["event_uuid"] for r in tables.read_events_table(spark, name).collect()] == ["n1"]
+
+
+def test_exposed_table_shows_experiments_added_later(spark, scratch):
+    location, name = os.path.join(scratch, "files"), f"funnelab_test.exposed_{uuid.uuid4().hex[:8]}"
+    tables.write_partitioned_events(make_events(spark, [("a", "homepage_viewed", "007", "A", "u", T0)]), location)
+    assert tables.expose_events(spark, name, location).count() == 1
+    tables.write_partitioned_events(make_events(spark, [("b", "homepage_viewed", "1e5", "A", "u", T0)]), location, mode="append")
+    spark.sql(f"REFRESH TABLE {name}")
+    assert sorted(r[0] for r in spark.sql(f"SELECT experiment_uuid FROM {name}").collect()) == ["007", "1e5"]
+
+
+def test_earlier_results_stay_readable(spark, scratch):
+    report = experiment_report(make_events(spark, expand(GOLDEN)))
+    name, location = f"funnelab_test.results_{uuid.uuid4().hex[:8]}", os.path.join(scratch, "results")
+    first = tables.publish_results(spark, report, name, location, fmt="orc")
+    second = tables.publish_results(spark, report.where("experiment_uuid = 'e1'"), name, location)
+    assert (first.count(), second.count(), spark.table(name).count()) == (8, 4, 4)
+
+
+def test_orc_events_table(spark, scratch):
+    name = f"funnelab_test.events_{uuid.uuid4().hex[:8]}"
+    tables.create_events_table(spark, name, os.path.join(scratch, "orc"), fmt="orc")
+    events = make_events(spark, expand(GOLDEN))
+    tables.append_events(spark, events, name)
+    assert multiset(tables.read_events_table(spark, name)) == multiset(events)
