@@ -4,7 +4,8 @@ Counts are rounded down to powers of two.  An n-gram of level k is stored once
 for each level up to k, so its count is read by asking for level 1, 2, ... until
 the filter says no.  The filter is bounded, so that it can be sent to every
 task: it holds the most frequent words and word pairs.  Pairs smooth the words'
-own probabilities, and all other words share the probability that is left.
+own probabilities.  All other words get their counts by a join, so every word
+of the training texts counts, however many there are.
 """
 
 from __future__ import annotations
@@ -85,21 +86,20 @@ class CountFilter:
 
 @dataclass(frozen=True)
 class NgramModel:
-    """``typical``: the mean count of each level; ``rest``: the probability of one word outside the filter."""
+    """``typical``: the mean count of each level; ``mass``: what the counts of all words, unseen ones included, add up to."""
 
     filter: CountFilter
     typical: np.ndarray
-    rest: float
-    n: int
+    mass: int
     paired: np.ndarray
     exact: np.ndarray
     exact_counts: np.ndarray
 
     def log_probability(self, text: np.ndarray, token: np.ndarray) -> np.ndarray:
-        """log10 of each token's probability after the token before it."""
+        """log10 of each token's probability after the token before it, for tokens in the filter."""
         words, index = np.unique(token, return_inverse=True)
         counts = self.typical[np.minimum(self.filter.levels(words), len(self.typical) - 1)]
-        own = np.where(counts > 0, counts / self.n, self.rest)[index]
+        own = np.maximum(counts, 1)[index] / self.mass
         before = np.concatenate(([END], token[:-1]))
         before[np.concatenate(([True], text[1:] != text[:-1]))] = END
         both = np.flatnonzero(_member(self.paired, before)[0] & _member(self.paired, token)[0])
@@ -148,8 +148,8 @@ def _levels(n: np.ndarray) -> np.ndarray:
     return np.floor(np.log2(np.maximum(n, 1))).astype(np.int64) + 1
 
 
-def learn_ngrams(texts: DataFrame, counts: DataFrame, n: int, types: int) -> NgramModel:
-    """The model of ``texts``, whose token ``counts`` add up to ``n`` over ``types`` tokens."""
+def learn_ngrams(texts: DataFrame, counts: DataFrame, n: int) -> NgramModel:
+    """The model of ``texts``, whose token ``counts`` add up to ``n``."""
     words, word_counts = _most_frequent(counts, MOST_NGRAMS)
     paired, _ = _most_frequent(counts, MOST_PAIRED)
     pairs, pair_counts = _most_frequent(staged(_counted(texts, paired), "pair-counts"), MOST_NGRAMS)
@@ -159,10 +159,8 @@ def learn_ngrams(texts: DataFrame, counts: DataFrame, n: int, types: int) -> Ngr
     table.add(words, levels[: len(words)])
     table.add(pairs, levels[len(words) :])
     typical = np.bincount(levels, every, minlength=2) / np.maximum(np.bincount(levels, minlength=2), 1)
-    # Words outside the filter, seen or not, share the counts left over, and at least those of words seen once.
-    once = counts.where("n = 1").count()
-    left, unseen = max(n - int(word_counts.sum()), once, 1), max(once, 1)
-    return NgramModel(table, typical, left / max(n, 1) / (types - len(words) + unseen), max(n, 1), paired, words, word_counts)
+    # Unseen words are taken to be as many, and each as likely, as words seen once.
+    return NgramModel(table, typical, n + max(counts.where("n = 1").count(), 1), paired, words, word_counts)
 
 
 def language_scores(docs: DataFrame, held_out: int = 1) -> DataFrame:
@@ -177,7 +175,7 @@ def language_scores(docs: DataFrame, held_out: int = 1) -> DataFrame:
     training = texts.where(~F.col("held_out"))
     counts = staged(_counted(training, None), "token-counts")
     n, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    model = learn_ngrams(training, counts, n, types)
+    model = learn_ngrams(training, counts, n)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -192,7 +190,7 @@ def language_scores(docs: DataFrame, held_out: int = 1) -> DataFrame:
                     "row": batch.column("row")[rows], "doc_id": batch.column("doc_id")[rows], "held_out": batch.column("held_out")[rows],
                     "n_tokens": pa.array(np.bincount(text, minlength=size)), "n_listed": pa.array(np.bincount(text[listed], minlength=size)),
                     "logs": pa.array(np.bincount(text[listed], logs, minlength=size).astype(float)),
-                    "score": pa.array(np.bincount(text, model.log_probability(text, token), minlength=size)),
+                    "score": pa.array(np.bincount(text[listed], model.log_probability(text, token)[listed], minlength=size).astype(float)),
                     "rest": pa.ListArray.from_arrays(pa.array(bounds), pa.array(token[rest].view(np.int64))),
                 }
                 yield pa.RecordBatch.from_pydict(columns)
@@ -201,8 +199,12 @@ def language_scores(docs: DataFrame, held_out: int = 1) -> DataFrame:
     scored = staged(texts.withColumn("row", F.monotonically_increasing_id()).mapInArrow(scan, schema), "language-scores")
     # Rarer words get their exact counts by a join.
     rare = scored.select("row", F.explode("rest").alias("gram")).join(counts, "gram", "left")
-    known = rare.groupBy("row").agg(F.count("n").alias("n_rare"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_logs"))
+    count = F.coalesce("n", F.lit(0))
+    known = rare.groupBy("row").agg(
+        F.count("n").alias("n_rare"), F.sum(F.log10(count + 0.5)).alias("rare_logs"), F.sum(F.log10(F.greatest(count, F.lit(1)) / model.mass)).alias("rare_score")
+    )
     base = F.col("logs") + F.coalesce("rare_logs", F.lit(0.0)) - F.col("n_tokens") * F.lit(float(np.log10(n + 0.5 * (types + 1))))
     return scored.join(known, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("n_listed") + F.coalesce("n_rare", F.lit(0))).alias("n_known"), F.lit(n).cast("long").alias("train_tokens"), base.alias("base_score"), "score"
+        "doc_id", "held_out", "n_tokens", (F.col("n_listed") + F.coalesce("n_rare", F.lit(0))).alias("n_known"), F.lit(n).cast("long").alias("train_tokens"), base.alias("base_score"),
+        (F.col("score") + F.coalesce("rare_score", F.lit(0.0))).alias("score"),
     )

@@ -190,6 +190,16 @@ def test_language_scores_have_an_exact_base(docs):
     assert all(r.train_tokens == n and r.score < 0 for r in rows)
 
 
+def test_words_outside_the_filter_keep_their_counts(docs, monkeypatch):
+    monkeypatch.setattr(ngram_model, "MOST_NGRAMS", 0)
+    monkeypatch.setattr(ngram_model, "MOST_PAIRED", 0)
+    own = [(i, [*t.encode().lower().split(), b"\n"]) for i, t in texts(docs)]
+    train = Counter(w for i, ws in own if i is None or crc32(str(i).encode()) % 5 != 1 for w in ws)
+    mass = sum(train.values()) + max(1, sum(n == 1 for n in train.values()))
+    wanted = sorted(round(sum(log10(max(train[w], 1) / mass) for w in ws), 6) for _, ws in own)
+    assert sorted(round(r.score, 6) for r in ngram_model.language_scores(docs).collect()) == wanted
+
+
 def test_licence_labels(spark):
     table = [(1, "Released under the MIT License. MIT license"), (2, "x\nLicensed under the Apache License, Version 2.0."), (3, "licensed under CC BY-NC 4.0"), (4, "the licence of the mit"), (5, None)]
     found = {r.doc_id: r for r in licences.licence_report(spark.createDataFrame(table, "doc_id long, text string")).collect()}
