@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelab.llm.cuckoo import CuckooFilter
+from funnelab.llm.words import short_batches
 from funnelab.session import staged
 
 KEY = ["key_high", "key_low"]
@@ -50,7 +51,7 @@ def _signed(values: list[int]) -> np.ndarray:
 
 def _document_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The different keys of each document."""
-    for batch in batches:
+    for batch in short_batches(batches):
         keys = [key for text in batch.column(0).to_pylist() for key in {line_key(x) for x in (text or b"").split(b"\n")} if key]
         yield pa.RecordBatch.from_arrays([pa.array(_signed([k >> 64 for k in keys])), pa.array(_signed([k & LOW for k in keys]))], names=KEY)
 
@@ -113,7 +114,7 @@ def _without_lines(shared: Callable[[np.ndarray, list[int]], np.ndarray] | None)
     """Drops lines from ``text``: those that ``shared`` tells from their hashes, or the ones that a row lists itself."""
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in short_batches(batches):
             at = batch.schema.get_field_index("text")
             listed = None if shared else batch.column("shared_lines").to_pylist()
             texts, n_lines, n_dropped = [], [], []
@@ -195,7 +196,7 @@ def drop_shared_lines(docs: DataFrame, index: LineIndex, broadcast_bytes: int =
 
 
 def _lines_of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in short_batches(batches):
         ids, keys = [], []
         for text_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
             own = {line_key(x) for x in (text or b"").split(b"\n")} - {0}

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelab.llm.words import SubstringHash, TextBlock, gram_hashes, text_blocks
+from funnelab.llm.words import SubstringHash, TextBlock, gram_hashes, short_batches, text_blocks
 from funnelab.session import staged
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper", "n_letters", "n_marks", "n_lines")
@@ -79,12 +79,13 @@ def with_counts(docs: DataFrame) -> DataFrame:
     """(row, counts): each document as a struct, and the counts of its whole text.  A null text has no words."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [text_counts(block) for block in text_blocks(batch.column("text"))]
+        for batch in short_batches(batches):
+            texts = batch.column("row").field("text").fill_null("")
+            found = [text_counts(block) for block in text_blocks(texts)]
             columns = [pa.array(np.concatenate([x[c] for x in found]) if found else [], pa.int64()) for c in COUNTS]
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.StructArray.from_arrays(columns, names=list(COUNTS))], names=["row", "counts"])
 
-    rows = docs.select(F.struct("*").alias("row"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    rows = docs.select(F.struct("*").alias("row"))
     counts = ", ".join(f"{c}: bigint" for c in COUNTS)
     return rows.mapInArrow(scan, f"row {rows.schema['row'].dataType.simpleString()}, counts struct<{counts}>")
 

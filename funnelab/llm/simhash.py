@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelab.llm.components import components
+from funnelab.llm.words import short_batches
 from funnelab.session import staged
 
 SEED = 42
@@ -53,7 +54,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """(doc_id, text_id, print): the SimHash of every whole text; null counts as empty."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in short_batches(batches):
             prints = np.array([fingerprint(x or b"", shingle_words) for x in batch.column("text").to_pylist()], np.uint64)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(prints.view(np.int64))], names=["doc_id", "print"])
 

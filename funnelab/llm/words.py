@@ -83,6 +83,13 @@ class TextBlock:
         return SubstringHash(self.data, fold_case=True)
 
 
+def short_batches(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``, so that what is built beside long texts stays small."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def text_blocks(texts: pa.Array) -> Iterator[TextBlock]:
     """The blocks of a string or binary column without nulls."""
     offsets = np.frombuffer(texts.buffers()[1] or bytes(4), np.int32)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
