@@ -1,8 +1,9 @@
 """Finding licence notices by a positional index of rare words.
 
-The words of a few notices are indexed with their positions.  A text's rarest
-notice words, by how few documents hold them, vote for a notice and the place
-where it would start.  A notice with votes counts if its key phrase stands there.
+The words of a few notices are indexed with their positions.  Each notice's
+rarest words, by how few documents hold them, vote for the places where it would
+start.  They are so many that no place can hold enough of the notice without one
+of them.  A notice with votes counts if its key phrase stands there.
 """
 
 from __future__ import annotations
@@ -29,8 +30,6 @@ NOTICES = [
     ("cc-by-sa", "cc by sa", "licensed under cc by sa 4 0"),
     ("all-rights-reserved", "all rights reserved", "copyright all rights reserved"),
 ]
-#: How many of a text's rarest notice words vote.
-VOTERS = 8
 #: The least part of a notice's words that must stand in place.
 MIN_SHARE = 0.5
 #: Bytes that are neither ASCII digits or letters nor part of other characters become blanks; A-Z fold to lower case.
@@ -55,27 +54,27 @@ def phrase_places(padded: bytes, phrase: str) -> list[int]:
 
 
 class NoticeIndex:
-    """Postings of the notices' words, and how rare each word is in the corpus."""
+    """Postings of the words that vote for each notice, chosen by how rare they are in the corpus."""
 
     def __init__(self, rarity: dict[bytes, float]):
-        self.rarity = rarity
         self.notices = [(label, key.encode(), words.encode().split()) for label, key, words in NOTICES]
         self.postings: dict[bytes, list[tuple[int, int]]] = {}
         for number, (_, _, words) in enumerate(self.notices):
-            for position, word in enumerate(words):
-                self.postings.setdefault(word, []).append((number, position))
+            silent = len(words)
+            for word in sorted(set(words), key=lambda w: (-rarity.get(w, 0.0), w)):
+                if silent < MIN_SHARE * len(words):
+                    break
+                places = [position for position, w in enumerate(words) if w == word]
+                self.postings.setdefault(word, []).extend((number, position) for position in places)
+                silent -= len(places)
 
     def matches(self, words: list[bytes], padded: bytes) -> dict[str, float]:
         """The notices' labels that the text carries, each with the share of the notice that stands in place."""
         possible = {n for n, (_, key, _) in enumerate(self.notices) if b" " + key + b" " in padded}
         if not possible:
             return {}
-        present = sorted(self.postings.keys() & set(words), key=lambda w: (-self.rarity.get(w, 0.0), w))[:VOTERS]
-        voters = set(present)
-        votes: Counter = Counter()
-        for at, word in enumerate(words):
-            if word in voters:
-                votes.update((number, at - position) for number, position in self.postings[word] if number in possible)
+        voters = {word: own for word, places in self.postings.items() if (own := [x for x in places if x[0] in possible])}
+        votes = {(number, at - position) for at, word in enumerate(words) if word in voters for number, position in voters[word]}
         found: dict[str, float] = {}
         for number, start in votes:
             label, key, notice = self.notices[number]

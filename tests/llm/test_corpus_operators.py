@@ -208,6 +208,27 @@ def test_licence_labels(spark):
     assert found[4].labels == "" and found[5].n_words == 0 and found[5].first_word is None
 
 
+def test_every_notice_in_a_text_is_found():
+    notices = [(label, key.split(), words.split()) for label, key, words in licences.NOTICES]
+    vocabulary = sorted({w for _, _, words in notices for w in words})
+    rng = np.random.default_rng(3)
+    for _ in range(200):
+        words = []
+        for number in rng.choice(len(notices), 4):
+            own = [w if rng.random() > 0.3 else str(rng.choice(vocabulary)) for w in notices[number][2]]
+            words += [*own, *map(str, rng.choice(vocabulary, 5))]
+        wanted = {}
+        for label, key, notice in notices:
+            for start in range(-len(notice), len(words)):
+                share = sum(0 <= start + i < len(words) and words[start + i] == w for i, w in enumerate(notice)) / len(notice)
+                here = f" {' '.join(words[max(0, start) : max(0, start + len(notice))])} "
+                if share >= licences.MIN_SHARE and f" {' '.join(key)} " in here:
+                    wanted[label] = max(wanted.get(label, 0), share)
+        text = " ".join(words).encode()
+        index = licences.NoticeIndex({w.encode(): float(rng.random()) for w in vocabulary})
+        assert index.matches(text.split(), b" " + text + b" ") == wanted
+
+
 def test_long_repeats_match_brute_force(docs):
     length, own = 100, [(i, t.encode()) for i, t in texts(docs)]
     seen = Counter(t[s : s + length] for _, t in own for s in range(len(t) - length + 1))
