@@ -1,6 +1,7 @@
 """Finding benchmark items inside documents.
 
-A document is compared with each item through windows of the item's own size.
+A document is compared with each item through windows of the item's own size,
+or as a whole if it is shorter than the item.
 Only windows made almost wholly of shingles that some item holds can be similar
 enough, so only those get a SimHash.  Tables per 16-bit block of the hash list
 the items near each block value: an item within the radius must be near in at
@@ -69,13 +70,17 @@ class ItemIndex:
                 tables[block, moves ^ value, item // 8] |= np.uint8(1 << item % 8)
         return tables
 
-    def _needed(self, size: int) -> int:
-        """Shingles that two windows of this size share if they are similar enough."""
-        return int(np.ceil(2 * self.min_similarity * size / (1 + self.min_similarity) - 1e-9))
+    def _needed(self, window: int, size: int) -> int:
+        """Shingles that a window and an item of these sizes share if they are similar enough."""
+        return int(np.ceil(self.min_similarity * (window + size) / (1 + self.min_similarity) - 1e-9))
+
+    def _shortest(self, size: int) -> int:
+        """Shingles of the shortest text that is similar enough to an item of this size: it holds nothing else."""
+        return int(np.ceil(self.min_similarity * size - 1e-9))
 
     @cached_property
     def fewest(self) -> int:
-        return min(map(self._needed, self.sizes.tolist()))
+        return min(map(self._shortest, self.sizes.tolist()))
 
     def known_shingles(self, shingles: np.ndarray) -> np.ndarray:
         found = self.marks[shingles & np.uint64(0xFFFFF)]
@@ -88,11 +93,14 @@ class ItemIndex:
         """(item, first shingle, words, similarity) of the best window for each item that the text holds."""
         of_known = np.concatenate(([0], np.cumsum(known)))
         ones = np.concatenate((np.zeros((1, 64), np.int64), np.cumsum(_bits(shingles), axis=0, dtype=np.int64)))
-        for size in np.unique(self.sizes[self.sizes <= len(shingles)]).tolist():
-            starts = np.flatnonzero(of_known[size:] - of_known[:-size] >= self._needed(size))
+        for size in np.unique(self.sizes).tolist():
+            if self._shortest(size) > len(shingles):
+                break
+            window_size = min(size, len(shingles))
+            starts = np.flatnonzero(of_known[window_size:] - of_known[:-window_size] >= self._needed(window_size, size))
             if not len(starts):
                 continue
-            prints = _prints(ones[starts + size] - ones[starts], size)
+            prints = _prints(ones[starts + window_size] - ones[starts], window_size)
             near = np.zeros((len(prints), self.near.shape[2]), np.uint8)
             for block in range(BLOCKS):
                 near |= self.near[block, (prints >> np.uint64(block * BLOCK_BITS) & np.uint64(0xFFFF)).astype(np.int64)]
@@ -100,10 +108,10 @@ class ItemIndex:
             fits = (self.sizes[item] == size) & (np.bitwise_count(prints[window] ^ self.prints[item]) <= RADIUS)
             best: dict[int, tuple[float, int]] = {}
             for start, number in zip(starts[window[fits]].tolist(), item[fits].tolist(), strict=True):
-                if (similarity := self._similarity(shingles[start : start + size], self.counts[number])) >= self.min_similarity:
+                if (similarity := self._similarity(shingles[start : start + window_size], self.counts[number])) >= self.min_similarity:
                     best[number] = max(best.get(number, (0.0, 0)), (similarity, -start))
             for number, (similarity, start) in best.items():
-                yield self.numbers[number], -start, size + self.width - 1, similarity
+                yield self.numbers[number], -start, window_size + self.width - 1, similarity
 
     @staticmethod
     def _similarity(window: np.ndarray, item: dict) -> float:
@@ -163,8 +171,9 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, min_similarity: fl
     """(doc_id, item_id, first_word, n_words, similarity) for each document and benchmark item that it holds.
 
     Words stand between ASCII white space, A-Z in lower case.  A document
-    holds an item if a window as long as the item reaches ``min_similarity``
-    in five-word shingles; the best window is told, the first of equals.
+    holds an item if a window as long as the item, or the whole document if it
+    is shorter, reaches ``min_similarity`` in five-word shingles; the best
+    window is told, the first of equals.
     Null or empty texts and items match nothing.  Items are the query set:
     documents are read once per ITEMS_PER_PASS of them.
     """

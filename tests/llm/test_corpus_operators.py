@@ -130,6 +130,15 @@ def test_benchmark_items_are_found_whole_and_edited(spark):
     assert sorted(r.doc_id for r in decontamination.without_benchmark(frame, bench).collect()) == [3, 5, 6]
 
 
+def test_documents_shorter_than_an_item_are_compared_whole(spark):
+    item = prose(1, 60).split()
+    frame = spark.createDataFrame([(n, " ".join(item[:n])) for n in (60, 57, 49, 48, 4)] + [(0, "")], "doc_id long, text string")
+    bench = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    found = {r.doc_id: (r.first_word, r.n_words, round(r.similarity, 3)) for r in decontamination.benchmark_passages(frame, bench).collect()}
+    assert found == {60: (0, 60, 1.0), 57: (0, 57, round(53 / 56, 3)), 49: (0, 49, round(45 / 56, 3))}
+    assert sorted(r.doc_id for r in decontamination.without_benchmark(frame, bench).collect()) == [0, 4, 48]
+
+
 def test_text_counts(docs):
     found = Counter(tuple(r.counts)[:5] for r in quality_rules.with_counts(docs).collect())
     wanted = Counter()
