@@ -1,7 +1,7 @@
 """A quality classifier on random-indexing vectors.
 
 Every token has a fixed sparse random vector; its word vector adds up those of
-its neighbours.  Documents are the mean vectors of their words and of their
+its neighbours in all documents.  Documents are the mean vectors of their words and of their
 words' shapes (runs of letters in lower or upper case, digits and marks).  A
 small two-layer network reads them, and a temperature fitted on documents that
 it did not learn from makes its scores probabilities.
@@ -135,7 +135,8 @@ def quality_scores(docs: DataFrame, labels: DataFrame, held_out: int = 0, thresh
     A null text counts as empty.  Without labels all scores are 0.5.
     """
     sample = staged(labelled_sample(docs, labels, "quality", held_out, MAX_LABELLED), "quality-sample")
-    words, shapes = word_vectors(sample), index_vectors()
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    words, shapes = word_vectors(texts.select("text")), index_vectors()
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -152,6 +153,5 @@ def quality_scores(docs: DataFrame, labels: DataFrame, held_out: int = 0, thresh
             scores = [net.probability(pooled(b, words, shapes)) if net else np.full(b.n_texts, 0.5) for b in blocks]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.concatenate(scores) if scores else [], pa.float64())], names=["doc_id", "score"])
 
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     scored = texts.mapInArrow(scan, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double")
     return scored.select("doc_id", (fold(F.col("doc_id")) == held_out).alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))

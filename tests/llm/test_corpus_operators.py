@@ -189,6 +189,14 @@ def test_quality_is_learned(spark):
     assert np.mean([r.predicted == (r.doc_id % 3 > 0) for r in rows if r.held_out and r.doc_id < 600]) > 0.95
 
 
+def test_word_vectors_come_from_unlabelled_texts_too(spark):
+    frame = spark.createDataFrame([(i, prose(i, 60)) for i in range(300)], "doc_id long, text string")
+    few = frame.where("doc_id < 100")
+    labels = few.selectExpr("doc_id", "cast(crc32(encode(text, 'utf-8')) % 2 as int) quality")
+    alone, among = ({r.doc_id: r.score for r in quality_net.quality_scores(x, labels).collect()} for x in (few, frame))
+    assert any(abs(alone[i] - among[i]) > 1e-9 for i in alone)
+
+
 def test_language_scores_have_an_exact_base(docs):
     own = [(i, [*t.encode().lower().split(), b"\n"]) for i, t in texts(docs)]
     train = Counter(w for i, ws in own if i is None or crc32(str(i).encode()) % 5 != 1 for w in ws)
