@@ -4,8 +4,8 @@ Counts are rounded down to powers of two.  An n-gram of level k is stored once
 for each level up to k, so its count is read by asking for level 1, 2, ... until
 the filter says no.  The filter is bounded, so that it can be sent to every
 task: it holds the most frequent words and word pairs.  Pairs smooth the words'
-own probabilities.  All other words get their counts by a join, so every word
-of the training texts counts, however many there are.
+own probabilities.  All other words and pairs get their counts by a join, so
+all of the training texts count, however many there are.
 """
 
 from __future__ import annotations
@@ -22,12 +22,15 @@ from funnelab.llm.labelled import fold
 from funnelab.llm.words import TextBlock, text_blocks
 from funnelab.session import staged
 
-#: The model's bounds: words and as many pairs in the filter, and words that pairs are made of.
-MOST_NGRAMS, MOST_PAIRED = 1 << 20, 1 << 12
+#: The most words, and as many pairs, in the filter.
+MOST_NGRAMS = 1 << 20
 #: N-grams that enter the filter at once.
 SLICE = 1 << 16
 BITS_PER_ENTRY, PROBES = 12, 4
+#: The part of a token's probability that comes from the token before it, and its ratio to the rest.
 PAIR_SHARE = 0.1
+PAIR_ODDS = PAIR_SHARE / (1 - PAIR_SHARE)
+BOTH_LISTED = "before is null and token is null"
 END = np.uint64(1)
 
 
@@ -43,6 +46,11 @@ def pair(before: np.ndarray, token: np.ndarray) -> np.ndarray:
     return (mixed ^ mixed >> np.uint64(28)) * np.uint64(0xD6E8FEB86659FD93)
 
 
+def pairs_of(token: np.ndarray) -> np.ndarray:
+    """Each token with the one before it.  All texts close with an end, so one also stands before each text's first token."""
+    return pair(np.roll(token, 1), token)
+
+
 def _member(sorted_values: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Whether each value is listed, and where."""
     if not len(sorted_values):
@@ -86,49 +94,77 @@ class CountFilter:
 
 @dataclass(frozen=True)
 class NgramModel:
-    """``typical``: the mean count of each level; ``mass``: what the counts of all words, unseen ones included, add up to."""
+    """``typical``: the mean count of each level; ``mass``: what the counts of all words, unseen ones included, add up to.
+
+    ``words`` and ``pairs`` are the n-grams in the filter, sorted by hash.
+    """
 
     filter: CountFilter
     typical: np.ndarray
     mass: int
-    paired: np.ndarray
-    exact: np.ndarray
-    exact_counts: np.ndarray
-
-    def log_probability(self, text: np.ndarray, token: np.ndarray) -> np.ndarray:
-        """log10 of each token's probability after the token before it, for tokens in the filter."""
-        words, index = np.unique(token, return_inverse=True)
-        counts = self.typical[np.minimum(self.filter.levels(words), len(self.typical) - 1)]
-        own = np.maximum(counts, 1)[index] / self.mass
-        before = np.concatenate(([END], token[:-1]))
-        before[np.concatenate(([True], text[1:] != text[:-1]))] = END
-        both = np.flatnonzero(_member(self.paired, before)[0] & _member(self.paired, token)[0])
-        pairs, place = np.unique(pair(before[both], token[both]), return_inverse=True)
-        joint = self.typical[np.minimum(self.filter.levels(pairs), len(self.typical) - 1)][place]
-        _, at = _member(words, before[both])
-        history = np.maximum(np.maximum(counts[at], joint), 1)
-        own[both] = PAIR_SHARE * joint / history + (1 - PAIR_SHARE) * own[both]
-        return np.log10(own)
-
-
-def _counted(texts: DataFrame, paired: np.ndarray | None) -> DataFrame:
-    """(gram, n): how often each token occurs, or each pair of ``paired`` tokens."""
+    words: np.ndarray
+    word_counts: np.ndarray
+    pairs: np.ndarray
+
+    def _counts(self, grams: np.ndarray) -> np.ndarray:
+        own, index = np.unique(grams, return_inverse=True)
+        return self.typical[np.minimum(self.filter.levels(own), len(self.typical) - 1)][index]
+
+    def log_probability(self, token: np.ndarray, listed: np.ndarray, grams: np.ndarray, paired: np.ndarray) -> np.ndarray:
+        """What the filter tells of each token's log10 probability: the part of ``listed`` words, and what ``paired`` pairs add."""
+        counts = np.maximum(self._counts(token), 1)
+        logs = np.where(listed, np.log10((1 - PAIR_SHARE) * counts / self.mass), 0.0)
+        joint = self._counts(grams[paired])
+        history = np.maximum(np.roll(counts, 1)[paired], joint)
+        logs[paired] += np.log10(1 + PAIR_ODDS * self.mass * joint / history / counts[paired])
+        return logs
+
+
+def _counted(texts: DataFrame) -> DataFrame:
+    """(gram, n): how often each token occurs."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column("text")):
-                text, grams = tokens(block)
-                if paired is not None:
-                    before = np.concatenate(([END], grams[:-1]))
-                    before[np.concatenate(([True], text[1:] != text[:-1]))] = END
-                    both = _member(paired, before)[0] & _member(paired, grams)[0]
-                    grams = pair(before[both], grams[both])
-                found, n = np.unique(grams, return_counts=True)
+                found, n = np.unique(tokens(block)[1], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["gram", "n"])
 
     return texts.select("text").mapInArrow(scan, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
+def _counted_pairs(texts: DataFrame, words: np.ndarray, word_counts: np.ndarray) -> DataFrame:
+    """(gram, n, known, before, token): how often each pair of tokens occurs.
+
+    ``known`` multiplies the counts of those of its two tokens that ``words``
+    lists; the others are named in ``before`` and ``token``.
+    """
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in text_blocks(batch.column("text")):
+                token = tokens(block)[1]
+                grams, at, n = np.unique(pairs_of(token), return_index=True, return_counts=True)
+                listed, place = _member(words, token)
+                counts = np.ones(len(token))
+                counts[listed] = word_counts[place[listed]]
+                known = np.roll(counts, 1) * counts
+                rare = [pa.array(np.roll(token, back)[at].view(np.int64), mask=np.roll(listed, back)[at]) for back in (1, 0)]
+                yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(n), pa.array(known[at]), *rare], names=["gram", "n", "known", "before", "token"])
+
+    found = texts.select("text").mapInArrow(scan, "gram long, n long, known double, before long, token long")
+    return found.groupBy("gram").agg(F.sum("n").alias("n"), *(F.max(c).alias(c) for c in ("known", "before", "token")))
+
+
+def _pair_gains(pairs: DataFrame, counts: DataFrame, mass: int) -> DataFrame:
+    """(gram, gain): what each pair adds to the log10 probability of its second token."""
+    rare = pairs.where(~F.expr(BOTH_LISTED))
+    words = rare.select("gram", F.explode(F.array("before", "token")).alias("word")).where("word is not null")
+    others = words.join(counts.select(F.col("gram").alias("word"), F.col("n").alias("own")), "word").groupBy("gram").agg(F.product("own").alias("others"))
+    whole = rare.join(others, "gram").select("gram", "n", (F.col("known") * F.col("others")).alias("known"))
+    every = pairs.where(BOTH_LISTED).select("gram", "n", "known").unionByName(whole)
+    return every.select("gram", F.log10(1 + F.lit(PAIR_ODDS * mass) * F.col("n") / F.col("known")).alias("gain"))
+
+
 def _most_frequent(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams (sorted by hash) and counts of the lowest levels on that hold at most ``most`` n-grams together."""
     level = F.floor(F.log2("n")).cast("int")
@@ -148,11 +184,11 @@ def _levels(n: np.ndarray) -> np.ndarray:
     return np.floor(np.log2(np.maximum(n, 1))).astype(np.int64) + 1
 
 
-def learn_ngrams(texts: DataFrame, counts: DataFrame, n: int) -> NgramModel:
-    """The model of ``texts``, whose token ``counts`` add up to ``n``."""
+def learn_ngrams(texts: DataFrame, counts: DataFrame, n: int) -> tuple[NgramModel, DataFrame]:
+    """The model of ``texts``, whose token ``counts`` add up to ``n``, and the gains of all pairs."""
     words, word_counts = _most_frequent(counts, MOST_NGRAMS)
-    paired, _ = _most_frequent(counts, MOST_PAIRED)
-    pairs, pair_counts = _most_frequent(staged(_counted(texts, paired), "pair-counts"), MOST_NGRAMS)
+    every_pair = staged(_counted_pairs(texts, words, word_counts), "pair-counts")
+    pairs, pair_counts = _most_frequent(every_pair.where(BOTH_LISTED), MOST_NGRAMS)
     every = np.concatenate((word_counts, pair_counts))
     levels = _levels(every)
     table = CountFilter(int(levels.sum()))
@@ -160,7 +196,8 @@ def learn_ngrams(texts: DataFrame, counts: DataFrame, n: int) -> NgramModel:
     table.add(pairs, levels[len(words) :])
     typical = np.bincount(levels, every, minlength=2) / np.maximum(np.bincount(levels, minlength=2), 1)
     # Unseen words are taken to be as many, and each as likely, as words seen once.
-    return NgramModel(table, typical, n + max(counts.where("n = 1").count(), 1), paired, words, word_counts)
+    mass = n + max(counts.where("n = 1").count(), 1)
+    return NgramModel(table, typical, mass, words, word_counts, pairs), _pair_gains(every_pair, counts, mass)
 
 
 def language_scores(docs: DataFrame, held_out: int = 1) -> DataFrame:
@@ -173,38 +210,43 @@ def language_scores(docs: DataFrame, held_out: int = 1) -> DataFrame:
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"), (fold(F.col("doc_id")) == held_out).alias("held_out"))
     training = texts.where(~F.col("held_out"))
-    counts = staged(_counted(training, None), "token-counts")
+    counts = staged(_counted(training), "token-counts")
     n, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    model = learn_ngrams(training, counts, n)
+    model, gains = learn_ngrams(training, counts, n)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column("text")):
                 text, token = tokens(block)
-                listed, at = _member(model.exact, token)
+                grams = pairs_of(token)
+                listed, at = _member(model.words, token)
+                paired = _member(model.pairs, grams)[0]
                 rows, size = slice(block.first, block.first + block.n_texts), block.n_texts
-                logs = np.log10(model.exact_counts[at[listed]] + 0.5)
-                rest = np.flatnonzero(~listed)
-                bounds = np.searchsorted(text[rest], np.arange(size + 1)).astype(np.int32)
+                logs = np.log10(model.word_counts[at[listed]] + 0.5)
+                # Each token, then its pair, so that what is left stays in the order of the texts.
+                rest = np.column_stack((token, grams))[np.column_stack((~listed, ~paired))]
+                bounds = np.concatenate(([0], np.cumsum(np.bincount(text, 2 - listed.astype(int) - paired, minlength=size)))).astype(np.int32)
                 columns = {
                     "row": batch.column("row")[rows], "doc_id": batch.column("doc_id")[rows], "held_out": batch.column("held_out")[rows],
                     "n_tokens": pa.array(np.bincount(text, minlength=size)), "n_listed": pa.array(np.bincount(text[listed], minlength=size)),
                     "logs": pa.array(np.bincount(text[listed], logs, minlength=size).astype(float)),
-                    "score": pa.array(np.bincount(text[listed], model.log_probability(text, token)[listed], minlength=size).astype(float)),
-                    "rest": pa.ListArray.from_arrays(pa.array(bounds), pa.array(token[rest].view(np.int64))),
+                    "score": pa.array(np.bincount(text, model.log_probability(token, listed, grams, paired), minlength=size).astype(float)),
+                    "rest": pa.ListArray.from_arrays(pa.array(bounds), pa.array(rest.view(np.int64))),
                 }
                 yield pa.RecordBatch.from_pydict(columns)
 
     schema = f"row long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, held_out boolean, n_tokens long, n_listed long, logs double, score double, rest array<long>"
     scored = staged(texts.withColumn("row", F.monotonically_increasing_id()).mapInArrow(scan, schema), "language-scores")
-    # Rarer words get their exact counts by a join.
-    rare = scored.select("row", F.explode("rest").alias("gram")).join(counts, "gram", "left")
-    count = F.coalesce("n", F.lit(0))
-    known = rare.groupBy("row").agg(
-        F.count("n").alias("n_rare"), F.sum(F.log10(count + 0.5)).alias("rare_logs"), F.sum(F.log10(F.greatest(count, F.lit(1)) / model.mass)).alias("rare_score")
+    # Rarer words and pairs get their exact counts by a join; what it doesn't find was never seen.
+    listing = counts.select("gram", "n", F.lit(None).cast("double").alias("gain")).unionByName(gains.select("gram", F.lit(None).cast("long").alias("n"), "gain"))
+    unseen = (1 - PAIR_SHARE) / model.mass
+    known = scored.select("row", F.explode("rest").alias("gram")).join(listing, "gram").groupBy("row").agg(
+        F.count("n").alias("n_rare"), F.sum(F.log10(F.col("n") + 0.5)).alias("rare_logs"), F.sum(F.coalesce("gain", F.log10(F.col("n") * unseen))).alias("rare_score")
     )
-    base = F.col("logs") + F.coalesce("rare_logs", F.lit(0.0)) - F.col("n_tokens") * F.lit(float(np.log10(n + 0.5 * (types + 1))))
+    n_known = F.col("n_listed") + F.coalesce("n_rare", F.lit(0))
+    n_unseen = F.col("n_tokens") - n_known
+    base = F.col("logs") + F.coalesce("rare_logs", F.lit(0.0)) + n_unseen * float(np.log10(0.5)) - F.col("n_tokens") * F.lit(float(np.log10(n + 0.5 * (types + 1))))
+    score = F.col("score") + F.coalesce("rare_score", F.lit(0.0)) + n_unseen * float(np.log10(unseen))
     return scored.join(known, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("n_listed") + F.coalesce("n_rare", F.lit(0))).alias("n_known"), F.lit(n).cast("long").alias("train_tokens"), base.alias("base_score"),
-        (F.col("score") + F.coalesce("rare_score", F.lit(0.0))).alias("score"),
+        "doc_id", "held_out", "n_tokens", n_known.alias("n_known"), F.lit(n).cast("long").alias("train_tokens"), base.alias("base_score"), score.alias("score")
     )

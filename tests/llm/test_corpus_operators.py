@@ -207,14 +207,16 @@ def test_language_scores_have_an_exact_base(docs):
     assert all(r.train_tokens == n and r.score < 0 for r in rows)
 
 
-def test_words_outside_the_filter_keep_their_counts(docs, monkeypatch):
-    monkeypatch.setattr(ngram_model, "MOST_NGRAMS", 0)
-    monkeypatch.setattr(ngram_model, "MOST_PAIRED", 0)
+@pytest.mark.parametrize("most, off", [(0, 1e-9), (30, 0.31)])
+def test_words_and_pairs_outside_the_filter_keep_their_counts(docs, monkeypatch, most, off):
+    monkeypatch.setattr(ngram_model, "MOST_NGRAMS", most)
     own = [(i, [*t.encode().lower().split(), b"\n"]) for i, t in texts(docs)]
     train = Counter(w for i, ws in own if i is None or crc32(str(i).encode()) % 5 != 1 for w in ws)
     mass = sum(train.values()) + max(1, sum(n == 1 for n in train.values()))
-    wanted = sorted(round(sum(log10(max(train[w], 1) / mass) for w in ws), 6) for _, ws in own)
-    assert sorted(round(r.score, 6) for r in ngram_model.language_scores(docs).collect()) == wanted
+    pairs = Counter(p for i, ws in own if i is None or crc32(str(i).encode()) % 5 != 1 for p in zip([b"\n", *ws], ws))
+    wanted = sorted(sum(log10(0.1 * pairs[b, w] / max(train[b], 1) + 0.9 * max(train[w], 1) / mass) for b, w in zip([b"\n", *ws], ws)) / len(ws) for _, ws in own)
+    found = sorted(r.score / r.n_tokens for r in ngram_model.language_scores(docs).collect())
+    assert found == pytest.approx(wanted, abs=off)
 
 
 def test_licence_labels(spark):
