@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelab.llm.components import components
@@ -56,10 +56,10 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in short_batches(batches):
             prints = np.array([fingerprint(x or b"", shingle_words) for x in batch.column("text").to_pylist()], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(prints.view(np.int64))], names=["doc_id", "print"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_id"), pa.array(prints.view(np.int64))], names=["doc_id", "text_id", "print"])
 
-    rows = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    return rows.mapInArrow(scan, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, print long")
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_id"), F.col("text").cast("binary").alias("text"))
+    return rows.mapInArrow(scan, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_id long, print long")
 
 
 def _one_bit_neighbours(codes: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -163,6 +163,18 @@ def links(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     return met.distinct()
 
 
+def _grouped(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """(doc_id, text_id, print, root, component_id) for every document; each group has a root of its own."""
+    measured = staged(fingerprints(docs, shingle_words), "fingerprints")
+    firsts = measured.groupBy("print").agg(F.min("doc_id").alias("first_id"))
+    firsts = staged(firsts, "fingerprint-ids")
+    rooted = components(links(firsts.select("print"), max_bits))
+    tied = firsts.join(rooted, F.col("print") == F.col("node"), "left").withColumn("root", F.coalesce("root", "print"))
+    least = tied.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    named = tied.join(least, "root").select("print", "root", "component_id")
+    return measured.join(named, "print", "left")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """(doc_id, print, component_id) for every document.
 
@@ -171,14 +183,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
     document's own included.  Null ids are passed over when the smallest is
     sought.  Texts without words share fingerprint 0.
     """
-    measured = staged(fingerprints(docs, shingle_words), "fingerprints")
-    firsts = measured.groupBy("print").agg(F.min("doc_id").alias("first_id"))
-    firsts = staged(firsts, "fingerprint-ids")
-    rooted = components(links(firsts.select("print"), max_bits))
-    tied = firsts.join(rooted, F.col("print") == F.col("node"), "left").withColumn("root", F.coalesce("root", "print"))
-    least = tied.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = tied.join(least, "root").select("print", "component_id")
-    return measured.join(named, "print", "left").select("doc_id", "print", "component_id")
+    return _grouped(docs, shingle_words, max_bits).select("doc_id", "print", "component_id")
 
 
 def hex_print(column: str = "print"):
@@ -198,13 +203,16 @@ def one_of_each_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3
     A bit table of fixed size tells which documents may have to go.  Only
     their texts are shuffled to find out; the others stay where they are.
     """
-    found = near_duplicates(docs, shingle_words, max_bits).where("doc_id is not null").groupBy("doc_id")
-    found = staged(found.agg(F.count("*").alias("rows"), F.min("component_id").alias("least")), "near-duplicates")
-    goes, place = found.where("doc_id <> least").select(F.col("doc_id").alias("goes")), F.expr(f"xxhash64(doc_id) & {(1 << TABLE_BITS) - 1}")
-    suspects = found.where("doc_id <> least or rows > 1").select(place.alias("place"))
+    found = _grouped(docs, shingle_words, max_bits).where("doc_id is not null").groupBy("doc_id", "root", "text_id")
+    found = found.agg(F.count("*").alias("rows"), F.min("component_id").alias("least"))
+    # Ids may repeat with other texts, so a row is known by its id and text.
+    other = F.col("text_id") != F.min("text_id").over(Window.partitionBy("doc_id", "root"))
+    found = staged(found.select("doc_id", "text_id", "rows", ((F.col("doc_id") != F.col("least")) | other).alias("goes")), "near-duplicates")
+    goes, place = found.where("goes").select("doc_id", "text_id"), F.expr(f"xxhash64(doc_id) & {(1 << TABLE_BITS) - 1}")
+    suspects = found.where("goes or rows > 1").select(place.alias("place"))
     table = suspects.groupBy(F.shiftright("place", 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(place & 63 as int))")).alias("bits"))
     rows = docs.select(F.struct("*").alias("row"), "doc_id").withColumn("place", place)
     marked = rows.join(F.broadcast(table), F.shiftright("place", 6) == F.col("word"), "left")
     marked = marked.withColumn("suspect", F.expr("doc_id is not null and coalesce(getbit(bits, cast(place & 63 as int)), 0) = 1"))
-    checked = marked.where("suspect").join(goes, F.col("doc_id") == F.col("goes"), "left_anti").dropDuplicates(["doc_id"])
+    checked = marked.where("suspect").withColumn("text_id", F.xxhash64("row.text")).join(goes, ["doc_id", "text_id"], "left_anti").dropDuplicates(["doc_id", "text_id"])
     return marked.where("not suspect").select("row.*").unionByName(checked.select("row.*"))

@@ -119,6 +119,13 @@ def test_one_document_of_each_group_stays(docs):
     assert 34 in ids and 35 not in ids and 36 not in ids
 
 
+def test_texts_that_share_an_id_are_judged_by_their_own_groups(spark):
+    a, b, c = (prose(i, 80) for i in (1, 2, 3))
+    rows = [(1, a), (5, a), (5, b), (5, c), (5, c.upper().replace("É", "é")), (7, c), (8, b)]
+    kept = simhash.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text.lower()) for r in kept) == sorted([(1, a), (5, b), (5, c)])
+
+
 def test_benchmark_items_are_found_whole_and_edited(spark):
     item, short = prose(1, 60).split(), "zz yy xx"
     edited = item[:30] + ["changed"] + item[31:]
