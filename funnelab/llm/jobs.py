@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelab.llm import decontamination, licences, lines, long_repeats, mixing, ngram_model, quality_net, quality_rules, simhash, toxicity
+from funnelab.llm import decontamination, divergence, licences, lines, long_repeats, minhash, mixing, ngram_model, quality_net, quality_rules, simhash, toxicity
 from funnelab.sources.store import read_table
 
 
@@ -66,3 +66,13 @@ def long_repeats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def language_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How probable each document is to a language model of four fifths of the corpus."""
     return ngram_model.language_scores(read_table(spark, tables_dir, "documents"))
+
+
+def source_divergence_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language are apart in their words, and the words that tell each one."""
+    return divergence.source_divergence(read_table(spark, tables_dir, "documents"), min_docs=10, top=10)
+
+
+def similar_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share 85 percent or more of their five-word shingles."""
+    return minhash.near_duplicates(read_table(spark, tables_dir, "documents"), percent=85, shingle_words=5)
