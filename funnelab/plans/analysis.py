@@ -14,6 +14,8 @@ from funnelab.operators import effects
 from funnelab.operators import funnel as fn
 from funnelab.operators import linearized as lin
 from funnelab.operators import report as rp
+from funnelab.operators.journeys import time_to_convert
+from funnelab.operators.overlap import experiment_overlap
 from funnelab.sources.store import read_events, read_table
 from funnelab.sources.tables import publish_results
 from funnelab.spec import DEFAULT_SPEC, FunnelSpec
@@ -121,3 +123,13 @@ def corrected_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def uplift_intervals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much the treatment changes each conversion, with a 95% confidence interval."""
     return effects.uplift_intervals(read_events(spark, tables_dir))
+
+
+def time_to_convert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many users of each arm reach each step in order, and how long it takes them."""
+    return time_to_convert(read_events(spark, tables_dir))
+
+
+def experiment_overlap_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of experiments that share users, with a test that their arms are independent."""
+    return experiment_overlap(read_events(spark, tables_dir))

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelab.operators import calibration, cumulative, monitoring, quality
+from funnelab.operators import calibration, cumulative, feeds, monitoring, quality
 from funnelab.operators.funnel import user_funnel
 from funnelab.session import scratch_folder
-from funnelab.sources.store import read_events
+from funnelab.sources import export_csv, versions
+from funnelab.sources.store import read_events, read_table
+from funnelab.streaming.landing import parse_messages
 
 
 def validate_event_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,3 +51,20 @@ def aa_calibration_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sample_ratio_mismatch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.sample_ratio_mismatch(read_events(spark, tables_dir))
+
+
+def overwrite_losses_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every reload of experiments removed from the versioned events table and added to it."""
+    return versions.overwrite_losses(read_table(spark, tables_dir, "event_commits"), read_table(spark, tables_dir, "event_writes"))
+
+
+def events_at_version_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The versioned events table as it stood before its last overwrite."""
+    commits = read_table(spark, tables_dir, "event_commits")
+    return versions.events_at_version(commits, read_table(spark, tables_dir, "event_writes"), versions.version_before_last_overwrite(commits))
+
+
+def reconcile_feeds_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, the streamed reviews for which the exported files hold no order."""
+    exported = export_csv.scan_export_lines(read_table(spark, tables_dir, "csv_export_lines"))
+    return feeds.orphaned_reviews(parse_messages(read_table(spark, tables_dir, "review_messages")), exported)

@@ -356,3 +356,55 @@ UPLIFT_INTERVALS_SQL = (
     "FROM v a JOIN v b ON a.experiment_uuid = b.experiment_uuid AND a.metric_name = b.metric_name "
     "WHERE a.experiment_group = 'A' AND b.experiment_group = 'B'"
 )
+
+_SAME_USER = "e.x = {0}.x AND e.g = {0}.g AND e.u = {0}.u"
+TIME_TO_CONVERT_SQL = (
+    "WITH e AS (SELECT experiment_uuid AS x, experiment_group AS g, user_uuid AS u, event_name AS s, epoch_us(event_ts) AS t FROM funnel_events "
+    "WHERE experiment_uuid IS NOT NULL AND experiment_group IS NOT NULL AND user_uuid IS NOT NULL AND event_name IS NOT NULL AND event_ts IS NOT NULL), "
+    f"t0 AS (SELECT x, g, u, min(t) FILTER (s = '{STEP_NAMES[0]}') AS t, NULL::BIGINT AS before FROM e GROUP BY ALL), "
+    + ", ".join(
+        f"t{i} AS (SELECT p.x, p.g, p.u, min(e.t) AS t, p.t AS before FROM t{i - 1} p LEFT JOIN e ON {_SAME_USER.format('p')} AND e.s = '{s}' AND e.t >= p.t GROUP BY ALL)"
+        for i, s in enumerate(STEP_NAMES) if i
+    )
+    + " SELECT x AS experiment_uuid, g AS experiment_group, step, count(t) AS users, median((t - before) / 1e6) AS median_seconds FROM ("
+    + " UNION ALL ".join(f"SELECT *, '{s}' AS step FROM t{i}" for i, s in enumerate(STEP_NAMES))
+    + ") GROUP BY ALL"
+)
+
+EXPERIMENT_OVERLAP_SQL = (
+    "WITH m AS (SELECT DISTINCT user_uuid AS u, experiment_uuid AS x, experiment_group AS g FROM funnel_events "
+    "WHERE user_uuid IS NOT NULL AND experiment_uuid IS NOT NULL AND experiment_group IN ('A', 'B')), "
+    "c AS (SELECT a.x AS experiment_1, b.x AS experiment_2, "
+    + ", ".join(f"count_if(a.g = '{a}' AND b.g = '{b}')::BIGINT AS n_{a.lower()}{b.lower()}" for a in "AB" for b in "AB")
+    + " FROM m a JOIN m b ON a.u = b.u AND a.x < b.x GROUP BY ALL), "
+    "d AS (SELECT *, (n_aa + n_ab)::DOUBLE * (n_ba + n_bb) * (n_aa + n_ba) * (n_ab + n_bb) AS margins FROM c) "
+    "SELECT * EXCLUDE margins, CASE WHEN margins > 0 THEN (n_aa + n_ab + n_ba + n_bb) * (n_aa * n_bb - n_ab * n_ba)::DOUBLE ** 2 / margins END AS chi_square FROM d"
+)
+
+_LOG = (
+    "w AS (SELECT w.*, c.operation FROM event_writes w JOIN event_commits c USING (version)), "
+    "o AS (SELECT DISTINCT version, experiment_uuid FROM w WHERE operation = 'overwrite')"
+)
+_REPLACED = "SELECT 1 FROM o r WHERE r.experiment_uuid IS NOT DISTINCT FROM w.experiment_uuid AND r.version > w.version"
+EVENTS_AT_VERSION_SQL = (
+    f"WITH {_LOG}, l AS (SELECT max(version) AS version FROM event_commits "
+    "WHERE version < coalesce((SELECT max(version) FROM event_commits WHERE operation = 'overwrite'), 9223372036854775807)) "
+    "SELECT event_uuid, event_name, experiment_uuid, experiment_group, user_uuid, event_ts FROM w "
+    f"WHERE version <= (SELECT version FROM l) AND NOT EXISTS ({_REPLACED} AND r.version <= (SELECT version FROM l))"
+)
+OVERWRITE_LOSSES_SQL = (
+    f"WITH {_LOG}, s AS (SELECT o.version, o.experiment_uuid, w.event_uuid, w.version = o.version AS own FROM o JOIN w "
+    "ON w.experiment_uuid IS NOT DISTINCT FROM o.experiment_uuid AND w.version <= o.version "
+    f"WHERE w.version = o.version OR NOT EXISTS ({_REPLACED} AND r.version < o.version)), "
+    "i AS (SELECT version, experiment_uuid, event_uuid, count_if(NOT own) AS b, count_if(own) AS a FROM s GROUP BY ALL) "
+    "SELECT version, experiment_uuid, sum(b)::BIGINT AS rows_before, sum(a)::BIGINT AS rows_after, "
+    "count_if(event_uuid IS NOT NULL AND a = 0)::BIGINT AS ids_lost, count_if(event_uuid IS NOT NULL AND b = 0)::BIGINT AS ids_added FROM i GROUP BY ALL"
+)
+
+RECONCILE_FEEDS_SQL = (
+    f"WITH c AS (SELECT DISTINCT experiment_uuid AS x, user_uuid AS u FROM ({CSV_SCAN_SQL}) WHERE event_name = 'order_placed'), "
+    "m AS (SELECT DISTINCT message_id, CAST(publish_time AT TIME ZONE 'UTC' AS DATE) AS day, json_extract_string(data, '$.\"experiment_uuid\"') AS x, "
+    f"json_extract_string(data, '$.\"user_uuid\"') AS u, json_extract_string(data, '$.\"event_name\"') AS s FROM review_messages WHERE {_JSON_OBJECT}), "
+    "r AS (SELECT day, EXISTS (SELECT 1 FROM c WHERE c.x = m.x AND c.u = m.u) AS found FROM m WHERE s = 'review_written') "
+    "SELECT day, count(*)::BIGINT AS reviews, count_if(NOT found)::BIGINT AS orphaned, count_if(NOT found) / count(*) AS orphaned_share FROM r GROUP BY ALL"
+)

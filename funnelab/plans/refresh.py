@@ -34,9 +34,7 @@ def load_landed_json(spark: SparkSession, landed_path: str, events_table: str,
     """Parse landed JSON lines and replace the table's partitions of their experiments."""
     create_events_table(spark, events_table)
     lines = landed_json.read_landed_lines(spark, landed_path)
-    # The table can't store an empty experiment id, so such lines are set aside too.
-    storable = F.col("valid") & ~F.col("_p.experiment_uuid").eqNullSafe("")
-    classified = staged(landed_json.classify_json_lines(lines).withColumn("valid", storable), "landed-json")
+    classified = staged(landed_json.classify_json_lines(lines), "landed-json")
     if quarantine_path:
         bad = classified.where(~F.col("valid")).select("line", F.current_timestamp().alias("quarantined_at"))
         bad.write.mode("append").parquet(quarantine_path)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelab.functions.payload import is_json_object, parse_payload
+from funnelab.functions.payload import is_json_object, parse_payload, payload_of_line
 from funnelab.functions.timeparse import parse_event_time
 from funnelab.spec import EVENT_COLUMNS
 
@@ -15,9 +15,10 @@ def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:
 
     Reading the landing's root folder lets Spark use the sink's commit log, so
     files of an interrupted micro-batch are never seen.  Window folders are
-    not needed to parse the events and are dropped.  Lines end at LF only.
+    not needed to parse the events and are dropped.  Lines end at LF only; a
+    line end inside a payload comes back as it was.
     """
-    return spark.read.text(path, lineSep="\n").select(F.col("value").alias("line"))
+    return spark.read.text(path, lineSep="\n").select(payload_of_line(F.col("value")).alias("line"))
 
 
 def _parsed(lines: DataFrame, column: str, keep: tuple[str, ...]) -> DataFrame:
@@ -44,16 +45,16 @@ def quarantined_json_lines(lines: DataFrame, column: str = "line") -> DataFrame:
     return lines.where(~is_json_object(text))
 
 
-def classify_json_lines(lines: DataFrame, column: str = "line") -> DataFrame:
+def classify_json_lines(lines: DataFrame, column: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
     """Each line with its parsed payload (``_p``) and a ``valid`` flag, parsed once."""
-    parsed = _parsed(lines, column, ())
+    parsed = _parsed(lines, column, keep)
     return parsed.select(
-        F.col("_text").alias(column), "_p", is_json_object(F.col("_text"), F.col("_p")).alias("valid")
+        *keep, F.col("_text").alias(column), "_p", is_json_object(F.col("_text"), F.col("_p")).alias("valid")
     )
 
 
-def events_from_classified(classified: DataFrame) -> DataFrame:
+def events_from_classified(classified: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed events from the valid lines of ``classify_json_lines``."""
     fields = [F.col("_p").getField(c).alias(c) for c in EVENT_COLUMNS]
-    raw = classified.where(F.col("valid")).select(*fields)
+    raw = classified.where(F.col("valid")).select(*keep, *fields)
     return raw.withColumn("event_ts", parse_event_time(F.col("event_ts")))

@@ -8,6 +8,10 @@ partition overwrite).
 Spark's file tables keep partition columns last, so the stored schema lists
 ``experiment_uuid`` after the other five columns; ``read_events_table``
 returns the usual column order.
+
+Partition folders can't tell an empty id from NULL, so an id of nothing but
+underscores, the empty one included, is stored with one more of them:
+``experiment_uuid=_`` holds the rows whose id is empty.
 """
 
 from __future__ import annotations
@@ -21,6 +25,8 @@ from pyspark.sql import functions as F
 from funnelab.spec import EVENT_COLUMNS, EVENT_DDL, EVENT_SCHEMA, RESULT_SCHEMA
 
 PARTITION_COLUMN = "experiment_uuid"
+#: Names the broker's message that a row came from, in tables that a stream writes to.
+MESSAGE_COLUMN = "message_id"
 FILE_FORMATS = ("parquet", "csv", "json", "orc", "text")
 
 
@@ -57,20 +63,42 @@ def create_events_table(spark: SparkSession, name: str, location: str | None = N
     )
 
 
+STORED_ID = f"if(trim(LEADING '_' FROM {PARTITION_COLUMN}) = '', concat('_', {PARTITION_COLUMN}), {PARTITION_COLUMN})"
+# Written so that a filter on the id still prunes partitions.
+READ_ID = f"substring({PARTITION_COLUMN}, 1 + cast(replace({PARTITION_COLUMN}, '_', '') = '' AS int))"
+
+
+def add_message_column(spark: SparkSession, name: str) -> None:
+    """Give an events table a column for the message that a row came from, if it has none."""
+    if MESSAGE_COLUMN not in spark.table(name).columns:
+        spark.sql(f"ALTER TABLE {_quote(_split_name(name))} ADD COLUMNS ({MESSAGE_COLUMN} STRING)")
+
+
+def recover_partitions(spark: SparkSession, name: str) -> None:
+    """Look up the table's partitions and files anew, those of a write that was cut short included."""
+    spark.sql(f"ALTER TABLE {_quote(_split_name(name))} RECOVER PARTITIONS")
+    spark.catalog.refreshTable(name)
+
+
 def _conform(events: DataFrame) -> DataFrame:
-    """Columns matched by name and cast to the table's types.
+    """Columns matched by name and cast to the table's types, the experiment id as it is stored.
 
-    Partition folders can't tell an empty experiment id from NULL, so an empty
-    one stops the write before it could replace the rows without experiment.
+    A ``message_id`` comes along where there is one.
     """
-    rows = events.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in EVENT_SCHEMA.fields])
-    experiment = F.col(PARTITION_COLUMN)
-    refused = F.raise_error(F.lit("an event has an empty experiment id, which a partitioned table can't store"))
-    return rows.withColumn(PARTITION_COLUMN, F.when(experiment == "", refused.cast("string")).otherwise(experiment))
+    extra = [MESSAGE_COLUMN] if MESSAGE_COLUMN in events.columns else []
+    rows = events.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in EVENT_SCHEMA.fields], *extra)
+    return rows.withColumn(PARTITION_COLUMN, F.expr(STORED_ID))
+
+
+def _as_read(stored: DataFrame) -> DataFrame:
+    """Stored rows with their own experiment ids, columns in their usual order."""
+    return stored.withColumn(PARTITION_COLUMN, F.expr(READ_ID)).select(*EVENT_COLUMNS)
 
 
 def _table_order(spark: SparkSession, name: str, events: DataFrame) -> DataFrame:
-    return events.select(*spark.table(name).columns)
+    """The table's columns in its own order; those that ``events`` lacks are NULL."""
+    own = spark.table(name).schema.fields
+    return events.select(*[F.col(f.name) if f.name in events.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in own])
 
 
 def append_events(spark: SparkSession, events: DataFrame, name: str) -> None:
@@ -112,33 +140,60 @@ def overwrite_partitions(spark: SparkSession, events: DataFrame, name: str) -> N
 
 def read_events_table(spark: SparkSession, name: str) -> DataFrame:
     """The whole events table, columns in their usual order."""
-    return spark.table(name).select(*EVENT_COLUMNS)
+    return _as_read(spark.table(name))
 
 
-def expose_events(spark: SparkSession, name: str, location: str) -> DataFrame:
-    """Register a SQL table over experiment-partitioned event files, without copying.
+def expose_events(spark: SparkSession, name: str, location: str, fmt: str = "parquet") -> DataFrame:
+    """Register experiment-partitioned event files for SQL, without copying.
 
-    The schema is declared, so an experiment id such as ``007`` stays text.  The
+    ``name`` is a view that shows the rows as they were written; the table that
+    it reads is named ``<name>_files``.  ``fmt`` is the files' format.  The
+    schema is declared, so an experiment id such as ``007`` stays text.  The
     catalog keeps no list of partitions: they are found in the folders, also
-    those of experiments added later.  A session that has read the table before
+    those of experiments added later.  A session that has read the view before
     sees new files after ``REFRESH TABLE``.
     """
     parts = _split_name(name)
     if len(parts) > 1:
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quote(parts[:-1])}")
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {_quote(parts)} ({EVENT_DDL}) "
-        f"USING parquet LOCATION '{location}'"
-    )
+    files = _quote((*parts[:-1], f"{parts[-1]}_files"))
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {files} ({EVENT_DDL}) USING {fmt} LOCATION '{location}'")
+    columns = ", ".join(f"{READ_ID} AS {c}" if c == PARTITION_COLUMN else c for c in EVENT_COLUMNS)
+    spark.sql(f"CREATE VIEW IF NOT EXISTS {_quote(parts)} AS SELECT {columns} FROM {files}")
     spark.catalog.refreshTable(name)
-    return read_events_table(spark, name)
+    return spark.table(name)
 
 
-def write_partitioned_events(events: DataFrame, location: str, mode: str = "overwrite") -> None:
-    """Write events as Parquet files partitioned by experiment at ``location``."""
-    _conform(events).hint("rebalance", PARTITION_COLUMN).write.mode(mode).partitionBy(PARTITION_COLUMN).parquet(
-        location
-    )
+def write_partitioned_events(events: DataFrame, location: str, mode: str = "overwrite", fmt: str = "parquet") -> None:
+    """Write events as files partitioned by experiment at ``location``."""
+    rows = _conform(events).hint("rebalance", PARTITION_COLUMN)
+    rows.write.mode(mode).partitionBy(PARTITION_COLUMN).format(fmt).save(location)
+
+
+def rewrite_events_table(spark: SparkSession, name: str, fmt: str = "parquet", location: str | None = None) -> str:
+    """Store each distinct row of the events table once, in the format ``fmt``; returns the name of the old table.
+
+    Rows are the same if all six columns are, NULL being equal to NULL.  A new
+    table is written in full and then takes over the name; should anything fail,
+    the old one keeps it.  The old table stays under the returned name, so that
+    the change can be undone; drop it when nobody needs it.  ``message_id`` is
+    not kept, so let a stream that writes to the table finish its batch first.
+    """
+    parts, mark = _split_name(name), uuid.uuid4().hex[:8]
+    new, old = ((*parts[:-1], f"{parts[-1]}_{kind}_{mark}") for kind in ("new", "old"))
+    create_events_table(spark, ".".join(new), location, fmt)
+    append_events(spark, read_events_table(spark, name).distinct(), ".".join(new))
+    _rename(spark, parts, old)
+    try:
+        _rename(spark, new, parts)
+    except Exception:
+        _rename(spark, old, parts)
+        raise
+    return ".".join(old)
+
+
+def _rename(spark: SparkSession, before: tuple[str, ...], after: tuple[str, ...]) -> None:
+    spark.sql(f"ALTER TABLE {_quote(before)} RENAME TO {_quote(after)}")
 
 
 def publish_results(

@@ -25,19 +25,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from funnelab.operators.funnel import USER_KEYS, step_counts, step_ids
-from funnelab.spec import DEFAULT_SPEC, EVENT_DDL, FunnelSpec
+from funnelab.sources.tables import FILE_FORMATS
+from funnelab.spec import DEFAULT_SPEC, EVENT_COLUMNS, EVENT_DDL, EVENT_SCHEMA, FunnelSpec
+from funnelab.streaming.landing import message_stream, parse_messages
 
 BATCH_COLUMN = "batch"
 SNAPSHOT_COLUMN = "snapshot"
 COMPACT_EVERY = 20
 
 
-def event_stream(spark: SparkSession, path: str, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
-    """A stream of stored-event rows (the six event columns) from a source."""
-    reader = spark.readStream.format(fmt).schema(EVENT_DDL)
-    for key, value in (options or {}).items():
-        reader = reader.option(key, value)
-    return reader.load(path)
+def event_stream(spark: SparkSession, path: str | None = None, fmt: str = "parquet", options: dict | None = None,
+                 columns: dict[str, str] | None = None) -> DataFrame:
+    """A stream of events (the six event columns) from any source.
+
+    Files hold these columns themselves.  Other sources have a schema of their
+    own: ``columns`` gives an SQL expression for each event column.  Without it
+    the source is taken for a message broker whose payloads are JSON events.
+    """
+    if fmt in FILE_FORMATS:
+        return spark.readStream.format(fmt).options(**(options or {})).schema(EVENT_DDL).load(path)
+    if columns is None:
+        return parse_messages(message_stream(spark, path, fmt, options)).select(*EVENT_COLUMNS)
+    reader = spark.readStream.format(fmt).options(**(options or {}))
+    rows = reader.load(path) if path else reader.load()
+    return rows.selectExpr(*(f"CAST({columns[f.name]} AS {f.dataType.simpleString()}) AS {f.name}" for f in EVENT_SCHEMA.fields))
 
 
 def funnel_updates(events: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:

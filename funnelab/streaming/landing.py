@@ -3,7 +3,8 @@
 The landing is stateless: each message's payload becomes one text line in the
 folder of the 5-minute window (of broker time) it was published in.  Nothing
 is parsed, deduplicated or dropped as late -- a message published days ago
-lands in its own old window folder.  The file sink's commit log together with
+lands in its own old window folder.  A payload that holds line ends still takes
+one line, and comes back whole.  The file sink's commit log together with
 the checkpoint make a restart neither lose nor repeat a line.
 """
 
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from funnelab.functions.payload import is_json_object, parse_payload
+from funnelab.functions.payload import is_json_object, line_of_payload, parse_payload, payload_of_line
 from funnelab.functions.timeparse import format_epoch_millis, parse_event_time
 from funnelab.sources.tables import FILE_FORMATS
 from funnelab.spec import EVENT_COLUMNS
@@ -54,7 +55,7 @@ def landing_rows(messages: DataFrame, window_seconds: int = 300, time_col: str =
     start = window_start_seconds(F.col(time_col), window_seconds)
     return messages.select(
         format_epoch_millis(start * 1000).alias(WINDOW_FOLDER),
-        F.col("data").alias("value"),
+        line_of_payload(F.col("data")).alias("value"),
     )
 
 
@@ -84,7 +85,7 @@ def read_landing(spark: SparkSession, out_dir: str) -> DataFrame:
     Lines end at LF only, as the text sink writes them.
     """
     landed = spark.read.schema(f"value STRING, {WINDOW_FOLDER} STRING").text(out_dir, lineSep="\n")
-    return landed.select(parse_event_time(F.col(WINDOW_FOLDER)).alias("window_start"), F.col("value").alias("line"))
+    return landed.select(parse_event_time(F.col(WINDOW_FOLDER)).alias("window_start"), payload_of_line(F.col("value")).alias("line"))
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:

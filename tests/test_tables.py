@@ -64,8 +64,10 @@ def test_null_experiment_partition_round_trips(spark, scratch):
 
 def test_partition_filter_prunes(spark, scratch):
     name = new_table(spark, scratch, make_events(spark, expand(GOLDEN)))
-    plan = tables.read_events_table(spark, name).where("experiment_uuid = 'e2'")._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(experiment_uuid" in plan and "e2" in plan
+    found = tables.read_events_table(spark, name).where("experiment_uuid = 'e2'")
+    assert "PartitionFilters: [isnotnull(experiment_uuid" in found._jdf.queryExecution().executedPlan().toString()
+    files = found.inputFiles()
+    assert files and all("experiment_uuid=e2/" in f for f in files)
 
 
 def test_expose_existing_files(spark, scratch):
@@ -132,11 +134,49 @@ def test_version_read_needs_a_versioned_table(spark, scratch):
         raise AssertionError("plain Parquet tables have no versions")
 
 
-def test_empty_experiment_id_never_reaches_the_null_partition(spark, scratch):
-    name = new_table(spark, scratch, make_events(spark, [("n1", "homepage_viewed", None, "A", "u", T0)]))
-    with pytest.raises(Exception, match="empty experiment id"):
-        tables.overwrite_partitions(spark, make_events(spark, [("n2", "homepage_viewed", "", "A", "u", T0)]), name)
-    assert [r["event_uuid"] for r in tables.read_events_table(spark, name).collect()] == ["n1"]
+def test_empty_experiment_id_is_stored_apart_from_null(spark, scratch):
+    rows = [(str(i), "homepage_viewed", e, "A", "u", T0) for i, e in enumerate((None, "", "_", "__", "_a", "a_"))]
+    name = new_table(spark, scratch, make_events(spark, rows))
+    tables.overwrite_partitions(spark, make_events(spark, [("new", "homepage_viewed", "", "A", "u", T0)]), name)
+    found = {r["event_uuid"]: r["experiment_uuid"] for r in tables.read_events_table(spark, name).collect()}
+    assert found == {"0": None, "new": "", "2": "_", "3": "__", "4": "_a", "5": "a_"}
+    assert tables.read_events_table(spark, name).where("experiment_uuid = ''").count() == 1
+
+
+def test_rewrite_stores_each_row_once_in_another_format(spark, scratch):
+    events = make_events(spark, [*expand(GOLDEN), (None, None, None, None, None, None), ("z", "homepage_viewed", "", "A", "u", T0)])
+    name = new_table(spark, scratch, events.unionByName(events).unionByName(events.where("event_uuid is null")))
+    old = tables.rewrite_events_table(spark, name, fmt="orc", location=os.path.join(scratch, "orc"))
+    assert multiset(tables.read_events_table(spark, name)) == multiset(events)
+    assert "experiment_uuid=e1" in [r[0] for r in spark.sql(f"SHOW PARTITIONS {name}").collect()]
+    assert spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Provider'").first()["data_type"].lower() == "orc"
+    assert tables.read_events_table(spark, old).count() == 2 * events.count() + 1
+    tables.rewrite_events_table(spark, name, location=os.path.join(scratch, "again"))
+    assert multiset(tables.read_events_table(spark, name)) == multiset(events)
+
+
+@pytest.mark.parametrize("failing", ["append_events", "_rename"])
+def test_failed_rewrite_leaves_the_old_table(spark, scratch, monkeypatch, failing):
+    events = make_events(spark, expand(GOLDEN))
+    name = new_table(spark, scratch, events.unionByName(events))
+    works = getattr(tables, failing)
+
+    def fails(session, *args):
+        if failing == "append_events" or "_new_" in args[0][-1]:
+            raise OSError("no space left")
+        works(session, *args)
+
+    monkeypatch.setattr(tables, failing, fails)
+    with pytest.raises(OSError):
+        tables.rewrite_events_table(spark, name, location=os.path.join(scratch, "new"))
+    assert multiset(tables.read_events_table(spark, name)) == sorted(multiset(events) * 2, key=repr)
+
+
+def test_exposed_orc_files_and_empty_ids(spark, scratch):
+    location, name = os.path.join(scratch, "files"), f"funnelab_test.exposed_{uuid.uuid4().hex[:8]}"
+    events = make_events(spark, [("a", "homepage_viewed", "", "A", "u", T0), ("b", "homepage_viewed", None, "A", "u", T0)])
+    tables.write_partitioned_events(events, location, fmt="orc")
+    assert multiset(tables.expose_events(spark, name, location, fmt="orc")) == multiset(events)
 
 
 def test_exposed_table_shows_experiments_added_later(spark, scratch):
