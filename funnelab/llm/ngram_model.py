@@ -1,17 +1,20 @@
-"""A language model whose n-gram counts live in a Bloom filter.
-
-Counts are rounded down to powers of two.  An n-gram of level k is stored once
-for each level up to k, so its count is read by asking for level 1, 2, ... until
-the filter says no.  The filter is bounded, so that it can be sent to every
-task: it holds the most frequent words and word pairs.  Pairs smooth the words'
-own probabilities.  All other words and pairs get their counts by a join, so
-all of the training texts count, however many there are.
+"""A language model of words and word pairs, learned from all texts and asked by all texts.
+
+Texts are worked on in chunks.  Each chunk lists its words and pairs once, with
+their counts in training texts, and sends them to parts of the hash range.  A
+part adds the counts up.  Counts of pairs are rounded down to powers of two and
+enter a Bloom filter: a pair of level k is stored once for each level up to k,
+so its count is read by asking for level 1, 2, ... until the filter says no.
+The part then answers the chunks, and each chunk scores its own texts.
+
+A part holds a bounded number of pairs and there are as many parts as the texts
+need, so the model grows with the corpus, leaves no pair out, and nothing of it
+has to fit into the driver or into every task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -19,19 +22,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelab.llm.labelled import fold
-from funnelab.llm.words import TextBlock, text_blocks
+from funnelab.llm.words import TextBlock, short_batches, text_blocks
 from funnelab.session import staged
 
-#: The most words, and as many pairs, in the filter.
-MOST_NGRAMS = 1 << 20
-#: N-grams that enter the filter at once.
+#: Tokens to a chunk, and to a part, about.
+CHUNK_TOKENS = PART_TOKENS = 1 << 20
+#: Filter entries that are set at once.
 SLICE = 1 << 16
-BITS_PER_ENTRY, PROBES = 12, 4
-#: The part of a token's probability that comes from the token before it, and its ratio to the rest.
+BITS_PER_ENTRY, PROBES = 24, 4
+#: The part of a token's probability that comes from the token before it.
 PAIR_SHARE = 0.1
-PAIR_ODDS = PAIR_SHARE / (1 - PAIR_SHARE)
-BOTH_LISTED = "before is null and token is null"
 END = np.uint64(1)
+WORDS, PAIRS = 0, 1
 
 
 def tokens(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
@@ -46,19 +48,6 @@ def pair(before: np.ndarray, token: np.ndarray) -> np.ndarray:
     return (mixed ^ mixed >> np.uint64(28)) * np.uint64(0xD6E8FEB86659FD93)
 
 
-def pairs_of(token: np.ndarray) -> np.ndarray:
-    """Each token with the one before it.  All texts close with an end, so one also stands before each text's first token."""
-    return pair(np.roll(token, 1), token)
-
-
-def _member(sorted_values: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Whether each value is listed, and where."""
-    if not len(sorted_values):
-        return np.zeros(len(values), bool), np.zeros(len(values), np.int64)
-    at = np.minimum(np.searchsorted(sorted_values, values), len(sorted_values) - 1)
-    return sorted_values[at] == values, at
-
-
 class CountFilter:
     """A Bloom filter of n-grams with their count levels."""
 
@@ -81,7 +70,7 @@ class CountFilter:
 
     def levels(self, grams: np.ndarray) -> np.ndarray:
         """The stored level of each n-gram, 0 if it isn't stored; rarely too high by one."""
-        found, asked, level = np.zeros(len(grams), np.int64), np.arange(len(grams)), 0
+        found, asked, level = np.zeros(len(grams), np.uint8), np.arange(len(grams)), 0
         while len(asked):
             level += 1
             there = np.ones(len(asked), bool)
@@ -92,161 +81,161 @@ class CountFilter:
         return found
 
 
-@dataclass(frozen=True)
-class NgramModel:
-    """``typical``: the mean count of each level; ``mass``: what the counts of all words, unseen ones included, add up to.
+def count_levels(n: np.ndarray) -> np.ndarray:
+    """0 for 0, and one more than the power of two below each other count."""
+    return np.frexp(n.astype(float))[1].astype(np.uint8)
 
-    ``words`` and ``pairs`` are the n-grams in the filter, sorted by hash.
-    """
 
-    filter: CountFilter
-    typical: np.ndarray
-    mass: int
-    words: np.ndarray
-    word_counts: np.ndarray
-    pairs: np.ndarray
+def packed(numbers: np.ndarray) -> bytes:
+    """Numbers as bytes, all first bytes before all second ones: sorted or small numbers compress well so."""
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
 
-    def _counts(self, grams: np.ndarray) -> np.ndarray:
-        own, index = np.unique(grams, return_inverse=True)
-        return self.typical[np.minimum(self.filter.levels(own), len(self.typical) - 1)][index]
 
-    def log_probability(self, token: np.ndarray, listed: np.ndarray, grams: np.ndarray, paired: np.ndarray) -> np.ndarray:
-        """What the filter tells of each token's log10 probability: the part of ``listed`` words, and what ``paired`` pairs add."""
-        counts = np.maximum(self._counts(token), 1)
-        logs = np.where(listed, np.log10((1 - PAIR_SHARE) * counts / self.mass), 0.0)
-        joint = self._counts(grams[paired])
-        history = np.maximum(np.roll(counts, 1)[paired], joint)
-        logs[paired] += np.log10(1 + PAIR_ODDS * self.mass * joint / history / counts[paired])
-        return logs
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
 
 
-def _counted(texts: DataFrame) -> DataFrame:
-    """(gram, n): how often each token occurs."""
+def _chunks(texts: DataFrame) -> DataFrame:
+    """(chunk, doc_ids, held_out, n_tokens, size, words, tokens): successive texts as places in a sorted list of their words."""
+    kind = texts.schema["doc_id"].dataType.simpleString()
+
+    def chunk(blocks: list[tuple[pa.Array, pa.Array, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        ids, held_out = (pa.concat_arrays([b[i] for b in blocks]) for i in range(2))
+        n, every = (np.concatenate([b[i] for b in blocks]) for i in (2, 3))
+        words, place = np.unique(every, return_inverse=True)
+        whole = pa.array([0, len(ids)], pa.int32())
+        columns = {
+            "doc_ids": pa.ListArray.from_arrays(whole, ids), "held_out": pa.ListArray.from_arrays(whole, held_out), "n_tokens": pa.ListArray.from_arrays(whole, pa.array(n)),
+            "size": pa.array([len(every)]), "words": pa.array([packed(words)], pa.binary()), "tokens": pa.array([packed(place.astype(np.uint32))], pa.binary()),
+        }
+        return pa.RecordBatch.from_pydict(columns)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        held, size = [], 0
+        for batch in short_batches(batches):
             for block in text_blocks(batch.column("text")):
-                found, n = np.unique(tokens(block)[1], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["gram", "n"])
+                text, token = tokens(block)
+                rows = slice(block.first, block.first + block.n_texts)
+                held.append((batch.column("doc_id")[rows], batch.column("held_out")[rows], np.bincount(text, minlength=block.n_texts), token))
+                size += len(token)
+                if size >= CHUNK_TOKENS:
+                    yield chunk(held)
+                    held, size = [], 0
+        if held:
+            yield chunk(held)
 
-    return texts.select("text").mapInArrow(scan, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    schema = f"doc_ids array<{kind}>, held_out array<boolean>, n_tokens array<bigint>, size long, words binary, tokens binary"
+    return texts.select("doc_id", "text", "held_out").mapInArrow(scan, schema).withColumn("chunk", F.monotonically_increasing_id())
 
 
-def _counted_pairs(texts: DataFrame, words: np.ndarray, word_counts: np.ndarray) -> DataFrame:
-    """(gram, n, known, before, token): how often each pair of tokens occurs.
+def _grams(words: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different pairs of a chunk, sorted, and where each token's pair stands among them.
 
-    ``known`` multiplies the counts of those of its two tokens that ``words``
-    lists; the others are named in ``before`` and ``token``.
+    All texts close with an end, so one also stands before each text's first token.
     """
+    return np.unique(pair(words[np.roll(place, 1)], words[place]), return_inverse=True)
+
+
+def _asked(chunks: DataFrame, bits: int) -> DataFrame:
+    """(part, kind, chunk, grams, counts): the words and pairs of each chunk with their training counts, by the first ``bits`` bits."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in text_blocks(batch.column("text")):
-                token = tokens(block)[1]
-                grams, at, n = np.unique(pairs_of(token), return_index=True, return_counts=True)
-                listed, place = _member(words, token)
-                counts = np.ones(len(token))
-                counts[listed] = word_counts[place[listed]]
-                known = np.roll(counts, 1) * counts
-                rare = [pa.array(np.roll(token, back)[at].view(np.int64), mask=np.roll(listed, back)[at]) for back in (1, 0)]
-                yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(n), pa.array(known[at]), *rare], names=["gram", "n", "known", "before", "token"])
-
-    found = texts.select("text").mapInArrow(scan, "gram long, n long, known double, before long, token long")
-    return found.groupBy("gram").agg(F.sum("n").alias("n"), *(F.max(c).alias(c) for c in ("known", "before", "token")))
-
-
-def _pair_gains(pairs: DataFrame, counts: DataFrame, mass: int) -> DataFrame:
-    """(gram, gain): what each pair adds to the log10 probability of its second token."""
-    rare = pairs.where(~F.expr(BOTH_LISTED))
-    words = rare.select("gram", F.explode(F.array("before", "token")).alias("word")).where("word is not null")
-    others = words.join(counts.select(F.col("gram").alias("word"), F.col("n").alias("own")), "word").groupBy("gram").agg(F.product("own").alias("others"))
-    whole = rare.join(others, "gram").select("gram", "n", (F.col("known") * F.col("others")).alias("known"))
-    every = pairs.where(BOTH_LISTED).select("gram", "n", "known").unionByName(whole)
-    return every.select("gram", F.log10(1 + F.lit(PAIR_ODDS * mass) * F.col("n") / F.col("known")).alias("gain"))
-
-
-def _most_frequent(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams (sorted by hash) and counts of the lowest levels on that hold at most ``most`` n-grams together."""
-    level = F.floor(F.log2("n")).cast("int")
-    least, held = 63, 0
-    for row in counts.groupBy(level.alias("level")).agg(F.count("*").alias("n")).orderBy(F.desc("level")).collect():
-        held += row.n
-        if held > most:
-            break
-        least = row.level
-    rows = counts.where(level >= least).select("gram", "n").toArrow()
-    grams, n = (rows.column(c).to_numpy() for c in ("gram", "n"))
-    order = np.argsort(grams.view(np.uint64))
-    return grams.view(np.uint64)[order], n[order]
-
-
-def _levels(n: np.ndarray) -> np.ndarray:
-    return np.floor(np.log2(np.maximum(n, 1))).astype(np.int64) + 1
-
-
-def learn_ngrams(texts: DataFrame, counts: DataFrame, n: int) -> tuple[NgramModel, DataFrame]:
-    """The model of ``texts``, whose token ``counts`` add up to ``n``, and the gains of all pairs."""
-    words, word_counts = _most_frequent(counts, MOST_NGRAMS)
-    every_pair = staged(_counted_pairs(texts, words, word_counts), "pair-counts")
-    pairs, pair_counts = _most_frequent(every_pair.where(BOTH_LISTED), MOST_NGRAMS)
-    every = np.concatenate((word_counts, pair_counts))
-    levels = _levels(every)
-    table = CountFilter(int(levels.sum()))
-    table.add(words, levels[: len(words)])
-    table.add(pairs, levels[len(words) :])
-    typical = np.bincount(levels, every, minlength=2) / np.maximum(np.bincount(levels, minlength=2), 1)
-    # Unseen words are taken to be as many, and each as likely, as words seen once.
-    mass = n + max(counts.where("n = 1").count(), 1)
-    return NgramModel(table, typical, mass, words, word_counts, pairs), _pair_gains(every_pair, counts, mass)
+        for batch in short_batches(batches, 1):
+            words, place = unpacked(batch.column("words")[0].as_py(), np.uint64), unpacked(batch.column("tokens")[0].as_py(), np.uint32)
+            n, held_out = (np.array(batch.column(c)[0].as_py()) for c in ("n_tokens", "held_out"))
+            training = np.repeat(~held_out, n)
+            pairs, index = _grams(words, place)
+            for kind, grams, own in ((WORDS, words, place), (PAIRS, pairs, index)):
+                counts = np.bincount(own[training], minlength=len(grams)).astype(np.uint32)
+                first = np.array([i << 64 - bits for i in range(1 << bits)], np.uint64) if bits else np.zeros(1, np.uint64)
+                cuts = [*np.searchsorted(grams, first).tolist(), len(grams)]
+                parts = [i for i in range(1 << bits) if cuts[i] < cuts[i + 1]]
+                columns = [pa.array(parts, pa.int32()), pa.array([kind] * len(parts), pa.int32()), pa.array(batch.column("chunk").to_pylist() * len(parts), pa.int64())]
+                columns += [pa.array([packed(x[cuts[i] : cuts[i + 1]]) for i in parts], pa.binary()) for x in (grams, counts)]
+                yield pa.RecordBatch.from_arrays(columns, names=["part", "kind", "chunk", "grams", "counts"])
+
+    return chunks.mapInArrow(scan, "part int, kind int, chunk long, grams binary, counts binary")
+
+
+def _told(asked: DataFrame, parts: int) -> DataFrame:
+    """(part, kind, chunk, answer, n, types, singles): total counts of words, and count levels of pairs, for each list of ``asked``.
+
+    The last three sum up a part's training words, in one of its rows.
+    """
+
+    def answers(key: tuple[int, int], rows: list[tuple[int, bytes, bytes]]) -> Iterator[pa.RecordBatch]:
+        lists = [unpacked(grams, np.uint64) for _, grams, _ in rows]
+        every, index = np.unique(np.concatenate(lists), return_inverse=True)
+        totals = np.bincount(index, np.concatenate([unpacked(counts, np.uint32) for _, _, counts in rows])).astype(np.uint64)
+        sums = [0, 0, 0]
+        if key[1] == WORDS:
+            cuts = np.cumsum([len(x) for x in lists])[:-1]
+            told = np.split(totals[index], cuts)
+            sums = [int(totals.sum()), int((totals > 0).sum()), int((totals == 1).sum())]
+        else:
+            levels = count_levels(totals)
+            model = CountFilter(int(levels.sum()))
+            model.add(every, levels)
+            told = [model.levels(x) for x in lists]
+        n = len(rows)
+        columns = [pa.array([x] * n, pa.int32()) for x in key]
+        columns += [pa.array([chunk for chunk, _, _ in rows], pa.int64()), pa.array([packed(x) for x in told], pa.binary())]
+        columns += [pa.array([x] + [0] * (n - 1), pa.int64()) for x in sums]
+        yield pa.RecordBatch.from_arrays(columns, names=["part", "kind", "chunk", "answer", "n", "types", "singles"])
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows come in order of part and kind; one that goes on in the next batch waits for it."""
+        key, rows = None, []
+        for batch in short_batches(batches, 100):
+            for part, kind, chunk, grams, counts in zip(*(batch.column(i).to_pylist() for i in range(5)), strict=True):
+                if (part, kind) != key and rows:
+                    yield from answers(key, rows)
+                    rows = []
+                key = part, kind
+                rows.append((chunk, grams, counts))
+        if rows:
+            yield from answers(key, rows)
+
+    dealt = asked.repartition(parts, "part").sortWithinPartitions("part", "kind")
+    return dealt.mapInArrow(scan, "part int, kind int, chunk long, answer binary, n long, types long, singles long")
 
 
 def language_scores(docs: DataFrame, held_out: int = 1) -> DataFrame:
     """Scores every whole text by a model of the texts outside the fold ``held_out``.
 
-    Per document: doc_id, held_out, n_tokens (words and one end), n_known
+    Per row of ``docs``: doc_id, held_out, n_tokens (words and one end), n_known
     (tokens seen in training), train_tokens, base_score (log10 probability by
     exact token counts with 0.5 added) and score (the same by the model).  A
-    null text counts as empty: one end.
+    null text counts as empty: one end.  Rows without an id are used for
+    training.  Repeated rows count as often as they occur; other columns are
+    ignored.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"), (fold(F.col("doc_id")) == held_out).alias("held_out"))
-    training = texts.where(~F.col("held_out"))
-    counts = staged(_counted(training), "token-counts")
-    n, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    model, gains = learn_ngrams(training, counts, n)
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in text_blocks(batch.column("text")):
-                text, token = tokens(block)
-                grams = pairs_of(token)
-                listed, at = _member(model.words, token)
-                paired = _member(model.pairs, grams)[0]
-                rows, size = slice(block.first, block.first + block.n_texts), block.n_texts
-                logs = np.log10(model.word_counts[at[listed]] + 0.5)
-                # Each token, then its pair, so that what is left stays in the order of the texts.
-                rest = np.column_stack((token, grams))[np.column_stack((~listed, ~paired))]
-                bounds = np.concatenate(([0], np.cumsum(np.bincount(text, 2 - listed.astype(int) - paired, minlength=size)))).astype(np.int32)
-                columns = {
-                    "row": batch.column("row")[rows], "doc_id": batch.column("doc_id")[rows], "held_out": batch.column("held_out")[rows],
-                    "n_tokens": pa.array(np.bincount(text, minlength=size)), "n_listed": pa.array(np.bincount(text[listed], minlength=size)),
-                    "logs": pa.array(np.bincount(text[listed], logs, minlength=size).astype(float)),
-                    "score": pa.array(np.bincount(text, model.log_probability(token, listed, grams, paired), minlength=size).astype(float)),
-                    "rest": pa.ListArray.from_arrays(pa.array(bounds), pa.array(rest.view(np.int64))),
-                }
-                yield pa.RecordBatch.from_pydict(columns)
-
-    schema = f"row long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, held_out boolean, n_tokens long, n_listed long, logs double, score double, rest array<long>"
-    scored = staged(texts.withColumn("row", F.monotonically_increasing_id()).mapInArrow(scan, schema), "language-scores")
-    # Rarer words and pairs get their exact counts by a join; what it doesn't find was never seen.
-    listing = counts.select("gram", "n", F.lit(None).cast("double").alias("gain")).unionByName(gains.select("gram", F.lit(None).cast("long").alias("n"), "gain"))
-    unseen = (1 - PAIR_SHARE) / model.mass
-    known = scored.select("row", F.explode("rest").alias("gram")).join(listing, "gram").groupBy("row").agg(
-        F.count("n").alias("n_rare"), F.sum(F.log10(F.col("n") + 0.5)).alias("rare_logs"), F.sum(F.coalesce("gain", F.log10(F.col("n") * unseen))).alias("rare_score")
-    )
-    n_known = F.col("n_listed") + F.coalesce("n_rare", F.lit(0))
-    n_unseen = F.col("n_tokens") - n_known
-    base = F.col("logs") + F.coalesce("rare_logs", F.lit(0.0)) + n_unseen * float(np.log10(0.5)) - F.col("n_tokens") * F.lit(float(np.log10(n + 0.5 * (types + 1))))
-    score = F.col("score") + F.coalesce("rare_score", F.lit(0.0)) + n_unseen * float(np.log10(unseen))
-    return scored.join(known, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", n_known.alias("n_known"), F.lit(n).cast("long").alias("train_tokens"), base.alias("base_score"), score.alias("score")
-    )
+    chunks = staged(_chunks(texts), "text-chunks")
+    size = chunks.agg(F.sum("size")).first()[0] or 0
+    bits = (size // PART_TOKENS).bit_length()
+    told = staged(_told(_asked(chunks, bits), 1 << bits), "ngram-counts")
+    n, types, singles = (x or 0 for x in told.agg(F.sum("n"), F.sum("types"), F.sum("singles")).first())
+    # Unseen words are taken to be as many, and each as likely, as words seen once.
+    mass = n + max(singles, 1)
+
+    def score(own: pa.Table, answers: pa.Table) -> pa.Table:
+        words, place = unpacked(own["words"][0].as_py(), np.uint64), unpacked(own["tokens"][0].as_py(), np.uint32)
+        answers = answers.sort_by([("kind", "ascending"), ("part", "ascending")])
+        told = list(zip(answers["kind"].to_pylist(), answers["answer"].to_pylist(), strict=True))
+        counts = np.concatenate([unpacked(x, np.uint64) for kind, x in told if kind == WORDS]).astype(float)[place]
+        levels = np.concatenate([unpacked(x, np.uint8) for kind, x in told if kind == PAIRS])[_grams(words, place)[1]]
+        joint, before = np.where(levels > 0, np.exp2(levels - 1.0), 0.0), np.roll(counts, 1)
+        after = np.divide(joint, np.maximum(before, joint), out=np.zeros(len(joint)), where=joint > 0)
+        base = np.log10(counts + 0.5) - np.log10(n + 0.5 * (types + 1))
+        smooth = np.log10(PAIR_SHARE * after + (1 - PAIR_SHARE) * np.maximum(counts, 1) / mass)
+        ids, sizes = own["doc_ids"].combine_chunks().flatten(), own["n_tokens"].combine_chunks().flatten()
+        text = np.repeat(np.arange(len(ids)), sizes.to_numpy())
+        known, base, smooth = (np.bincount(text, x, minlength=len(ids)) for x in (counts > 0, base, smooth))
+        columns = [ids, own["held_out"].combine_chunks().flatten(), sizes, pa.array(known.astype(np.int64)), pa.array([n] * len(ids), pa.int64()), pa.array(base), pa.array(smooth)]
+        return pa.Table.from_arrays(columns, names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    answers = told.select("chunk", "kind", "part", "answer")
+    return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(score, schema)

@@ -214,16 +214,28 @@ def test_language_scores_have_an_exact_base(docs):
     assert all(r.train_tokens == n and r.score < 0 for r in rows)
 
 
-@pytest.mark.parametrize("most, off", [(0, 1e-9), (30, 0.31)])
-def test_words_and_pairs_outside_the_filter_keep_their_counts(docs, monkeypatch, most, off):
-    monkeypatch.setattr(ngram_model, "MOST_NGRAMS", most)
+@pytest.mark.parametrize("size", [1 << 20, 50])
+def test_every_pair_counts_for_the_score(docs, monkeypatch, size):
+    """Counts of pairs are rounded down to powers of two; chunks and parts of any size give the same."""
+    monkeypatch.setattr(ngram_model, "CHUNK_TOKENS", size)
+    monkeypatch.setattr(ngram_model, "PART_TOKENS", size * 4)
     own = [(i, [*t.encode().lower().split(), b"\n"]) for i, t in texts(docs)]
     train = Counter(w for i, ws in own if i is None or crc32(str(i).encode()) % 5 != 1 for w in ws)
     mass = sum(train.values()) + max(1, sum(n == 1 for n in train.values()))
     pairs = Counter(p for i, ws in own if i is None or crc32(str(i).encode()) % 5 != 1 for p in zip([b"\n", *ws], ws))
-    wanted = sorted(sum(log10(0.1 * pairs[b, w] / max(train[b], 1) + 0.9 * max(train[w], 1) / mass) for b, w in zip([b"\n", *ws], ws)) / len(ws) for _, ws in own)
+    rounded = {p: 2 ** (n.bit_length() - 1) for p, n in pairs.items()}
+    wanted = sorted(sum(log10(0.1 * rounded.get((b, w), 0) / max(train[b], 1) + 0.9 * max(train[w], 1) / mass) for b, w in zip([b"\n", *ws], ws)) / len(ws) for _, ws in own)
     found = sorted(r.score / r.n_tokens for r in ngram_model.language_scores(docs).collect())
-    assert found == pytest.approx(wanted, abs=off)
+    # A filter may take an unseen pair for one seen once, at a rate of about 1 in 2,000.
+    assert found == pytest.approx(wanted, abs=0.02) and sum(abs(a - b) < 1e-9 for a, b in zip(found, wanted, strict=True)) > 0.9 * len(wanted)
+
+
+def test_a_model_likes_held_out_texts_better_than_word_counts_do(spark):
+    rng = np.random.default_rng(9)
+    phrases = [" ".join(rng.choice(WORDS, 4)) for _ in range(60)]
+    table = spark.createDataFrame([(i, " ".join(rng.choice(phrases, 50))) for i in range(300)], "doc_id long, text string")
+    rows = ngram_model.language_scores(table).where("held_out").collect()
+    assert len(rows) > 30 and all(r.score > r.base_score for r in rows)
 
 
 def test_licence_labels(spark):
