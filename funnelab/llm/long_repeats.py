@@ -3,10 +3,12 @@
 A byte goes if a string of ``length`` bytes that covers it starts anywhere else.
 
 The index is a family of sparse suffix arrays.  Only suffixes at anchors enter
-it: the start of the smallest hash in every stretch of text, which
-depends on nothing but the text there, so equal strings have equal anchors.  A
-new batch's sorted suffixes form a level; levels of about equal size merge, so
-each suffix is merged a logarithmic number of times.
+it: the start of the smallest hash in every stretch of text, which depends on
+nothing but the text there, so equal strings have equal anchors.  A suffix is
+known by hashes of its first bytes, and the arrays are sorted by them.  A new
+batch of texts becomes a level of its own; levels of equal size merge, so each
+suffix is merged a logarithmic number of times.  Texts are then merge-scanned
+against all levels.
 
 An anchor stands for the windows whose smallest hash it is.  Where two anchors
 agree on all bytes of these windows, all are repeats.  Where they only agree on
@@ -24,16 +26,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelab.llm.words import SubstringHash, TextBlock, text_blocks
+from funnelab.llm.exchange import LISTS, NOBODY, Lists, added_up, answers, by_part, cut_list, joined_answers, part_bits
+from funnelab.llm.words import SubstringHash, TextBlock, short_batches, text_blocks
 from funnelab.session import staged
 
 GRAM = 32
 PLACE_BITS = np.uint64(30)
 #: Windows to a piece, where those of whole anchors differ.
 PIECE = 16
-#: Bits of the table that tells which pieces to compare more closely; it is sent to every task.
-TABLE_BITS = 25
-SUFFIXES = "text_id long, first long, n long, near long, context long"
+#: Bytes of text to a chunk, about.
+CHUNK_BYTES = 1 << 21
+#: There are fewer hashes to compare in a round than one for so many bytes of text.
+BYTES_PER_HASH = 24
+CODEC = "zstd"
 
 
 def stretch(length: int) -> int:
@@ -98,141 +103,169 @@ def pieces(block: TextBlock, length: int, size: int, hashes: SubstringHash, wind
     return Pieces(np.searchsorted(block.bounds, first, "right") - 1, first, n, near, context)
 
 
-def _signed(x: np.ndarray) -> pa.Array:
-    return pa.array(x.astype(np.uint64, copy=False).view(np.int64))
+def _chunks(texts: DataFrame) -> DataFrame:
+    """(chunk, doc_ids, sizes, n_bytes, data): successive whole texts, compressed together."""
+    kind = texts.schema["doc_id"].dataType.simpleString()
 
-
-def suffixes(texts: DataFrame, length: int, size: int, within: tuple[int, np.ndarray] | None = None) -> DataFrame:
-    """The pieces of ``texts`` (text_id, text): (text_id, first, n, near, context).
-
-    ``within`` names a larger size and a bit table: only pieces inside the
-    larger pieces that the table lists are wanted; a few others may come along.
-    """
+    def chunk(held: list[tuple[pa.Array, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        ids, sizes, data = pa.concat_arrays([x[0] for x in held]), *(np.concatenate([x[i] for x in held]) for i in (1, 2))
+        whole = pa.array([0, len(ids)], pa.int32())
+        lists = [pa.ListArray.from_arrays(whole, x) for x in (ids, pa.array(sizes, pa.int64()))]
+        packed_data = pa.array([pa.compress(data.tobytes(), CODEC, asbytes=True)], pa.binary())
+        return pa.RecordBatch.from_arrays([*lists, pa.array([len(data)], pa.int64()), packed_data], names=["doc_ids", "sizes", "n_bytes", "data"])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column("text_id").to_numpy()
+        held, size = [], 0
+        for batch in short_batches(batches):
             for block in text_blocks(batch.column("text")):
-                hashes = SubstringHash(block.data, fold_case=False)
-                windows, anchor = anchored_windows(block, length, hashes)
-                if within and len(windows):
-                    larger = pieces(block, length, within[0], hashes, windows, anchor)
-                    low = (ids[block.first + larger.text] ^ (larger.first - block.bounds[larger.text])) & ((1 << TABLE_BITS) - 1)
-                    listed = np.repeat(within[1][low >> 3] >> (low & 7).astype(np.uint8) & 1, larger.n).astype(bool)
-                    windows, anchor = windows[listed], anchor[listed]
-                if len(windows):
-                    found = pieces(block, length, size, hashes, windows, anchor)
-                    columns = [pa.array(ids[block.first + found.text]), pa.array(found.first - block.bounds[found.text]), pa.array(found.n), _signed(found.near), _signed(found.context)]
-                    yield pa.RecordBatch.from_arrays(columns, names=["text_id", "first", "n", "near", "context"])
+                held.append((batch.column("doc_id")[block.first : block.first + block.n_texts], np.diff(block.bounds), block.data))
+                size += len(block.data)
+                if size >= CHUNK_BYTES:
+                    yield chunk(held)
+                    held, size = [], 0
+        if held:
+            yield chunk(held)
 
-    return texts.mapInArrow(scan, SUFFIXES)
+    packed_texts = texts.mapInArrow(scan, f"doc_ids array<{kind}>, sizes array<bigint>, n_bytes long, data binary")
+    return packed_texts.withColumn("chunk", F.monotonically_increasing_id())
 
 
-@dataclass(frozen=True)
-class Level:
-    """A sorted suffix array: (near, context, copies, holder), where holder is one anchor that has them."""
-
-    suffixes: DataFrame
-    batches: int
+def _blocks(chunk: pa.Table | pa.RecordBatch) -> list[TextBlock]:
+    """The texts of one chunk."""
+    sizes, n = chunk["sizes"][0].as_py(), chunk["n_bytes"][0].as_py()
+    data = pa.decompress(chunk["data"][0].as_py(), n, CODEC) if n else pa.py_buffer(b"")
+    offsets = np.concatenate(([0], np.cumsum(sizes, dtype=np.int64))).astype(np.int32)
+    return list(text_blocks(pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), data])))
 
 
-def _entries(found: DataFrame) -> DataFrame:
-    return found.select("near", "context", F.lit(1).cast("long").alias("copies"), holder().alias("holder"))
+class Comparison:
+    """The windows of a chunk's texts, in ever smaller pieces.
 
+    ``hashes`` are those of the current pieces, sorted, with their ``counts``;
+    ``repeated`` marks the bytes found to be repeats so far.
+    """
 
-def _merged(parts: list[DataFrame]) -> DataFrame:
-    every = parts[0]
-    for part in parts[1:]:
-        every = every.unionByName(part)
-    return every.groupBy("near", "context").agg(F.sum("copies").alias("copies"), F.min("holder").alias("holder"))
+    def __init__(self, blocks: list[TextBlock], length: int):
+        self.blocks, self.length = blocks, length
+        self.prefix_sums = [SubstringHash(b.data, fold_case=False) for b in blocks]
+        self.windows = [anchored_windows(b, length, h) for b, h in zip(blocks, self.prefix_sums, strict=True)]
+        self.edges = [np.zeros(len(b.data) + 1, np.int64) for b in blocks]
+        self.look(stretch(length))
+
+    def look(self, size: int) -> None:
+        """Splits the windows that are still open into pieces of ``size``."""
+        self.found = [pieces(b, self.length, size, h, *w) for b, h, w in zip(self.blocks, self.prefix_sums, self.windows, strict=True)]
+        sides = [x.context for x in self.found] + [x.near for x in self.found if size > 1]
+        self.hashes, self.index, self.counts = np.unique(np.concatenate(sides or [np.zeros(0, np.uint64)]), return_inverse=True, return_counts=True)
+
+    def settle(self, totals: np.ndarray) -> None:
+        """Takes in how often each of ``hashes`` occurs in all texts.  Windows stay open if others agree with them in part."""
+        every = totals[self.index]
+        bounds = np.cumsum([0] + [len(x.n) for x in self.found])
+        for i, found in enumerate(self.found):
+            context, near = (every[start + bounds[i] : start + bounds[i + 1]] for start in (0, bounds[-1]))
+            alike = context > 1
+            np.add.at(self.edges[i], found.first[alike], 1)
+            np.add.at(self.edges[i], (found.first + found.n - 1 + self.length)[alike], -1)
+            if len(near):
+                stays = np.repeat(near > context, found.n)
+                self.windows[i] = self.windows[i][0][stays], self.windows[i][1][stays]
+
+    @property
+    def repeated(self) -> list[np.ndarray]:
+        return [np.cumsum(x[:-1]) > 0 for x in self.edges]
+
+
+def _compared(chunk: pa.Table | pa.RecordBatch, told: pa.Table | None, rounds: int, length: int) -> Comparison:
+    """A chunk's comparison after so many rounds were answered."""
+    state = Comparison(_blocks(chunk), length)
+    for number in range(rounds):
+        state.settle(joined_answers(told, number, np.uint32))
+        if number < 2:
+            state.look((PIECE, 1)[number])
+    return state
 
 
-def add_batch(levels: list[Level], batch: DataFrame) -> list[Level]:
-    """The family after a batch of ``suffixes``: levels that hold as many batches as the new one join it."""
-    size, joined, rest = 1, [_entries(batch)], list(levels)
-    while rest and rest[-1].batches == size:
-        joined.append(rest.pop().suffixes)
-        size *= 2
-    return [*rest, Level(staged(_merged(joined).sortWithinPartitions("near", "context"), "suffix-level"), size)]
+@dataclass(frozen=True)
+class Level:
+    """A sorted suffix array, cut into parts: the hashes of some batches' suffixes and their counts."""
 
+    lists: DataFrame
+    batches: int
 
-def holder():
-    """A number for an anchor by its text and place; equal texts share theirs."""
-    return F.col("text_id").bitwiseXOR(F.col("first"))
 
+def _merged(part: int, kind: int, lists: Lists) -> pa.RecordBatch:
+    hashes, counts = added_up(lists)
+    return cut_list(NOBODY, kind, hashes, counts, 0).set_column(0, "part", pa.array([part] if len(hashes) else [], pa.int32()))
 
-def _bit_table(numbers: DataFrame) -> np.ndarray:
-    """The values that the lowest TABLE_BITS bits of ``holder`` take, as packed bits."""
-    low = f"(holder & {(1 << TABLE_BITS) - 1})"
-    words = numbers.select(F.expr(f"shiftright({low}, 6)").alias("word"), F.expr(f"shiftleft(1L, cast({low} & 63 as int))").alias("bit"))
-    rows = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
-    table = np.zeros(1 << TABLE_BITS - 6, np.int64)
-    table[rows["word"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
-    return table.view(np.uint8)
 
+def add_batch(levels: list[Level], lists: DataFrame, bits: int) -> list[Level]:
+    """The family after a batch, given its suffixes' hashes: levels of as many batches as the new one join it."""
+    size, rest = 1, list(levels)
+    while rest and rest[-1].batches == size:
+        lists = lists.unionByName(rest.pop().lists)
+        size *= 2
+    return [*rest, Level(staged(by_part(lists, bits, _merged, LISTS), "suffix-level"), size)]
 
-def _contested(family: DataFrame) -> DataFrame:
-    """The holders of pieces that agree near their anchor with others, but not on all bytes."""
-    several = family.groupBy("near").agg(F.count("*").alias("contexts")).where("contexts > 1")
-    return family.join(several, "near", "left_semi")
 
+def _totals(part: int, kind: int, lists: Lists) -> pa.RecordBatch:
+    """Merge-scans each chunk's list against the levels, or against all chunks' lists where there are no levels."""
+    hashes, counts = added_up([x for x in lists if x[0] == NOBODY] or lists)
+    asking = [(chunk, own) for chunk, own, _ in lists if chunk != NOBODY]
+    told = [np.minimum(counts[np.searchsorted(hashes, own)], np.iinfo(np.uint32).max).astype(np.uint32) for _, own in asking]
+    return pa.RecordBatch.from_pydict(answers(part, kind, [chunk for chunk, _ in asking], told))
 
-def _alike(found: DataFrame, family: DataFrame, length: int) -> DataFrame:
-    """(text_id, first, end) of the pieces whose bytes occur more than once."""
-    repeated = family.where("copies > 1").select("near", "context")
-    end = F.col("first") + F.col("n") - 1 + length
-    return found.join(repeated, ["near", "context"], "left_semi").select("text_id", "first", end.alias("end"))
 
+ANSWERS = "part int, kind int, chunk long, answer binary"
 
-def repeated_spans(texts: DataFrame, found: DataFrame, levels: list[Level], length: int) -> DataFrame:
-    """(text_id, spans) for each text with repeated strings; ``found``: the suffixes of ``texts``.
 
-    Spans may overlap.  The levels must hold the suffixes of all texts.
-    """
-    family = levels[0].suffixes if len(levels) == 1 else staged(_merged([x.suffixes for x in levels]), "suffix-family")
-    every, larger = _alike(found, family, length), stretch(length)
-    for size in (PIECE, 1):
-        found = staged(suffixes(texts, length, size, (larger, _bit_table(_contested(family)))), "pieces")
-        family = staged(_merged([_entries(found)]), "piece-family") if size > 1 else _merged([_entries(found)])
-        every, larger = every.unionByName(_alike(found, family, length)), size
-    return every.groupBy("text_id", "first").agg(F.max("end").alias("end")).groupBy("text_id").agg(F.collect_list(F.struct("first", "end")).alias("spans"))
-
-
-def cut(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int]:
-    """The text without the bytes of ``spans``, and the number of maximal runs removed."""
-    kept, at, runs = [], 0, 0
-    for first, end in sorted(spans):
-        if first > at or not runs:
-            kept.append(text[at:first])
-            runs += 1
-        at = max(at, end)
-    return b"".join([*kept, text[at:]]), runs
-
-
-def _cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        column = batch.column("spans")
-        bounds, values = column.offsets.to_numpy(), column.values
-        first, end = (values.field(i).to_numpy(zero_copy_only=False) for i in range(2))
-        texts = batch.column("text").to_pylist()
-        found = [cut(x, list(zip(first[a:b].tolist(), end[a:b].tolist(), strict=True))) for x, a, b in zip(texts, bounds[:-1], bounds[1:], strict=True)]
-        columns = [pa.array([len(x) for x in texts], pa.int64()), pa.array([n for _, n in found], pa.int64()), pa.array([x for x, _ in found], pa.binary())]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names=["doc_id", "n_bytes", "n_spans", "kept"])
-
-
-def without_long_repeats(docs: DataFrame, length: int = 400, batches: int = 2) -> DataFrame:
+def without_long_repeats(docs: DataFrame, length: int = 400, batches: int = 3) -> DataFrame:
     """(doc_id, n_bytes, n_spans, kept): whole texts as UTF-8 without bytes of repeated strings.
 
     All occurrences go, the first included.  n_spans counts the runs removed.
-    A null text counts as empty; texts shorter than ``length`` stay whole.  The
+    A null text counts as empty; texts shorter than ``length`` stay whole.
+    Repeated rows are repeats of each other.  Other columns are ignored.  The
     corpus enters the index in ``batches`` parts.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text")).withColumn("text_id", F.xxhash64("text"))
-    found = staged(suffixes(texts.select("text_id", "text"), length, stretch(length)), "suffixes")
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    chunks = staged(_chunks(texts), "text-chunks")
+    bits = part_bits((chunks.agg(F.sum("n_bytes")).first()[0] or 0) // BYTES_PER_HASH)
+
+    def suffixes(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in short_batches(rows, 1):
+            state = _compared(row, None, 0, length)
+            yield cut_list(row["chunk"][0].as_py(), 0, state.hashes, state.counts, bits)
+
+    asked = staged(chunks.mapInArrow(suffixes, LISTS), "suffixes")
     levels: list[Level] = []
     for number in range(batches):
-        levels = add_batch(levels, found.where(F.pmod("text_id", F.lit(batches)) == number))
-    spans = repeated_spans(texts.select("text_id", "text"), found, levels, length)
-    none = F.array().cast("array<struct<first: bigint, end: bigint>>")
-    joined = texts.join(spans, "text_id", "left").select("doc_id", "text", F.coalesce("spans", none).alias("spans"))
-    return joined.mapInArrow(_cut_texts, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_bytes long, n_spans long, kept binary")
+        levels = add_batch(levels, asked.where(F.pmod("chunk", F.lit(batches)) == number), bits)
+    scanned = asked
+    for level in levels:
+        scanned = scanned.unionByName(level.lists)
+    told = staged(by_part(scanned, bits, _totals, ANSWERS), "repeats")
+
+    def closer(rounds: int):
+        def ask(chunk: pa.Table, rows: pa.Table) -> pa.Table:
+            state = _compared(chunk, rows, rounds, length)
+            return pa.Table.from_batches([cut_list(chunk["chunk"][0].as_py(), rounds, state.hashes, state.counts, bits)])
+
+        return ask
+
+    for rounds in (1, 2):
+        asked = chunks.groupBy("chunk").cogroup(told.groupBy("chunk")).applyInArrow(closer(rounds), LISTS)
+        told = told.unionByName(staged(by_part(asked, bits, _totals, ANSWERS), "repeats"))
+
+    def cut(chunk: pa.Table, rows: pa.Table) -> pa.Table:
+        state, at, parts = _compared(chunk, rows, 3, length), 0, []
+        ids = chunk["doc_ids"].combine_chunks().flatten()
+        for block, gone in zip(state.blocks, state.repeated, strict=True):
+            kept = np.concatenate(([0], np.cumsum(block.per_text(~gone)))).astype(np.int32)
+            left = pa.Array.from_buffers(pa.binary(), block.n_texts, [None, pa.py_buffer(kept), pa.py_buffer(block.data[~gone])])
+            columns = [ids[at : at + block.n_texts], pa.array(np.diff(block.bounds)), pa.array(np.bincount(block.runs(gone)[0], minlength=block.n_texts)), left]
+            parts.append(pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_bytes", "n_spans", "kept"]))
+            at += block.n_texts
+        return pa.Table.from_batches(parts)
+
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_bytes long, n_spans long, kept binary"
+    return chunks.groupBy("chunk").cogroup(told.groupBy("chunk")).applyInArrow(cut, schema)

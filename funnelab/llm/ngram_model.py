@@ -21,12 +21,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from funnelab.llm.exchange import LISTS, Lists, added_up, answers, by_part, cut_list, joined_answers, packed, part_bits, unpacked
 from funnelab.llm.labelled import fold
 from funnelab.llm.words import TextBlock, short_batches, text_blocks
 from funnelab.session import staged
 
-#: Tokens to a chunk, and to a part, about.
-CHUNK_TOKENS = PART_TOKENS = 1 << 20
+#: Tokens to a chunk, about.
+CHUNK_TOKENS = 1 << 19
 #: Filter entries that are set at once.
 SLICE = 1 << 16
 BITS_PER_ENTRY, PROBES = 24, 4
@@ -86,16 +87,6 @@ def count_levels(n: np.ndarray) -> np.ndarray:
     return np.frexp(n.astype(float))[1].astype(np.uint8)
 
 
-def packed(numbers: np.ndarray) -> bytes:
-    """Numbers as bytes, all first bytes before all second ones: sorted or small numbers compress well so."""
-    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
-
-
-def unpacked(data: bytes, kind: type) -> np.ndarray:
-    size = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
-
-
 def _chunks(texts: DataFrame) -> DataFrame:
     """(chunk, doc_ids, held_out, n_tokens, size, words, tokens): successive texts as places in a sorted list of their words."""
     kind = texts.schema["doc_id"].dataType.simpleString()
@@ -138,7 +129,7 @@ def _grams(words: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def _asked(chunks: DataFrame, bits: int) -> DataFrame:
-    """(part, kind, chunk, grams, counts): the words and pairs of each chunk with their training counts, by the first ``bits`` bits."""
+    """The words and pairs of each chunk with their counts in training texts."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in short_batches(batches, 1):
@@ -147,58 +138,28 @@ def _asked(chunks: DataFrame, bits: int) -> DataFrame:
             training = np.repeat(~held_out, n)
             pairs, index = _grams(words, place)
             for kind, grams, own in ((WORDS, words, place), (PAIRS, pairs, index)):
-                counts = np.bincount(own[training], minlength=len(grams)).astype(np.uint32)
-                first = np.array([i << 64 - bits for i in range(1 << bits)], np.uint64) if bits else np.zeros(1, np.uint64)
-                cuts = [*np.searchsorted(grams, first).tolist(), len(grams)]
-                parts = [i for i in range(1 << bits) if cuts[i] < cuts[i + 1]]
-                columns = [pa.array(parts, pa.int32()), pa.array([kind] * len(parts), pa.int32()), pa.array(batch.column("chunk").to_pylist() * len(parts), pa.int64())]
-                columns += [pa.array([packed(x[cuts[i] : cuts[i + 1]]) for i in parts], pa.binary()) for x in (grams, counts)]
-                yield pa.RecordBatch.from_arrays(columns, names=["part", "kind", "chunk", "grams", "counts"])
+                yield cut_list(batch.column("chunk")[0].as_py(), kind, grams, np.bincount(own[training], minlength=len(grams)), bits)
 
-    return chunks.mapInArrow(scan, "part int, kind int, chunk long, grams binary, counts binary")
+    return chunks.mapInArrow(scan, LISTS)
 
 
-def _told(asked: DataFrame, parts: int) -> DataFrame:
-    """(part, kind, chunk, answer, n, types, singles): total counts of words, and count levels of pairs, for each list of ``asked``.
+def _told(part: int, kind: int, lists: Lists) -> pa.RecordBatch:
+    """Total counts of words, and count levels of pairs, for each list.
 
-    The last three sum up a part's training words, in one of its rows.
+    The last three columns sum up the part's training words, in one row.
     """
-
-    def answers(key: tuple[int, int], rows: list[tuple[int, bytes, bytes]]) -> Iterator[pa.RecordBatch]:
-        lists = [unpacked(grams, np.uint64) for _, grams, _ in rows]
-        every, index = np.unique(np.concatenate(lists), return_inverse=True)
-        totals = np.bincount(index, np.concatenate([unpacked(counts, np.uint32) for _, _, counts in rows])).astype(np.uint64)
-        sums = [0, 0, 0]
-        if key[1] == WORDS:
-            cuts = np.cumsum([len(x) for x in lists])[:-1]
-            told = np.split(totals[index], cuts)
-            sums = [int(totals.sum()), int((totals > 0).sum()), int((totals == 1).sum())]
-        else:
-            levels = count_levels(totals)
-            model = CountFilter(int(levels.sum()))
-            model.add(every, levels)
-            told = [model.levels(x) for x in lists]
-        n = len(rows)
-        columns = [pa.array([x] * n, pa.int32()) for x in key]
-        columns += [pa.array([chunk for chunk, _, _ in rows], pa.int64()), pa.array([packed(x) for x in told], pa.binary())]
-        columns += [pa.array([x] + [0] * (n - 1), pa.int64()) for x in sums]
-        yield pa.RecordBatch.from_arrays(columns, names=["part", "kind", "chunk", "answer", "n", "types", "singles"])
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows come in order of part and kind; one that goes on in the next batch waits for it."""
-        key, rows = None, []
-        for batch in short_batches(batches, 100):
-            for part, kind, chunk, grams, counts in zip(*(batch.column(i).to_pylist() for i in range(5)), strict=True):
-                if (part, kind) != key and rows:
-                    yield from answers(key, rows)
-                    rows = []
-                key = part, kind
-                rows.append((chunk, grams, counts))
-        if rows:
-            yield from answers(key, rows)
-
-    dealt = asked.repartition(parts, "part").sortWithinPartitions("part", "kind")
-    return dealt.mapInArrow(scan, "part int, kind int, chunk long, answer binary, n long, types long, singles long")
+    every, totals = added_up(lists)
+    sums = [0, 0, 0]
+    if kind == WORDS:
+        told = [totals[np.searchsorted(every, grams)] for _, grams, _ in lists]
+        sums = [int(totals.sum()), int((totals > 0).sum()), int((totals == 1).sum())]
+    else:
+        levels = count_levels(totals)
+        model = CountFilter(int(levels.sum()))
+        model.add(every, levels)
+        told = [model.levels(grams) for _, grams, _ in lists]
+    extra = {name: pa.array([x] + [0] * (len(lists) - 1), pa.int64()) for name, x in zip(("n", "types", "singles"), sums, strict=True)}
+    return pa.RecordBatch.from_pydict(answers(part, kind, [chunk for chunk, _, _ in lists], told) | extra)
 
 
 def language_scores(docs: DataFrame, held_out: int = 1) -> DataFrame:
@@ -214,18 +175,16 @@ def language_scores(docs: DataFrame, held_out: int = 1) -> DataFrame:
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"), (fold(F.col("doc_id")) == held_out).alias("held_out"))
     chunks = staged(_chunks(texts), "text-chunks")
     size = chunks.agg(F.sum("size")).first()[0] or 0
-    bits = (size // PART_TOKENS).bit_length()
-    told = staged(_told(_asked(chunks, bits), 1 << bits), "ngram-counts")
+    bits = part_bits(size)
+    told = staged(by_part(_asked(chunks, bits), bits, _told, "part int, kind int, chunk long, answer binary, n long, types long, singles long"), "ngram-counts")
     n, types, singles = (x or 0 for x in told.agg(F.sum("n"), F.sum("types"), F.sum("singles")).first())
     # Unseen words are taken to be as many, and each as likely, as words seen once.
     mass = n + max(singles, 1)
 
-    def score(own: pa.Table, answers: pa.Table) -> pa.Table:
+    def score(own: pa.Table, rows: pa.Table) -> pa.Table:
         words, place = unpacked(own["words"][0].as_py(), np.uint64), unpacked(own["tokens"][0].as_py(), np.uint32)
-        answers = answers.sort_by([("kind", "ascending"), ("part", "ascending")])
-        told = list(zip(answers["kind"].to_pylist(), answers["answer"].to_pylist(), strict=True))
-        counts = np.concatenate([unpacked(x, np.uint64) for kind, x in told if kind == WORDS]).astype(float)[place]
-        levels = np.concatenate([unpacked(x, np.uint8) for kind, x in told if kind == PAIRS])[_grams(words, place)[1]]
+        counts = joined_answers(rows, WORDS, np.uint64).astype(float)[place]
+        levels = joined_answers(rows, PAIRS, np.uint8)[_grams(words, place)[1]]
         joint, before = np.where(levels > 0, np.exp2(levels - 1.0), 0.0), np.roll(counts, 1)
         after = np.divide(joint, np.maximum(before, joint), out=np.zeros(len(joint)), where=joint > 0)
         base = np.log10(counts + 0.5) - np.log10(n + 0.5 * (types + 1))
@@ -237,5 +196,4 @@ def language_scores(docs: DataFrame, held_out: int = 1) -> DataFrame:
         return pa.Table.from_arrays(columns, names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    answers = told.select("chunk", "kind", "part", "answer")
-    return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(score, schema)
+    return chunks.groupBy("chunk").cogroup(told.select("chunk", "kind", "part", "answer").groupBy("chunk")).applyInArrow(score, schema)

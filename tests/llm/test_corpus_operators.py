@@ -10,7 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from funnelab.llm import decontamination, licences, lines, long_repeats, mixing, ngram_model, quality_net, quality_rules, simhash, toxicity
+from funnelab.llm import decontamination, exchange, licences, lines, long_repeats, mixing, ngram_model, quality_net, quality_rules, simhash, toxicity
 from funnelab.llm.components import components
 from funnelab.llm.cuckoo import CuckooFilter
 
@@ -218,7 +218,7 @@ def test_language_scores_have_an_exact_base(docs):
 def test_every_pair_counts_for_the_score(docs, monkeypatch, size):
     """Counts of pairs are rounded down to powers of two; chunks and parts of any size give the same."""
     monkeypatch.setattr(ngram_model, "CHUNK_TOKENS", size)
-    monkeypatch.setattr(ngram_model, "PART_TOKENS", size * 4)
+    monkeypatch.setattr(exchange, "PART_SIZE", size * 4)
     own = [(i, [*t.encode().lower().split(), b"\n"]) for i, t in texts(docs)]
     train = Counter(w for i, ws in own if i is None or crc32(str(i).encode()) % 5 != 1 for w in ws)
     mass = sum(train.values()) + max(1, sum(n == 1 for n in train.values()))
@@ -267,7 +267,10 @@ def test_every_notice_in_a_text_is_found():
         assert index.matches(text.split(), b" " + text + b" ") == wanted
 
 
-def test_long_repeats_match_brute_force(docs):
+@pytest.mark.parametrize("size", [1 << 21, 3000])
+def test_long_repeats_match_brute_force(docs, monkeypatch, size):
+    monkeypatch.setattr(long_repeats, "CHUNK_BYTES", size)
+    monkeypatch.setattr(exchange, "PART_SIZE", size // 8)
     length, own = 100, [(i, t.encode()) for i, t in texts(docs)]
     seen = Counter(t[s : s + length] for _, t in own for s in range(len(t) - length + 1))
     wanted = []
@@ -283,6 +286,15 @@ def test_long_repeats_match_brute_force(docs):
         assert sorted((r.doc_id or 0, r.n_bytes, r.n_spans, bytes(r.kept)) for r in rows) == sorted(wanted)
 
 
+def test_a_new_batch_leaves_larger_levels_alone(docs):
+    lists = docs.sparkSession.createDataFrame([], exchange.LISTS)
+    levels = []
+    for sizes in ([1], [2], [2, 1], [4], [4, 1]):
+        before, levels = levels, long_repeats.add_batch(levels, lists, 0)
+        assert [x.batches for x in levels] == sizes
+        assert levels[0] is before[0] if len(levels) > 1 else True
+
+
 @pytest.mark.parametrize("run", [
     mixing.mix_report, mixing.mix_sources, simhash.one_of_each_group, ngram_model.language_scores, licences.licence_report, long_repeats.without_long_repeats,
     lambda d: lines.drop_shared_lines(d, lines.add_documents(lines.empty_index(d.sparkSession, 10), d)),
