@@ -18,12 +18,15 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from funnelab.llm.cuckoo import CuckooFilter
 from funnelab.llm.words import short_batches
 from funnelab.session import staged
 
 KEY = ["key_high", "key_low"]
+#: Frequent lines to a shard, at most about.
+SHARD_LINES = 1 << 20
 #: Filters up to this size are sent to every executor; larger ones give way to a join on the counts.
 BROADCAST_BYTES = 64 << 20
 LOW = (1 << 64) - 1
@@ -62,7 +65,10 @@ def _line_documents(docs: DataFrame) -> DataFrame:
 
 
 def empty_index(spark: SparkSession, min_docs: int, shards: int = 16) -> LineIndex:
-    """An index without documents that drops lines found in ``min_docs`` documents or more."""
+    """An index without documents that drops lines found in ``min_docs`` documents or more.
+
+    It gets more ``shards`` when it has too many frequent lines for them.
+    """
     counts = spark.createDataFrame([], "key_high long, key_low long, n_docs long, shard int")
     return LineIndex(counts, spark.createDataFrame([], "shard int, marks binary"), min_docs, shards)
 
@@ -92,12 +98,18 @@ def _changed(index: LineIndex, docs: DataFrame, sign: int) -> LineIndex:
         _line_documents(docs).select(*KEY, F.lit(0).alias("was"), (F.col("n_docs") * sign).alias("change"))
     )
     merged = both.groupBy(*KEY).agg(F.sum(was).alias("was"), F.sum(was + change).alias("n_docs"))
-    merged = staged(merged.withColumn("shard", F.pmod("key_low", F.lit(index.shards)).cast("int")), "line-counts")
+    merged = staged(merged, "line-counts")
     before, now = F.col("was") >= index.min_docs, F.col("n_docs") >= index.min_docs
-    crossed = merged.where(before != now).select("shard", "key_high", now.alias("entered"))
-    filters = index.filters.groupBy("shard").cogroup(crossed.groupBy("shard")).applyInPandas(_update_shard, "shard int, marks binary")
-    counts = merged.where("n_docs > 0").select(*KEY, "n_docs", "shard")
-    return LineIndex(counts, staged(filters, "line-filters"), index.min_docs, index.shards)
+    shards, filters, crossed = index.shards, index.filters, merged.where(before != now)
+    needed = merged.where(now).count() // SHARD_LINES
+    if needed >= shards:
+        # All frequent lines enter the filters of new shards, twice as many as needed for now.
+        shards, filters, crossed = 2 * needed + 2, filters.where("false"), merged.where(now)
+    shard = F.pmod("key_low", F.lit(shards)).cast("int").alias("shard")
+    crossed = crossed.select(shard, "key_high", now.alias("entered"))
+    filters = filters.groupBy("shard").cogroup(crossed.groupBy("shard")).applyInPandas(_update_shard, "shard int, marks binary")
+    counts = merged.where("n_docs > 0").select(*KEY, "n_docs", shard)
+    return LineIndex(counts, staged(filters, "line-filters"), index.min_docs, shards)
 
 
 def add_documents(index: LineIndex, docs: DataFrame) -> LineIndex:
@@ -110,13 +122,13 @@ def delete_documents(index: LineIndex, docs: DataFrame) -> LineIndex:
     return _changed(index, docs, -1)
 
 
-def _without_lines(shared: Callable[[np.ndarray, list[int]], np.ndarray] | None) -> Callable:
-    """Drops lines from ``text``: those that ``shared`` tells from their hashes, or the ones that a row lists itself."""
+def _without_lines(shared: Callable[[np.ndarray, list[int]], np.ndarray] | None, listing: str = "") -> Callable:
+    """Drops lines from ``text``: those that ``shared`` tells from their hashes, or the ones in a row's column ``listing``."""
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in short_batches(batches):
             at = batch.schema.get_field_index("text")
-            listed = None if shared else batch.column("shared_lines").to_pylist()
+            listed = None if shared else batch.column(listing).to_pylist()
             texts, n_lines, n_dropped = [], [], []
             for row, text in enumerate(batch.column(at).cast(pa.binary()).to_pylist()):
                 lines = (text or b"").split(b"\n")
@@ -130,7 +142,7 @@ def _without_lines(shared: Callable[[np.ndarray, list[int]], np.ndarray] | None)
                 n_lines.append(len(lines))
                 n_dropped.append(len(lines) - len(stay))
                 texts.append(text if text is None or len(stay) == len(lines) else b"\n".join(stay))
-            columns = {n: batch.column(n) for n in batch.schema.names if n not in ("shared_lines", "n_lines", "n_dropped")}
+            columns = {n: batch.column(n) for n in batch.schema.names if n not in (listing, "n_lines", "n_dropped")}
             columns |= {"text": pa.array(texts, pa.binary()).cast(pa.string()), "n_lines": pa.array(n_lines, pa.int64()), "n_dropped": pa.array(n_dropped, pa.int64())}
             yield pa.RecordBatch.from_pydict(columns)
 
@@ -177,8 +189,7 @@ def drop_shared_lines(docs: DataFrame, index: LineIndex, broadcast_bytes: int =
     shared lines by a join with the counts.
     """
     extra = {"n_lines", "n_dropped"}
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name not in extra)
-    schema = f"{fields}, n_lines long, n_dropped long"
+    schema = T.StructType([f for f in docs.schema if f.name not in extra] + [T.StructField(c, T.LongType()) for c in ("n_lines", "n_dropped")])
     size = index.filters.agg(F.coalesce(F.sum(F.octet_length("marks")), F.lit(0))).first()[0]
     if size <= broadcast_bytes:
         filters: dict[int, list[CuckooFilter]] = {}
@@ -189,10 +200,11 @@ def drop_shared_lines(docs: DataFrame, index: LineIndex, broadcast_bytes: int =
     text_id = F.xxhash64("text")
     lines = docs.select(text_id.alias("text_id"), F.col("text").cast("binary").alias("text")).mapInArrow(_lines_of_texts, "text_id long, key_high long, key_low long")
     frequent = index.counts.where(F.col("n_docs") >= index.min_docs).select(*KEY)
-    shared: Column = F.collect_set(F.struct(*KEY)).alias("shared_lines")
+    listing = max(docs.columns, key=len) + "_lines"
+    shared: Column = F.collect_set(F.struct(*KEY)).alias(listing)
     listed = lines.distinct().join(frequent, KEY, "left_semi").groupBy("text_id").agg(shared)
-    rows = docs.select(F.struct("*").alias("row"), text_id.alias("text_id")).join(listed, "text_id", "left").select("row.*", "shared_lines")
-    return rows.mapInArrow(_without_lines(None), schema)
+    rows = docs.select(F.struct("*").alias("row"), text_id.alias("text_id")).join(listed, "text_id", "left").select("row.*", F.col(f"`{listing}`"))
+    return rows.mapInArrow(_without_lines(None, listing), schema)
 
 
 def _lines_of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

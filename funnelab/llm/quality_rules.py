@@ -15,7 +15,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from funnelab.llm.labelled import first_by_hash
 from funnelab.llm.words import SubstringHash, TextBlock, gram_hashes, short_batches, text_blocks
 from funnelab.session import staged
 
@@ -86,8 +88,8 @@ def with_counts(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.StructArray.from_arrays(columns, names=list(COUNTS))], names=["row", "counts"])
 
     rows = docs.select(F.struct("*").alias("row"))
-    counts = ", ".join(f"{c}: bigint" for c in COUNTS)
-    return rows.mapInArrow(scan, f"row {rows.schema['row'].dataType.simpleString()}, counts struct<{counts}>")
+    counts = T.StructType([T.StructField(c, T.LongType()) for c in COUNTS])
+    return rows.mapInArrow(scan, T.StructType([*rows.schema.fields, T.StructField("counts", counts)]))
 
 
 @dataclass(frozen=True)
@@ -199,14 +201,19 @@ def learned_rejection(counted: DataFrame, labels: DataFrame) -> Column:
     hash of their ids.  Without labels of both kinds there are no rules.
     """
     known = labels.where("quality in (0, 1)").select("doc_id", "quality")
-    sample = counted.where(~base_failed()).join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELLED)
+    sample = first_by_hash(counted.where(~base_failed()).join(known, "doc_id"), MAX_LABELLED)
     rows = sample.select("quality", *(F.col(f"counts.{c}").alias(c) for c in COUNTS)).toPandas()
     values = {name: np.nan_to_num(rows[a].to_numpy(float) / np.maximum(rows[b].to_numpy(float), 1)) for name, (a, b) in RATIOS.items()}
     return rules_column(learn_rules(values, rows["quality"].to_numpy() == 0))
 
 
 def quality_report(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """(doc_id, counts, base_failed, rule, kept) for each document; rule: the number of the rule that rejects it."""
+    """(doc_id, counts, base_failed, rule, kept) for each row of ``docs``; rule: the number of the rule that rejects it.
+
+    A null or empty text has no words and fails the base rules.  Repeated rows
+    are judged alike, rows without an id by their text as well; other columns
+    are ignored.
+    """
     counted = staged(with_counts(docs.select("doc_id", "text")).select("row.doc_id", "counts"), "text-counts")
     rule = learned_rejection(counted, labels)
     judged = counted.withColumns({"base_failed": base_failed(), "rule": rule})
@@ -214,7 +221,10 @@ def quality_report(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that neither the base rules nor the learned rules reject, with all their columns."""
+    """The documents that neither the base rules nor the learned rules reject, with all their columns, whatever their names.
+
+    Null and empty texts go.  Repeated rows all stay or all go; ids may be null.
+    """
     counted = staged(with_counts(docs.select("doc_id", "text")).select("row.doc_id", "counts"), "text-counts")
     rule = learned_rejection(counted, labels)
     return with_counts(docs).where(~base_failed() & rule.isNull()).select("row.*")

@@ -160,6 +160,8 @@ def toxicity_report(docs: DataFrame, labels: DataFrame, held_out: int = 0) -> Da
     """(doc_id, held_out, score, predicted, n_passages) for every whole text.
 
     score is the probability of a toxic label; a null text counts as empty.
+    Repeated rows get the same score each, rows without an id are scored by
+    their text like any other, and other columns are ignored.
     Without labels of both kinds every text gets the one label seen, or 0.
     """
     model = learn_toxicity(docs, labels, held_out)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from funnelab.llm import decontamination, exchange, licences, lines, long_repeats, mixing, ngram_model, quality_net, quality_rules, simhash, toxicity
 from funnelab.llm.components import components
 from funnelab.llm.cuckoo import CuckooFilter
+from funnelab.llm.labelled import first_by_hash
 
 WORDS = [a + b for a in ("ba", "ke", "mi", "no", "ru", "sé") for b in ("lo", "ta", "vi", "zu", "ne", "po", "x")]
 SCHEMA = "doc_id long, text string, source string, size int, `row` string"
@@ -72,6 +73,22 @@ def test_lines_are_dropped_and_deletion_restores_them(spark):
     assert lines.drop_shared_lines(table, again).agg(F.sum("n_dropped")).first()[0] == 9
 
 
+def test_line_index_grows_by_shards(spark, monkeypatch):
+    monkeypatch.setattr(lines, "SHARD_LINES", 8)
+    table = spark.createDataFrame([(i, "\n".join(f"line {j}" for j in range(50 * (1 + i // 3)))) for i in range(6)], "doc_id long, text string")
+    index = lines.add_documents(lines.empty_index(spark, min_docs=3, shards=2), table.where("doc_id < 3"))
+    assert index.shards > 2 and lines.drop_shared_lines(table, index).agg(F.sum("n_dropped")).first()[0] == 6 * 50
+    index = lines.add_documents(index, table.where("doc_id >= 3"))
+    assert index.filters.count() > 8 and lines.drop_shared_lines(table, index).agg(F.sum("n_dropped")).first()[0] == 3 * 50 + 3 * 100
+
+
+def test_first_rows_by_hash_are_a_stable_sample(spark):
+    rows = spark.range(5000).withColumnRenamed("id", "doc_id")
+    wanted = [r.doc_id for r in rows.orderBy(F.xxhash64("doc_id")).limit(300).collect()]
+    assert [r.doc_id for r in first_by_hash(rows, 300).collect()] == wanted
+    assert first_by_hash(rows.limit(5), 300).count() == 5
+
+
 def test_cuckoo_filter_forgets_only_what_is_removed():
     hashes = np.random.default_rng(1).integers(0, 1 << 63, 3000, np.uint64)
     filled = CuckooFilter.sized_for(3000)
