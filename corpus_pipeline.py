@@ -3,6 +3,10 @@
 Low-quality documents go first, then lines that many documents share, near
 duplicates and documents that hold benchmark items.  What is left is mixed by
 source.  Each stage works on all that the one before it kept.
+
+Every stage keeps all columns, whatever their names.  Documents with a null or
+empty text go in the first stage.  Repeated rows are near duplicates of each
+other, so one of them stays; rows without an id are never taken for duplicates.
 """
 
 from __future__ import annotations
