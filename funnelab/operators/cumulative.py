@@ -1,4 +1,4 @@
-"""The experiment report as of the end of every day, from one pass over the events.
+"""The experiment report as of the end of every day, without computing it anew for each.
 
 Recomputing the report for each of N days would read the events N times.
 Instead, each event id is dated by its first appearance, each user's funnel

@@ -1,4 +1,4 @@
-"""Following users through the funnel in order: who reaches each step, and how long it takes.
+"""Following users through the funnel: who reaches each step in order, how long it takes, and where visits end.
 
 A user's events are split by the hour.  For each hour and each step that a user
 may be waiting for, one sorted pass finds how far the user gets within that
@@ -67,3 +67,35 @@ def time_to_convert(events: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataF
     keys = [*ARM_KEYS, "step"]
     users = reached.groupBy(*keys).agg(F.count_if("_there").alias("users"))
     return users.join(exact_medians(reached, keys, "_waited"), keys, "left").select(*keys, "users", (F.col("median") / 1e6).alias("median_seconds"))
+
+
+def visit_exits(events: DataFrame, spec: FunnelSpec = DEFAULT_SPEC, gap_minutes: int = 30) -> DataFrame:
+    """(experiment, arm, step, visits, exits): visits with a row of each step, and those that end with it.
+
+    A visit ends when a user does nothing for more than ``gap_minutes``.  Of
+    steps at the same time the later one in the funnel counts as the last.  Rows
+    with a NULL key or time, or with another event name, are left out.
+
+    Rows are first joined to pieces of visits within each hour, of which an
+    hour holds a few at most, and then the pieces to visits.
+    """
+    number = F.array_position(F.array(*map(F.lit, spec.steps)), F.col("event_name"))
+    used = events.where(" and ".join(f"{c} is not null" for c in (*USER_KEYS, "event_ts"))).where(F.col("event_name").isin(*spec.steps))
+    rows = used.select(*USER_KEYS, number.alias("_step"), F.unix_micros("event_ts").alias("_t")).withColumn("_hour", F.expr(f"_t div {MICROS_PER_HOUR}"))
+
+    def numbered(rows: DataFrame, keys: list[str], start: str, end: str) -> DataFrame:
+        """Names each row's visit by the time of the last row that came after a gap; rows at the same time share it."""
+        order = Window.partitionBy(*keys).orderBy(start, end)
+        gap = F.col(start) - F.lag(end).over(order) > gap_minutes * 60_000_000
+        fresh = rows.withColumn("_fresh", F.when(F.coalesce(gap, F.lit(True)), F.col(start)))
+        return fresh.withColumn("_visit", F.max("_fresh").over(order)).drop("_fresh")
+
+    hourly = [*USER_KEYS, "_hour"]
+    pieces = numbered(rows, hourly, "_t", "_t").groupBy(*hourly, "_visit").agg(
+        F.min("_t").alias("_start"), F.max("_t").alias("_end"), F.bit_or(F.expr("shiftleft(1, cast(_step as int))")).alias("_steps"), F.max(F.struct("_t", "_step")).alias("_last")
+    )
+    visits = numbered(pieces.drop("_visit"), list(USER_KEYS), "_start", "_end").groupBy(*USER_KEYS, "_visit").agg(F.bit_or("_steps").alias("_steps"), F.max("_last").alias("_last"))
+    each = visits.select(*ARM_KEYS, "_steps", "_last", F.posexplode(F.array(*map(F.lit, spec.steps))).alias("_place", "step"))
+    return each.groupBy(*ARM_KEYS, "step").agg(
+        F.count_if(F.expr("getbit(_steps, _place + 1) = 1")).alias("visits"), F.count_if(F.col("_last._step") == F.col("_place") + 1).alias("exits")
+    )

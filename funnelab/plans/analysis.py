@@ -14,7 +14,7 @@ from funnelab.operators import effects
 from funnelab.operators import funnel as fn
 from funnelab.operators import linearized as lin
 from funnelab.operators import report as rp
-from funnelab.operators.journeys import time_to_convert
+from funnelab.operators.journeys import time_to_convert, visit_exits
 from funnelab.operators.overlap import experiment_overlap
 from funnelab.sources.store import read_events, read_table
 from funnelab.sources.tables import publish_results
@@ -133,3 +133,18 @@ def time_to_convert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def experiment_overlap_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of experiments that share users, with a test that their arms are independent."""
     return experiment_overlap(read_events(spark, tables_dir))
+
+
+def visit_exits_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """At which funnel step the visits of each arm end."""
+    return visit_exits(read_events(spark, tables_dir))
+
+
+def sequential_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The day on which each experiment's difference was settled, for results that are checked daily."""
+    return effects.sequential_report(read_events(spark, tables_dir))
+
+
+def fragile_results_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users without whom a difference would gain or lose its significance."""
+    return effects.fragile_results(read_events(spark, tables_dir))

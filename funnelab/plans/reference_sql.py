@@ -408,3 +408,14 @@ RECONCILE_FEEDS_SQL = (
     "r AS (SELECT day, EXISTS (SELECT 1 FROM c WHERE c.x = m.x AND c.u = m.u) AS found FROM m WHERE s = 'review_written') "
     "SELECT day, count(*)::BIGINT AS reviews, count_if(NOT found)::BIGINT AS orphaned, count_if(NOT found) / count(*) AS orphaned_share FROM r GROUP BY ALL"
 )
+
+_STEP_ORDER = "list_position([" + ", ".join(f"'{s}'" for s in STEP_NAMES) + "], event_name)"
+VISIT_EXITS_SQL = (
+    f"WITH e AS (SELECT DISTINCT experiment_uuid, experiment_group, user_uuid, event_name, event_ts, {_STEP_ORDER} AS k FROM funnel_events "
+    f"WHERE experiment_uuid IS NOT NULL AND experiment_group IS NOT NULL AND user_uuid IS NOT NULL AND event_ts IS NOT NULL AND {_STEP_ORDER} IS NOT NULL), "
+    "g AS (SELECT *, coalesce(event_ts - lag(event_ts) OVER w > INTERVAL 30 MINUTE, true) AS fresh FROM e WINDOW w AS (PARTITION BY experiment_uuid, experiment_group, user_uuid ORDER BY event_ts, k)), "
+    "v AS (SELECT *, sum(fresh::INT) OVER (PARTITION BY experiment_uuid, experiment_group, user_uuid ORDER BY event_ts, k ROWS UNBOUNDED PRECEDING) AS visit FROM g), "
+    "s AS (SELECT experiment_uuid, experiment_group, list(DISTINCT event_name) AS steps, arg_max(event_name, (event_ts, k)) AS last FROM v GROUP BY experiment_uuid, experiment_group, user_uuid, visit) "
+    "SELECT experiment_uuid, experiment_group, step, count_if(list_contains(steps, step))::BIGINT AS visits, count_if(last = step)::BIGINT AS exits "
+    "FROM s, (SELECT unnest([" + ", ".join(f"'{s}'" for s in STEP_NAMES) + "]) AS step) GROUP BY ALL"
+)

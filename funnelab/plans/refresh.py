@@ -26,31 +26,56 @@ from funnelab.sources.tables import (
     publish_results,
     read_events_table,
 )
-from funnelab.spec import DEFAULT_SPEC, FunnelSpec
+from funnelab.spec import DEFAULT_SPEC, EVENT_COLUMNS, FunnelSpec
 
 
-def load_landed_json(spark: SparkSession, landed_path: str, events_table: str,
-                     quarantine_path: str | None = None) -> None:
-    """Parse landed JSON lines and replace the table's partitions of their experiments."""
-    create_events_table(spark, events_table)
-    lines = landed_json.read_landed_lines(spark, landed_path)
-    classified = staged(landed_json.classify_json_lines(lines), "landed-json")
+def _landed_events(spark: SparkSession, landed_path: str, quarantine_path: str | None) -> DataFrame:
+    """The events in landed JSON lines; other lines are appended to the quarantine."""
+    classified = staged(landed_json.classify_json_lines(landed_json.read_landed_lines(spark, landed_path)), "landed-json")
     if quarantine_path:
         bad = classified.where(~F.col("valid")).select("line", F.current_timestamp().alias("quarantined_at"))
         bad.write.mode("append").parquet(quarantine_path)
-    overwrite_partitions(spark, landed_json.events_from_classified(classified), events_table)
+    return landed_json.events_from_classified(classified)
 
 
-def load_csv_batches(spark: SparkSession, csv_path: str, events_table: str, quarantine_path: str | None = None,
-                     file_glob: str = "*.csv") -> None:
-    """Validate exported CSV files and append their events to the table."""
-    create_events_table(spark, events_table)
+def _exported_events(spark: SparkSession, csv_path: str, quarantine_path: str | None, file_glob: str) -> DataFrame:
+    """The events in exported CSV files; malformed lines are appended to the quarantine."""
     lines = export_csv.read_export_lines(spark, csv_path, file_glob)
     classified = staged(export_csv.classify_lines(lines), "csv-lines")
     if quarantine_path:
         bad = export_csv.quarantined_lines(lines, classified=classified)
         bad.withColumn("quarantined_at", F.current_timestamp()).write.mode("append").parquet(quarantine_path)
-    append_events(spark, export_csv.events_from_classified(classified), events_table)
+    return export_csv.events_from_classified(classified)
+
+
+def load_landed_json(spark: SparkSession, landed_path: str, events_table: str,
+                     quarantine_path: str | None = None) -> None:
+    """Parse landed JSON lines and replace the table's partitions of their experiments."""
+    create_events_table(spark, events_table)
+    overwrite_partitions(spark, _landed_events(spark, landed_path, quarantine_path), events_table)
+
+
+def load_csv_batches(spark: SparkSession, csv_path: str, events_table: str, quarantine_path: str | None = None,
+                     file_glob: str = "*.csv") -> None:
+    """Validate exported CSV files and append their events to the table."""
+    create_events_table(spark, events_table)
+    append_events(spark, _exported_events(spark, csv_path, quarantine_path, file_glob), events_table)
+
+
+def merge_feeds(spark: SparkSession, landed_path: str, csv_path: str, events_table: str,
+                quarantine_root: str | None = None, csv_glob: str = "*.csv") -> None:
+    """Add what both feeds bring and the table doesn't hold yet; nothing stored is removed or changed.
+
+    Rows are the same if all six columns are, NULL being equal to NULL.  Each
+    new row is added once, so the order of loads doesn't matter, and running
+    the job again adds nothing.
+    """
+    create_events_table(spark, events_table)
+    json_q, csv_q = (f"{quarantine_root}/{x}" if quarantine_root else None for x in ("json_lines", "csv_lines"))
+    incoming = _landed_events(spark, landed_path, json_q).unionByName(_exported_events(spark, csv_path, csv_q, csv_glob)).distinct()
+    stored = read_events_table(spark, events_table)
+    same = [F.col(f"new.{c}").eqNullSafe(F.col(f"stored.{c}")) for c in EVENT_COLUMNS]
+    append_events(spark, incoming.alias("new").join(stored.alias("stored"), same, "left_anti"), events_table)
 
 
 def refresh_events_and_report(spark: SparkSession, landed_path: str, csv_path: str, events_table: str,

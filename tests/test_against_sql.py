@@ -53,6 +53,7 @@ JOBS = {
     "funnel_step_totals": (monitoring.funnel_step_totals_job, ref.FUNNEL_STEP_TOTALS_SQL),
     "daily_arm_conversion": (monitoring.daily_arm_conversion_job, ref.DAILY_ARM_CONVERSION_SQL),
     "time_to_convert": (analysis.time_to_convert_job, ref.TIME_TO_CONVERT_SQL),
+    "visit_exits": (analysis.visit_exits_job, ref.VISIT_EXITS_SQL),
     "experiment_overlap": (analysis.experiment_overlap_job, ref.EXPERIMENT_OVERLAP_SQL),
     "events_at_version": (monitoring.events_at_version_job, ref.EVENTS_AT_VERSION_SQL),
     "overwrite_losses": (monitoring.overwrite_losses_job, ref.OVERWRITE_LOSSES_SQL),

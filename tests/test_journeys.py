@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from conftest import T0, by_key, make_events
 from funnelab.operators.feeds import orphaned_reviews
-from funnelab.operators.journeys import step_times, time_to_convert
+from funnelab.operators.journeys import step_times, time_to_convert, visit_exits
 from funnelab.operators.medians import exact_medians
 from funnelab.operators.overlap import experiment_overlap
 from funnelab.sources import versions
@@ -34,6 +34,13 @@ def test_steps_count_in_order_only(spark):
     assert all(found["C", s]["users"] == 0 and found["C", s]["median_seconds"] is None for s in STEPS)
 
 
+def test_visits_end_after_a_gap(spark):
+    rows = visit("a", (HOME, 0), (VIEW, 30), (VIEW, 59), (HOME, 61), (CART, 91.5), (ORDER, 91.5), (HOME, 600), ("other", 620), (HOME, 640)) + visit("b", (HOME, 10), arm="C")
+    found = by_key(visit_exits(make_events(spark, rows * 2)), "experiment_group", "step")
+    assert [(found["A", s]["visits"], found["A", s]["exits"]) for s in STEPS] == [(3, 3), (1, 0), (1, 0), (1, 1), (0, 0)]
+    assert [(found["C", s]["visits"], found["C", s]["exits"]) for s in STEPS] == [(1, 1), (0, 0), (0, 0), (0, 0), (0, 0)]
+
+
 def test_one_very_busy_user(spark):
     """A user with 60,000 events over 500 hours: no array gets longer than the hours."""
     events = spark.range(60_000).select(

@@ -69,7 +69,7 @@ def test_aa_calibration_rejects_about_alpha(spark):
     out = {r["metric_name"]: r for r in calibration.aa_calibration(events, iterations=200).collect()}
     row = out["hv2pv"]
     assert row["splits"] == 200
-    assert 0.0 <= row["rejection_rate"] <= 0.15
+    assert 0.01 <= row["rejection_rate"] <= 0.15
     assert 0.3 <= row["mean_p_value"] <= 0.7
 
 
