@@ -16,9 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from funnelab.llm.notices import LICENCE_TEXTS
+
 #: Phrases that carry a label wherever they stand.
 BASE_PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
-#: (label, key phrase, notice), in words as texts are split.
+#: Short forms of notices.
 NOTICES = [
     ("mit", "mit license", "released under the mit license"),
     ("mit", "free of charge", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
@@ -30,6 +32,8 @@ NOTICES = [
     ("cc-by-sa", "cc by sa", "licensed under cc by sa 4 0"),
     ("all-rights-reserved", "all rights reserved", "copyright all rights reserved"),
 ]
+#: A notice: its label, its key phrase and its text.
+Notices = list[tuple[str, str, str]]
 #: The least part of a notice's words that must stand in place.
 MIN_SHARE = 0.5
 #: Bytes that are neither ASCII digits or letters nor part of other characters become blanks; A-Z fold to lower case.
@@ -56,8 +60,8 @@ def phrase_places(padded: bytes, phrase: str) -> list[int]:
 class NoticeIndex:
     """Postings of the words that vote for each notice, chosen by how rare they are in the corpus."""
 
-    def __init__(self, rarity: dict[bytes, float]):
-        self.notices = [(label, key.encode(), words.encode().split()) for label, key, words in NOTICES]
+    def __init__(self, rarity: dict[bytes, float], notices: Notices):
+        self.notices = [(label, key.encode(), split_words(text.encode())) for label, key, text in notices]
         self.postings: dict[bytes, list[tuple[int, int]]] = {}
         for number, (_, _, words) in enumerate(self.notices):
             silent = len(words)
@@ -85,9 +89,9 @@ class NoticeIndex:
         return found
 
 
-def word_rarity(texts: DataFrame) -> dict[bytes, float]:
+def word_rarity(texts: DataFrame, notices: Notices) -> dict[bytes, float]:
     """The inverse document frequency of every notice word over all texts (one binary column)."""
-    known = frozenset(w for _, _, words in NOTICES for w in words.encode().split())
+    known = frozenset(w for _, _, text in notices for w in split_words(text.encode()))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count: Counter = Counter()
@@ -101,16 +105,19 @@ def word_rarity(texts: DataFrame) -> dict[bytes, float]:
     return {w: float(np.log(docs.get(b"", 0) + 1) - np.log(docs.get(w, 0) + 1)) for w in known}
 
 
-def licence_report(docs: DataFrame) -> DataFrame:
+def licence_report(docs: DataFrame, notices: Notices = NOTICES + LICENCE_TEXTS) -> DataFrame:
     """Licence labels of every whole text.
 
+    ``notices`` may be any list of notices; extend the default for others.
+
     Per document: doc_id, n_words; n_base, first_word and last_word: number
     and smallest and largest start of the base phrases (null if none);
     base_labels; labels: those and the notices' labels; score: the largest
-    share of a notice found in place.  A null text has no words.
+    share of a notice found in place.  A null text has no words.  Repeated
+    rows are labelled alike, ids may be null, and other columns are ignored.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    index = NoticeIndex(word_rarity(texts.select("text")))
+    index = NoticeIndex(word_rarity(texts.select("text"), notices), notices)
 
     def label(text: bytes) -> tuple:
         words = split_words(text)

@@ -263,6 +263,24 @@ def test_licence_labels(spark):
     assert found[4].labels == "" and found[5].n_words == 0 and found[5].first_word is None
 
 
+def test_whole_notices_are_found_with_a_tenth_of_their_words_changed(spark):
+    rng, rows, wanted = np.random.default_rng(4), [], {}
+    for number, (label, key, text) in enumerate(licences.LICENCE_TEXTS):
+        words = licences.split_words(text.encode())
+        first = (b" " + b" ".join(words) + b" ").index(b" " + key.encode() + b" ")
+        phrase = range(len((b" ".join(words))[:first].split()), len((b" ".join(words))[:first].split()) + len(key.split()))
+        free = [i for i in range(len(words)) if i not in phrase]
+        for i in rng.choice(free, len(words) // 10, replace=False):
+            words[i] = b"other"
+        rows += [(number, f"{prose(number, 30)}\n{b' '.join(words).decode()}\n{prose(number, 30)}"), (100 + number, f"{prose(number, 50)} {key} {prose(number + 50, 50)}")]
+        wanted[number] = label
+    found = {r.doc_id: r for r in licences.licence_report(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(label in found[i].labels.split(",") and found[i].score >= 0.85 for i, label in wanted.items())
+    assert all(found[100 + i].labels == found[100 + i].base_labels for i in wanted)
+    own = licences.licence_report(spark.createDataFrame([(1, "You may eat this text, but not sell it.")], "doc_id long, text string"), [("edible", "may eat", "you may eat this text")])
+    assert own.first().labels == "edible"
+
+
 def test_every_notice_in_a_text_is_found():
     notices = [(label, key.split(), words.split()) for label, key, words in licences.NOTICES]
     vocabulary = sorted({w for _, _, words in notices for w in words})
@@ -280,7 +298,7 @@ def test_every_notice_in_a_text_is_found():
                 if share >= licences.MIN_SHARE and f" {' '.join(key)} " in here:
                     wanted[label] = max(wanted.get(label, 0), share)
         text = " ".join(words).encode()
-        index = licences.NoticeIndex({w.encode(): float(rng.random()) for w in vocabulary})
+        index = licences.NoticeIndex({w.encode(): float(rng.random()) for w in vocabulary}, licences.NOTICES)
         assert index.matches(text.split(), b" " + text + b" ") == wanted
 
 
