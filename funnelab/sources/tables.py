@@ -21,6 +21,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from funnelab.spec import EVENT_COLUMNS, EVENT_DDL, EVENT_SCHEMA, RESULT_SCHEMA
 
@@ -211,10 +212,18 @@ def publish_results(
     folder stays until the owner of the location removes it.  An existing table
     keeps its format.
     """
+    return publish_table(spark, report, name, RESULT_SCHEMA, location, fmt)
+
+
+def publish_table(
+    spark: SparkSession, results: DataFrame, name: str, schema: T.StructType | str, location: str | None = None, fmt: str = "parquet"
+) -> DataFrame:
+    """Replace a small table of results with any schema, as ``publish_results`` does for reports."""
     parts = _split_name(name)
     if len(parts) > 1:
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quote(parts[:-1])}")
-    rows = report.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in RESULT_SCHEMA.fields])
+    fields = T.StructType.fromDDL(schema).fields if isinstance(schema, str) else schema.fields
+    rows = results.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in fields])
     if not location:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         location = warehouse.rstrip("/") + "/" + "/".join(parts)
@@ -225,7 +234,7 @@ def publish_results(
     if exists:
         spark.sql(f"ALTER TABLE {_quote(parts)} SET LOCATION '{folder}'")
     else:
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in RESULT_SCHEMA.fields)
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
         spark.sql(f"CREATE TABLE {_quote(parts)} ({columns}) USING {fmt} LOCATION '{folder}'")
     spark.catalog.refreshTable(name)
     return spark.table(name)

@@ -11,9 +11,9 @@ import uuid
 import pytest
 
 from conftest import GOLDEN, T0, expand, make_events
-from funnelab.operators.funnel import user_funnel
+from funnelab.operators.funnel import arm_conversion, user_funnel
 from funnelab.sources import tables
-from funnelab.streaming import event_sink, funnel_stream, landing
+from funnelab.streaming import event_sink, funnel_stream, landing, live_conversion
 
 
 def message(number, data, at=0):
@@ -116,3 +116,26 @@ def test_live_funnel_reads_broker_payloads(spark, scratch):
     funnel_stream.start_funnel_stream(events, log, checkpoint).awaitTermination()
     wanted = user_funnel(make_events(spark, rows))
     assert sorted(map(str, funnel_stream.current_funnel(spark, log).collect())) == sorted(map(str, wanted.collect()))
+
+
+def test_live_conversion_equals_that_of_both_feeds(spark, scratch):
+    source, folder, checkpoint = (os.path.join(scratch, x) for x in ("messages", "live", "checkpoint"))
+    rows = [*expand(GOLDEN), ("z", "other", "only", "A", None, T0), (None, "order_placed", "e1", "Z", "u", T0)]
+    names = ("event_uuid", "event_name", "experiment_uuid", "experiment_group", "user_uuid")
+    texts = [json.dumps(dict(zip(names, row[:5], strict=True))) for row in rows]
+    # Every third event is exported, some come by both feeds, and one in both batches.
+    exported, name = make_events(spark, rows[::3]), f"funnelab_test.live_{uuid.uuid4().hex[:8]}"
+
+    def drain():
+        messages = landing.message_stream(spark, source, options={"maxFilesPerTrigger": 1})
+        live_conversion.start_live_conversion(exported, messages, folder, checkpoint, name, os.path.join(scratch, "results")).awaitTermination()
+        spark.catalog.refreshTable(name)
+        return sorted(map(str, spark.table(name).collect()))
+
+    deliver(spark, source, [message(i, text) for i, text in enumerate(texts[::2])] + [message(999, "{")])
+    deliver(spark, source, [message(i, text) for i, text in enumerate(texts[:7])])
+    half = [row for i, row in enumerate(rows) if i % 3 == 0 or i % 2 == 0 or i < 7]
+    assert drain() == sorted(map(str, arm_conversion(user_funnel(make_events(spark, half))).collect()))
+    deliver(spark, source, [message(1000 + i, text) for i, text in enumerate(texts)])
+    assert drain() == sorted(map(str, arm_conversion(user_funnel(make_events(spark, rows))).collect()))
+    assert [r.bad for r in spark.read.parquet(f"{folder}/quarantine").collect()] == ["{"]
