@@ -13,18 +13,17 @@ versions need no replay of each.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from funnelab.session import staged
 from funnelab.spec import EVENT_COLUMNS
 
 
-def row_lifetimes(commits: DataFrame, writes: DataFrame) -> DataFrame:
-    """The rows of committed writes with their ``operation`` and ``until``.
+def _with_ends(commits: DataFrame, writes: DataFrame, how: str) -> DataFrame:
+    """Joins each row with its write's ``operation`` and with ``until``, the version that replaced it (NULL if none did).
 
-    ``until`` is the version that replaced the row, or NULL if none did.  It is
-    worked out on a table with one row per version and experiment, which is
-    then joined to the rows.
+    Both are worked out on a table with one row per version and experiment.
     """
     committed = commits.where(F.col("operation").isin("append", "overwrite")).select("version", "operation")
     contents = writes.select("version", "experiment_uuid").distinct().join(committed, "version")
@@ -33,7 +32,12 @@ def row_lifetimes(commits: DataFrame, writes: DataFrame) -> DataFrame:
     later = Window.partitionBy("experiment_uuid").orderBy(F.desc("version")).rowsBetween(Window.unboundedPreceding, -1)
     ends = contents.select(F.col("version").alias("_version"), F.col("experiment_uuid").alias("_experiment"), "operation", F.min(overwritten).over(later).alias("until"))
     same = (F.col("version") == F.col("_version")) & F.col("experiment_uuid").eqNullSafe(F.col("_experiment"))
-    return writes.join(ends, same).select("version", *EVENT_COLUMNS, "operation", "until")
+    return writes.join(ends, same, how).select("version", *EVENT_COLUMNS, "operation", "until")
+
+
+def row_lifetimes(commits: DataFrame, writes: DataFrame) -> DataFrame:
+    """The rows of committed writes, with the ``operation`` that brought them and the version ``until`` which they stayed."""
+    return _with_ends(commits, writes, "inner")
 
 
 def events_at_version(commits: DataFrame, writes: DataFrame, version: int | None = None) -> DataFrame:
@@ -74,3 +78,30 @@ def overwrite_losses(commits: DataFrame, writes: DataFrame) -> DataFrame:
         F.count_if(known & (F.col("after") == 0)).alias("ids_lost"),
         F.count_if(known & (F.col("before") == 0)).alias("ids_added"),
     )
+
+
+def rows_still_needed(commits: DataFrame, writes: DataFrame, keep: int = 5) -> DataFrame:
+    """All written rows with ``needed``: whether one of the last ``keep`` versions holds the row.
+
+    Rows above the last committed version are needed too, as their write may
+    still be running.
+    """
+    last = [r.version for r in commits.select("version").orderBy(F.desc("version")).limit(keep).collect()] or [-1]
+    held = F.col("operation").isNotNull() & F.coalesce(F.col("until") > last[-1], F.lit(True))
+    return _with_ends(commits, writes, "left").select("version", *EVENT_COLUMNS, (held | (F.col("version") > last[0])).alias("needed"))
+
+
+def expire_versions(spark: SparkSession, commits: DataFrame, writes_table: str, folder: str, keep: int = 5) -> DataFrame:
+    """Leave only rows in ``writes_table`` that the last ``keep`` versions need; returns (version, rows_written, rows_kept, rows_deleted).
+
+    The rows to keep are written to the new ``folder``, and then the table is
+    pointed there, so the versions that stay can be read all the time.  The
+    files of the old folder are left to whoever owns them.
+    """
+    rows = rows_still_needed(commits, spark.table(writes_table), keep)
+    kept = F.count_if("needed")
+    report = staged(rows.groupBy("version").agg(F.count("*").alias("rows_written"), kept.alias("rows_kept"), (F.count("*") - kept).alias("rows_deleted")), "expired-versions")
+    rows.where("needed").drop("needed").write.parquet(folder)
+    spark.sql(f"ALTER TABLE {writes_table} SET LOCATION '{folder}'")
+    spark.catalog.refreshTable(writes_table)
+    return report

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import statistics
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -114,6 +115,21 @@ def test_what_overwrites_lose(log):
     assert found == {(4, "x"): (4, 2, 1, 1), (4, None): (1, 1, 1, 1), (7, ""): (2, 1, 2, 1), (9, "y"): (0, 2, 0, 1)}
 
 
+def test_expired_versions_leave_the_last_ones_readable(spark, log, scratch):
+    commits, writes = log
+    late = writes.where("version = 9").withColumn("version", F.lit(10).cast("long"))
+    name = f"funnelab_test.writes_{uuid.uuid4().hex[:8]}"
+    spark.sql("CREATE NAMESPACE IF NOT EXISTS funnelab_test")
+    writes.unionByName(late).write.option("path", f"{scratch}/writes").saveAsTable(name)
+    before = {v: sorted(map(str, versions.events_at_version(commits, writes, v).collect())) for v in (7, 9)}
+    found = {r.version: tuple(r)[1:] for r in versions.expire_versions(spark, commits, name, f"{scratch}/kept", keep=2).collect()}
+    assert found == {2: (6, 0, 6), 3: (1, 0, 1), 4: (3, 3, 0), 5: (2, 1, 1), 7: (1, 1, 0), 8: (1, 0, 1), 9: (2, 2, 0), 10: (2, 2, 0)}
+    assert spark.table(name).count() == 9
+    assert before == {v: sorted(map(str, versions.events_at_version(commits, spark.table(name), v).collect())) for v in (7, 9)}
+    again = versions.expire_versions(spark, commits, name, f"{scratch}/again", keep=2)
+    assert again.agg(F.sum("rows_deleted")).first()[0] == 0
+
+
 def test_reviews_without_an_order(spark):
     orders = spark.createDataFrame([("e", "u", "order_placed"), ("e", "u", "order_placed"), ("e", "w", "order_placed "), (None, "n", "order_placed")], "experiment_uuid string, user_uuid string, event_name string")
     late, early = T0 + dt.timedelta(days=1), T0 + dt.timedelta(hours=23, minutes=59)
