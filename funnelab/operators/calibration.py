@@ -1,18 +1,15 @@
 """A/A calibration: how often the report's test rejects when there is no effect.
 
-Control users of each experiment are split into two pseudo-arms by a seeded
-hash of (experiment, user, iteration), many times over.  Each split is tested
-exactly as the report tests arms A and B -- same linearization, same kappa
-(taken from the real control arm), same Welch test -- and the rejections at
-level ``alpha`` are counted.  A calibrated test rejects about ``alpha`` of
-the time.
+Control users of each experiment are split at random into two pseudo-arms, many
+times over.  Each split is tested exactly as the report tests arms A and B --
+same linearization, same kappa (taken from the real control arm), same Welch
+test -- and the rejections at level ``alpha`` are counted.  A calibrated test
+rejects about ``alpha`` of the time.
 
-Each control user's linearized value is computed once; it is then expanded
-to one row per iteration inside the aggregation's map side (a generator
-feeding a partial aggregate), so only per-(iteration, half, experiment,
-metric) moments are shuffled.  Pooled kappa reaches user rows as a scalar
-map with one entry per metric; per-experiment kappa by a broadcast of one
-row per (experiment, metric).
+Users are first dealt into buckets by a seeded hash, and a split sends whole
+buckets to one side.  Each bucket keeps the exact sums from which means and
+variances follow (see ``cells``), so the events are read once and the splits
+cost the same however many users there are.
 """
 
 from __future__ import annotations
@@ -20,12 +17,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelab.functions.stats import linearize, student_t_two_sided_p, welch
-from funnelab.operators.cells import arm_cells, attach_kappa
-from funnelab.operators.linearized import control_kappa, kappa_lookup
-from funnelab.operators.funnel import metric_pairs, user_funnel
+from funnelab.functions.stats import student_t_two_sided_p, welch
+from funnelab.operators.cells import SUM_COLUMNS, arm_cells, attach_kappa, moments_columns
+from funnelab.operators.funnel import ARM_KEYS, metric_pairs, user_funnel
 from funnelab.spec import DEFAULT_SPEC, FunnelSpec
 
+TEST_KEYS = ("experiment_uuid", "metric_name")
+KAPPA_COLUMNS = ("kappa", "kappa_x", "kappa_y")
+
+
+def control_buckets(events: DataFrame, spec: FunnelSpec, buckets: int, seed: int) -> DataFrame:
+    """Cell sums of the control arm per (experiment, metric, bucket of users), with the metric's kappa."""
+    funnel = user_funnel(events.where(F.col("experiment_group") == F.lit(spec.control)), spec)
+    bucket = F.pmod(F.xxhash64("experiment_uuid", "user_uuid", F.lit(seed)), F.lit(buckets))
+    keys = (*ARM_KEYS, "bucket")
+    cells = arm_cells(metric_pairs(funnel.withColumn("bucket", bucket), spec, keys), spec, keys)
+    # Kappa is taken over whole experiments, which carry their buckets along as a list of bounded length.
+    whole = cells.groupBy(*ARM_KEYS, "metric_name").agg(
+        F.sum("sum_x").alias("sum_x"), F.sum("sum_y").alias("sum_y"), F.collect_list(F.struct("bucket", *SUM_COLUMNS)).alias("parts")
+    )
+    known = attach_kappa(whole, spec).where(F.col("experiment_uuid").isNotNull())
+    tasks = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return known.repartition(tasks, *TEST_KEYS).select(*TEST_KEYS, *KAPPA_COLUMNS, F.inline("parts"))
+
 
 def aa_calibration(
     events: DataFrame,
@@ -33,53 +47,21 @@ def aa_calibration(
     iterations: int = 200,
     alpha: float = 0.05,
     seed: int = 17,
+    buckets: int = 256,
 ) -> DataFrame:
-    """Per experiment and metric: splits tested, rejections and the rejection rate."""
-    funnel = user_funnel(events, spec)
-    pairs = metric_pairs(funnel, spec)
-    # Kappa comes from the real control arm, so every control user's
-    # linearized value is fixed before any split is drawn.
-    control = pairs.where(
-        (F.col("experiment_group") == F.lit(spec.control)) & F.col("experiment_uuid").isNotNull()
-    )
-    if spec.kappa_scope == "pooled":
-        kappa = F.element_at(kappa_lookup(control_kappa(funnel, spec)), F.col("metric_name"))
-        rows = control.select("*", kappa.alias("kappa"))
-    else:
-        per_experiment = (
-            attach_kappa(arm_cells(pairs, spec), spec)
-            .where(F.col("experiment_group") == F.lit(spec.control))
-            .select(F.col("experiment_uuid").alias("_k_experiment"), F.col("metric_name").alias("_k_metric"), "kappa")
-        )
-        rows = control.join(
-            per_experiment,
-            (F.col("experiment_uuid") == F.col("_k_experiment")) & (F.col("metric_name") == F.col("_k_metric")),
-            "left",
-        )
-    values = rows.select(
-        "experiment_uuid",
-        "user_uuid",
-        "metric_name",
-        linearize(F.col("x"), F.col("y"), F.col("kappa"), spec.missing).alias("value"),
-    ).where(F.col("value").isNotNull())
-    split = values.select(
-        "experiment_uuid",
-        "metric_name",
-        "value",
-        F.explode(F.sequence(F.lit(0), F.lit(iterations - 1))).alias("iteration"),
-        "user_uuid",
-    ).select(
-        "experiment_uuid",
-        "metric_name",
-        "value",
-        "iteration",
-        F.pmod(F.xxhash64(F.col("experiment_uuid"), F.col("user_uuid"), F.col("iteration"), F.lit(seed)), F.lit(2)).alias(
-            "half"
-        ),
+    """Per experiment and metric: splits tested, rejections and the rejection rate.
+
+    More ``buckets`` make splits more alike to splits of single users, at a cost
+    in proportion to ``buckets * iterations`` for each experiment and metric.
+    """
+    half = F.pmod(F.xxhash64("experiment_uuid", "bucket", "iteration", F.lit(seed)), F.lit(2))
+    split = control_buckets(events, spec, buckets, seed).select(
+        "*", F.explode(F.sequence(F.lit(0), F.lit(iterations - 1))).alias("iteration")
     )
-    moments = split.groupBy("iteration", "experiment_uuid", "metric_name", "half").agg(
-        F.count("value").alias("n"), F.avg("value").alias("mean"), F.var_samp("value").alias("variance")
+    sums = split.groupBy("iteration", *TEST_KEYS, half.alias("half")).agg(
+        *[F.sum(c).alias(c) for c in SUM_COLUMNS], *[F.first(c).alias(c) for c in KAPPA_COLUMNS]
     )
+    moments = sums.select("iteration", *TEST_KEYS, "half", *moments_columns())
     first = F.col("half") == 0
     second = F.col("half") == 1
     paired = moments.groupBy("iteration", "experiment_uuid", "metric_name").agg(

@@ -6,7 +6,8 @@ is accumulated day by day (a window over at most one row per user and day),
 and every change of a user's counts is turned into two weighted rows: +1 for
 the new state and -1 for the previous one.  Summing those rows per day and
 running the sums forward gives every cell's exact sums as of every day; the
-report is then computed per date from those small tables.
+report is then computed per date from those small tables.  Two of them are
+staged: the daily changes and the dates, for which one more column is read.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from funnelab.operators.cells import ADDITIVE_COLUMNS, finish_sums, weighted_changes
 from funnelab.operators.funnel import ARM_KEYS, USER_KEYS, step_counts, step_ids
 from funnelab.operators.report import report_from_cells
+from funnelab.session import staged
 from funnelab.spec import DEFAULT_SPEC, FunnelSpec
 
 _DAY_MICROS = 86_400_000_000
@@ -67,8 +69,9 @@ def daily_cell_changes(daily_funnel: DataFrame, spec: FunnelSpec = DEFAULT_SPEC)
 
 def cells_as_of_each_day(events: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
     """Cell sums (as in ``arm_cells``) as of the end of every event date: keyed by ``as_of``."""
-    changes = daily_cell_changes(daily_user_funnel(events, spec), spec)
+    changes = staged(daily_cell_changes(daily_user_funnel(events, spec), spec), "daily-changes")
     dates = events.where(F.col("event_ts").isNotNull()).select(_day_number(F.col("event_ts")).alias("d")).distinct()
+    dates = staged(dates, "dates")
     last_day = dates.agg(F.max("d")).scalar()
     first = changes.groupBy(*CELL_KEYS).agg(F.min("d").alias("first_d"))
     grid = first.select(*CELL_KEYS, F.explode(F.sequence(F.col("first_d"), last_day)).alias("d")).join(

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
@@ -73,6 +74,27 @@ def test_aa_calibration_rejects_about_alpha(spark):
     assert 0.3 <= row["mean_p_value"] <= 0.7
 
 
+def test_calibration_tests_each_split_like_a_report(spark):
+    """One split, tested in plain Python with every user's own value."""
+    from funnelab.functions.stats import student_t_two_sided_p
+
+    rng = random.Random(3)
+    funnel = [("x", "A", f"u{i}", [rng.randint(1, 5), rng.randint(0, 4), 0, 0, 0]) for i in range(60)]
+    funnel += [("x", "B", "other", [50, 1, 0, 0, 0]), ("y", "A", "v", [3, 2, 0, 0, 0])]
+    row = by_key(calibration.aa_calibration(make_events(spark, expand(funnel)), iterations=1, seed=5), "experiment_uuid", "metric_name")[("x", "hv2pv")]
+    control = [(e, u, counts[0], counts[1]) for e, arm, u, counts in funnel if arm == "A"]
+    kappa = sum(y for *_, y in control) / sum(x for *_, x, _ in control)
+    users = spark.createDataFrame([c[:2] for c in control], "experiment_uuid STRING, user_uuid STRING")
+    dealt = users.withColumn("bucket", F.expr("pmod(xxhash64(experiment_uuid, user_uuid, 5), 256)"))
+    halves = {(r[0], r[1]): r["half"] for r in dealt.withColumn("half", F.expr("pmod(xxhash64(experiment_uuid, bucket, 0, 5), 2)")).collect()}
+    sides = [[y - kappa * x if y else 0.0 for e, u, x, y in control if e == "x" and halves[e, u] == half] for half in (0, 1)]
+    spread = [statistics.variance(v) / len(v) for v in sides]
+    t = (statistics.mean(sides[0]) - statistics.mean(sides[1])) / sum(spread) ** 0.5
+    dof = sum(spread) ** 2 / sum(s * s / (len(v) - 1) for s, v in zip(spread, sides))
+    expected = spark.range(1).select(student_t_two_sided_p(F.lit(t), F.lit(dof))).first()[0]
+    assert row["splits"] == 1 and row["mean_p_value"] == pytest.approx(expected, rel=1e-9)
+
+
 def test_sample_ratio_mismatch(spark):
     import math
 
