@@ -3,10 +3,12 @@
 import datetime as dt
 import os
 
+import pyarrow as pa
 import pytest
 
 from funnelab.operators.funnel import user_funnel
 from funnelab.operators.report import experiment_report
+from funnelab.spec import DEFAULT_SPEC
 from funnelab.streaming import funnel_stream, landing
 
 from conftest import GOLDEN, expand, make_events
@@ -80,6 +82,57 @@ def test_live_funnel_and_report_match_batch(spark, scratch):
         assert published[k]["p_value"] == batch[k]["p_value"]
 
 
+def _deliveries(rows):
+    """Three parts: users come back, steps fill up, and the last part holds an id-less step and NULL keys."""
+    odd = [(None, "order_placed", "e1", "A", "a3", None), ("n", "homepage_viewed", None, None, None, None), ("j", "junk", "e1", "B", "b9", None)]
+    return rows[::3], rows[1::3] + rows[:5], rows[2::3] + odd
+
+
+@pytest.mark.parametrize("missing", ["compat", "zero"])
+def test_live_report_follows_changed_users_only(spark, scratch, monkeypatch, missing):
+    src, log, ck, where = (os.path.join(scratch, p) for p in ("src", "log", "ck", "results"))
+    spec, results = DEFAULT_SPEC.replace(missing=missing), f"funnelab_test.changes_{missing}"
+
+    def read_all_users(*_):
+        raise AssertionError("all users were read")
+
+    monkeypatch.setattr(funnel_stream, "_funnel_as_of", read_all_users)
+    seen = []
+    for part in _deliveries(expand(GOLDEN)):
+        seen += part
+        make_events(spark, part).write.mode("append").parquet(src)
+        funnel_stream.start_live_report(spark, funnel_stream.event_stream(spark, src), log, ck, results, where, spec, compact_every=0).awaitTermination()
+        expected = experiment_report(make_events(spark, seen), spec)
+        assert sorted(map(tuple, spark.table(results).collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_live_report_counts_anew_after_the_clock_was_set_back(spark, scratch):
+    src, log, ck, where = (os.path.join(scratch, p) for p in ("src", "log", "ck", "results"))
+    results, seen = "funnelab_test.clock", []
+    for number, part in enumerate(_deliveries(expand(GOLDEN))):
+        seen += part
+        make_events(spark, part).write.mode("append").parquet(src)
+        funnel_stream.start_live_report(spark, funnel_stream.event_stream(spark, src), log, ck, results, where).awaitTermination()
+        # Sums of a later time than the next batch's must not be built upon, so these may be wrong.
+        sums = spark.read.parquet(f"{log}/cells/batch={number}")
+        wrong = spark.createDataFrame(sums.collect(), sums.schema).selectExpr("* EXCEPT (sum_x, added_at)", "sum_x + 7 AS sum_x", "TIMESTAMP'2999-01-01' AS added_at")
+        assert sorted(map(tuple, spark.table(results).collect())) == sorted(map(tuple, experiment_report(make_events(spark, seen)).collect()))
+        wrong.write.mode("overwrite").parquet(f"{log}/cells/batch={number}")
+
+
+def test_counts_of_a_task_are_added_up_in_parts(monkeypatch):
+    monkeypatch.setattr(funnel_stream, "ROWS_TOGETHER", 3)
+    user = ["experiment_uuid", "experiment_group", "user_uuid"]
+    rows = [("e", "A", f"u{i % 3}" if i % 4 else None, i % 2 or None, None) for i in range(20)]
+    table = pa.table({c: pa.array([r[k] for r in rows], pa.string() if k < 3 else pa.int64()) for k, c in enumerate([*user, "s", "t"])})
+    got = pa.Table.from_batches(funnel_stream._adder(("s", "t"))(iter(table.to_batches(max_chunksize=2)))).to_pylist()
+    expected = {}
+    for *_, name, s, _t in rows:
+        expected[name] = (expected.get(name) or 0) + s if s else expected.get(name)
+    assert {r["user_uuid"]: r["s"] for r in got} == expected and len(got) == len(expected)
+    assert all(r["t"] is None for r in got)
+
+
 def test_empty_stream_gives_empty_funnel(spark, scratch):
     src = os.path.join(scratch, "src")
     make_events(spark, []).write.parquet(src)
