@@ -125,7 +125,7 @@ def item_indexes(texts: list[str], min_similarity: float) -> list[ItemIndex]:
     by_width: dict[int, tuple[list[int], list[np.ndarray]]] = {}
     for block in text_blocks(pa.array([x.encode() for x in texts], pa.binary())):
         text, start, end = block.runs(block.is_word)
-        words = block.folded.of(start, end)
+        words = block.folded.of_separate(start, end)
         for row in range(block.n_texts):
             own = words[slice(*np.searchsorted(text, [row, row + 1]))]
             if width := min(SHINGLE_WORDS, len(own)):
@@ -141,7 +141,7 @@ def _search(indexes: list[ItemIndex]):
             rows, found = [], []
             for block in text_blocks(batch.column("text")):
                 text, start, end = block.runs(block.is_word)
-                words = block.folded.of(start, end)
+                words = block.folded.of_separate(start, end)
                 for index in indexes:
                     shingles, first = gram_hashes(words, text, index.width)
                     known, of = index.known_shingles(shingles), text[first]

@@ -48,7 +48,7 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 def shingle_sets(block: TextBlock, size: int) -> tuple[np.ndarray, np.ndarray]:
     """(text, shingle), sorted and without repeats: hashes of ``size`` successive words, or of all words if there are fewer."""
     text, start, end = block.runs(block.is_word)
-    words = block.folded.of(start, end)
+    words = block.folded.of_separate(start, end)
     shingles, first = gram_hashes(words, text, size)
     texts, found = [text[first]], [shingles]
     n_words = np.bincount(text, minlength=block.n_texts)[text]

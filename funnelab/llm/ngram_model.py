@@ -41,7 +41,7 @@ def tokens(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
     """(text, token): the hashes of each text's words, followed by one end."""
     text, start, end = block.runs(block.is_word)
     ends = np.searchsorted(text, np.arange(block.n_texts), "right")
-    return np.insert(text, ends, np.arange(block.n_texts)), np.insert(block.folded.of(start, end), ends, END)
+    return np.insert(text, ends, np.arange(block.n_texts)), np.insert(block.folded.of_separate(start, end), ends, END)
 
 
 def pair(before: np.ndarray, token: np.ndarray) -> np.ndarray:

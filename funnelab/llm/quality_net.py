@@ -36,13 +36,13 @@ def index_vectors() -> np.ndarray:
 def token_numbers(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(text, word number, shape number) of each word; a word that repeats one of the two before it has a shape of its own."""
     text, start, end = block.runs(block.is_word)
-    words = block.folded.of(start, end)
+    words = block.folded.of_separate(start, end)
     kinds = KINDS[block.data]
     turn = np.ones(len(kinds), bool)
     turn[1:] = kinds[1:] != kinds[:-1]
     turn[start] = True
     at = np.concatenate(([0], np.cumsum(turn)))
-    shapes = SubstringHash(kinds[turn], fold_case=False).of(at[start], at[end])
+    shapes = SubstringHash(kinds[turn], fold_case=False).of_separate(at[start], at[end])
     again = np.zeros(len(words), bool)
     for back in (1, 2):
         again[back:] |= (words[back:] == words[:-back]) & (text[back:] == text[:-back])

@@ -53,7 +53,7 @@ def text_counts(block: TextBlock) -> dict[str, np.ndarray]:
     """The counts of each text of a block."""
     data, n = block.data, block.n_texts
     text, start, end = block.runs(block.is_word)
-    grams, first = gram_hashes(SubstringHash(data, fold_case=False).of(start, end), text, 3)
+    grams, first = gram_hashes(SubstringHash(data, fold_case=False).of_separate(start, end), text, 3)
     again = np.zeros(len(text) + 3, np.int64)
     repeated = first[_repeats(block, grams, text[first]) > 1]
     for k in range(3):
@@ -61,7 +61,7 @@ def text_counts(block: TextBlock) -> dict[str, np.ndarray]:
     line_text, line_start, line_end = block.runs(data != ord("\n"))
     words_before = np.concatenate(([0], np.cumsum(block.is_word)))
     worded = words_before[line_end] > words_before[line_start]
-    line_text, lines = line_text[worded], SubstringHash(data, fold_case=False).of(line_start[worded], line_end[worded])
+    line_text, lines = line_text[worded], SubstringHash(data, fold_case=False).of_separate(line_start[worded], line_end[worded])
     distinct = np.unique(np.stack((line_text.astype(np.uint64), lines)), axis=1)[0].astype(np.int64)
     upper = (data >= ord("A")) & (data <= ord("Z"))
     return {

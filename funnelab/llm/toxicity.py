@@ -32,7 +32,7 @@ LETTERS = np.array([b > 127 or chr(b).isalpha() for b in range(256)])
 
 def _tokens(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
     text, start, end = block.runs(LETTERS[block.data])
-    return text, block.folded.of(start, end)
+    return text, block.folded.of_separate(start, end)
 
 
 def segments(at: np.ndarray, scores: np.ndarray, neutral: float) -> list[tuple[int, int, float]]:

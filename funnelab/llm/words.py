@@ -8,6 +8,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 #: Texts are worked on in blocks of about so many bytes, or one text if it is longer.
 BLOCK_BYTES = 1 << 20
@@ -34,10 +35,17 @@ def _power_tables(n: int) -> list[np.ndarray]:
 
 
 class SubstringHash:
-    """A 64-bit hash of any substring of ``data`` in constant time."""
+    """A 64-bit hash of any substring of ``data`` in constant time.
+
+    Some strings of two letters and ``LONG`` bytes or more collide, however the
+    letters are coded.  ``of_separate`` has no such gap.
+    """
+
+    LONG = 1024
 
     def __init__(self, data: np.ndarray, fold_case: bool):
         powers, self.inverse = _power_tables(len(data) + 1)
+        self.data, self.fold_case = data, fold_case
         codes = _CODES[FOLD] if fold_case else _CODES
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(codes[data] * powers[: len(data)], out=self.sums[1:])
@@ -45,6 +53,14 @@ class SubstringHash:
     def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return _mixed((self.sums[end] - self.sums[start]) * self.inverse[start])
 
+    def of_separate(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Hashes of substrings that don't overlap, such as words or lines; long ones are read once more."""
+        hashes = self.of(start, end)
+        for i in np.flatnonzero(end - start >= self.LONG):
+            string = self.data[start[i] : end[i]]
+            hashes[i] = xxhash.xxh3_64_intdigest(np.ascontiguousarray(FOLD[string] if self.fold_case else string))
+        return hashes
+
 
 @dataclass(frozen=True)
 class TextBlock:

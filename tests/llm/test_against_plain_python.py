@@ -5,10 +5,12 @@ import os
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from conftest import data_root
 from funnelab.llm import jobs, simhash
+from funnelab.llm.words import SubstringHash
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 UPPER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -68,7 +70,26 @@ def test_licence_phrases(spark, corpus):
     assert rows(found.select("doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels")) == sorted(wanted, key=str)
 
 
+def two_letters(n, swap=False):
+    """Every letter tells whether its position has an odd number of binary ones: strings that defeat simple hashes."""
+    return "".join("ab"[(i.bit_count() + swap) % 2] for i in range(n))
+
+
+def test_statistics_of_very_long_texts_and_words(spark, scratch):
+    """Texts of more than a megabyte, and lines of one long word that differ in all places."""
+    a, b = two_letters(4096), two_letters(4096, swap=True)
+    lines = [f"line {i} of a long text" for i in range(60_000)]
+    made = [(1, "\n".join([*lines, *lines[:7]])), (2, "\n".join([a, b, a])), (3, f"{a} x y\n{b} x y"), (4, ""), (5, "z" * 3_000_000)]
+    spark.createDataFrame(made, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(1, 1)], "doc_id long, quality int").write.parquet(f"{scratch}/labels.parquet")
+    check_statistics(spark, (scratch, made))
+
+
 def test_text_statistics(spark, corpus):
+    check_statistics(spark, corpus)
+
+
+def check_statistics(spark, corpus):
     folder, texts = corpus
     wanted = []
     for doc_id, text in texts:
@@ -85,3 +106,11 @@ def test_text_statistics(spark, corpus):
     found = jobs.quality_rules_job(spark, folder)
     assert rows(found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")) == sorted(wanted, key=str)
     assert found.where("base_failed and kept").count() == 0
+
+
+@pytest.mark.parametrize("fold_case", [False, True])
+def test_hashes_tell_long_words_apart(fold_case):
+    a, b = two_letters(2048), two_letters(2048, swap=True)
+    data = np.frombuffer((a + b + a.upper() + a).encode(), np.uint8)
+    first, second, upper, again = SubstringHash(data, fold_case).of_separate(np.arange(4) * 2048, np.arange(1, 5) * 2048)
+    assert first == again != second and (upper == first) == fold_case
