@@ -4,10 +4,12 @@ import datetime as dt
 import os
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from funnelab.operators.funnel import user_funnel
 from funnelab.operators.report import experiment_report
+from funnelab.sources.store import stream_path
 from funnelab.spec import DEFAULT_SPEC
 from funnelab.streaming import funnel_stream, landing
 
@@ -45,6 +47,21 @@ def test_landing_windows_restart_and_late_messages(spark, scratch):
     assert len(folders) == 3
 
 
+@pytest.mark.parametrize("one_file", [True, False])
+def test_streams_read_a_table_of_one_file_or_a_folder_of_files(spark, scratch, one_file):
+    # Made-up messages.
+    rows = [(str(i), dt.datetime(2024, 1, 1, tzinfo=UTC), f'{{"a":{i}}}') for i in range(4)]
+    folder = os.path.join(scratch, "review_messages.parquet")
+    if one_file:
+        pq.write_table(messages(spark, rows).toArrow(), folder)
+    else:
+        messages(spark, rows).repartition(2).write.parquet(folder)
+    messages(spark, rows).write.parquet(os.path.join(scratch, "other.parquet"))
+    out, ck = (os.path.join(scratch, p) for p in ("out", "ck"))
+    landing.land_messages(landing.message_stream(spark, stream_path(scratch, "review_messages")), out, ck).awaitTermination()
+    assert sorted(r["line"] for r in landing.read_landing(spark, out).collect()) == [r[2] for r in rows]
+
+
 def test_message_parsing_quarantines_bad_payloads(spark, scratch):
     src = os.path.join(scratch, "src")
     t = dt.datetime(2024, 1, 1, tzinfo=UTC)
