@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelab.functions.digest import event_digest
 from funnelab.operators.report import experiment_report
 from funnelab.session import staged
 from funnelab.sources import export_csv, landed_json
@@ -26,7 +27,7 @@ from funnelab.sources.tables import (
     publish_results,
     read_events_table,
 )
-from funnelab.spec import DEFAULT_SPEC, EVENT_COLUMNS, FunnelSpec
+from funnelab.spec import DEFAULT_SPEC, FunnelSpec
 
 
 def _landed_events(spark: SparkSession, landed_path: str, quarantine_path: str | None) -> DataFrame:
@@ -62,6 +63,12 @@ def load_csv_batches(spark: SparkSession, csv_path: str, events_table: str, quar
     append_events(spark, _exported_events(spark, csv_path, quarantine_path, file_glob), events_table)
 
 
+def rows_not_stored(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each distinct incoming event row that equals no stored one; stored rows are shuffled as digests only."""
+    new = incoming.withColumn("_row", event_digest()).repartition("_row").distinct()
+    return new.join(stored.select(event_digest().alias("_row")), "_row", "left_anti").drop("_row")
+
+
 def merge_feeds(spark: SparkSession, landed_path: str, csv_path: str, events_table: str,
                 quarantine_root: str | None = None, csv_glob: str = "*.csv") -> None:
     """Add what both feeds bring and the table doesn't hold yet; nothing stored is removed or changed.
@@ -72,10 +79,8 @@ def merge_feeds(spark: SparkSession, landed_path: str, csv_path: str, events_tab
     """
     create_events_table(spark, events_table)
     json_q, csv_q = (f"{quarantine_root}/{x}" if quarantine_root else None for x in ("json_lines", "csv_lines"))
-    incoming = _landed_events(spark, landed_path, json_q).unionByName(_exported_events(spark, csv_path, csv_q, csv_glob)).distinct()
-    stored = read_events_table(spark, events_table)
-    same = [F.col(f"new.{c}").eqNullSafe(F.col(f"stored.{c}")) for c in EVENT_COLUMNS]
-    append_events(spark, incoming.alias("new").join(stored.alias("stored"), same, "left_anti"), events_table)
+    incoming = _landed_events(spark, landed_path, json_q).unionByName(_exported_events(spark, csv_path, csv_q, csv_glob))
+    append_events(spark, rows_not_stored(incoming, read_events_table(spark, events_table)), events_table)
 
 
 def refresh_events_and_report(spark: SparkSession, landed_path: str, csv_path: str, events_table: str,

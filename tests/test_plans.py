@@ -4,7 +4,7 @@
 from funnelab.operators.report import experiment_report, single_experiment_report
 from funnelab.sources.store import read_events
 
-from conftest import sf_dir
+from conftest import T0, make_events, sf_dir
 
 
 def executed_plan(df) -> str:
@@ -62,3 +62,14 @@ def test_calibration_does_not_shuffle_users_by_experiment(spark):
     keys = _exchange_keys(executed_plan(aa_calibration(read_events(spark, sf_dir("0.01")), iterations=5)))
     assert not any(k.startswith("experiment_uuid#") and k.count(",") == 1 and "metric_name" in k for k in keys[1:])
     assert any("iteration" in k for k in keys)
+
+
+def test_merging_feeds_shuffles_stored_rows_as_digests(spark):
+    from funnelab.plans.refresh import rows_not_stored
+
+    # Made-up rows that differ only in where a value ends, or in NULL and an empty text.
+    stored = make_events(spark, [("ab", "c", None, "A", "u", T0), ("x", None, "e", "A", "u", T0)])
+    incoming = make_events(spark, [("ab", "c", None, "A", "u", T0), ("a", "bc", None, "A", "u", T0), ("ab", "c", "", "A", "u", T0)] * 2)
+    new = rows_not_stored(incoming, stored)
+    assert sorted((r["event_uuid"], r["experiment_uuid"]) for r in new.collect()) == [("a", None), ("ab", "")]
+    assert all("_row#" in keys and "event_" not in keys for keys in _exchange_keys(executed_plan(new)))
