@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from funnelab.session import unsorted_writes
 from funnelab.spec import DEFAULT_SPEC, EVENT_COLUMNS, FunnelSpec
 
 
@@ -42,7 +43,8 @@ def write_validated(events: DataFrame, folder: str, spec: FunnelSpec = DEFAULT_S
     ``passed=false`` the others, each with its ``problem``.
     """
     sorted_rows = classify_events(events, spec).withColumn("passed", F.col("problem").isNull())
-    sorted_rows.write.partitionBy("passed").parquet(folder)
+    with unsorted_writes(events.sparkSession, 3):
+        sorted_rows.write.partitionBy("passed").parquet(folder)
     written = events.sparkSession.read.schema(sorted_rows.schema).parquet(folder)
     return written.where("passed").drop("problem", "passed"), written.where("not passed").drop("passed")
 

@@ -73,3 +73,12 @@ def test_merging_feeds_shuffles_stored_rows_as_digests(spark):
     new = rows_not_stored(incoming, stored)
     assert sorted((r["event_uuid"], r["experiment_uuid"]) for r in new.collect()) == [("a", None), ("ab", "")]
     assert all("_row#" in keys and "event_" not in keys for keys in _exchange_keys(executed_plan(new)))
+
+
+def test_validated_rows_are_written_without_a_sort(spark, scratch):
+    from funnelab.operators.quality import write_validated
+
+    write_validated(read_events(spark, sf_dir("0.001")), f"{scratch}/validated")
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plan = runs.last().physicalPlanDescription()
+    assert "InsertIntoHadoopFsRelationCommand" in plan and "Sort" not in plan
