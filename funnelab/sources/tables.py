@@ -17,12 +17,12 @@ underscores, the empty one included, is stored with one more of them:
 from __future__ import annotations
 
 import uuid
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from funnelab.session import session_setting, unsorted_writes
 from funnelab.spec import EVENT_COLUMNS, EVENT_DDL, EVENT_SCHEMA, RESULT_SCHEMA
 
 PARTITION_COLUMN = "experiment_uuid"
@@ -102,29 +102,16 @@ def _table_order(spark: SparkSession, name: str, events: DataFrame) -> DataFrame
     return events.select(*[F.col(f.name) if f.name in events.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in own])
 
 
-def append_events(spark: SparkSession, events: DataFrame, name: str) -> None:
+def append_events(spark: SparkSession, events: DataFrame, name: str, clustered: bool = False) -> None:
     """Append rows by column name, keeping every duplicate.
 
     Rows are clustered by experiment before the write so each task writes
     few partition folders; the rebalance lets adaptive execution split a very
-    large experiment over several writer tasks.
+    large experiment over several writer tasks.  Rows that are ``clustered``
+    already stay in their tasks.
     """
-    rows = _table_order(spark, name, _conform(events)).hint("rebalance", PARTITION_COLUMN)
-    rows.write.insertInto(name, overwrite=False)
-
-
-@contextmanager
-def _dynamic_overwrite(spark: SparkSession):
-    key = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, "dynamic")
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+    rows = _table_order(spark, name, _conform(events))
+    (rows if clustered else rows.hint("rebalance", PARTITION_COLUMN)).write.insertInto(name, overwrite=False)
 
 
 def overwrite_partitions(spark: SparkSession, events: DataFrame, name: str) -> None:
@@ -135,7 +122,7 @@ def overwrite_partitions(spark: SparkSession, events: DataFrame, name: str) -> N
     empty input changes nothing.
     """
     rows = _table_order(spark, name, _conform(events)).hint("rebalance", PARTITION_COLUMN)
-    with _dynamic_overwrite(spark):
+    with session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
         rows.write.insertInto(name, overwrite=True)
 
 
@@ -171,6 +158,14 @@ def write_partitioned_events(events: DataFrame, location: str, mode: str = "over
     rows.write.mode(mode).partitionBy(PARTITION_COLUMN).format(fmt).save(location)
 
 
+def distinct_rows(events: DataFrame) -> DataFrame:
+    """Each distinct event row once, clustered by experiment for a write.
+
+    A single shuffle does both.  A very large experiment is split over several tasks.
+    """
+    return events.repartitionByRange(PARTITION_COLUMN, "event_uuid", "user_uuid").distinct()
+
+
 def rewrite_events_table(spark: SparkSession, name: str, fmt: str = "parquet", location: str | None = None) -> str:
     """Store each distinct row of the events table once, in the format ``fmt``; returns the name of the old table.
 
@@ -183,7 +178,8 @@ def rewrite_events_table(spark: SparkSession, name: str, fmt: str = "parquet", l
     parts, mark = _split_name(name), uuid.uuid4().hex[:8]
     new, old = ((*parts[:-1], f"{parts[-1]}_{kind}_{mark}") for kind in ("new", "old"))
     create_events_table(spark, ".".join(new), location, fmt)
-    append_events(spark, read_events_table(spark, name).distinct(), ".".join(new))
+    with unsorted_writes(spark, 8):
+        append_events(spark, distinct_rows(read_events_table(spark, name)), ".".join(new), True)
     _rename(spark, parts, old)
     try:
         _rename(spark, new, parts)

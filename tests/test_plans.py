@@ -75,6 +75,13 @@ def test_merging_feeds_shuffles_stored_rows_as_digests(spark):
     assert all("_row#" in keys and "event_" not in keys for keys in _exchange_keys(executed_plan(new)))
 
 
+def test_rewriting_the_events_table_shuffles_rows_once(spark):
+    from funnelab.sources.tables import distinct_rows
+
+    rows = distinct_rows(read_events(spark, sf_dir("0.001")))
+    assert executed_plan(rows).split("== Initial Plan ==")[0].count("Exchange ") == 1
+
+
 def test_validated_rows_are_written_without_a_sort(spark, scratch):
     from funnelab.operators.quality import write_validated
 
