@@ -38,7 +38,7 @@ def control_buckets(events: DataFrame, spec: FunnelSpec, buckets: int, seed: int
     )
     known = attach_kappa(whole, spec).where(F.col("experiment_uuid").isNotNull())
     tasks = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return known.repartition(tasks, *TEST_KEYS).select(*TEST_KEYS, *KAPPA_COLUMNS, F.inline("parts"))
+    return known.repartition(tasks).select(*TEST_KEYS, *KAPPA_COLUMNS, F.inline("parts"))
 
 
 def aa_calibration(
