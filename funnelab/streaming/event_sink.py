@@ -2,10 +2,9 @@
 
 Brokers deliver a message more than once, and Spark runs a micro-batch again if
 it failed before it was done.  Redeliveries are recognized by Spark's state,
-which keeps the ids of all messages (use the RocksDB state store provider).  A
-batch that runs again first looks in the table for what its earlier attempt
-left there: stored rows carry the ``message_id`` that they came from.  Only
-such batches have to read the table.
+which keeps the ids of all messages on disk.  A batch that runs again first
+looks in the table for what its earlier attempt left there: stored rows carry
+the ``message_id`` that they came from.  Only such batches have to read the table.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from funnelab.session import state_on_disk
 from funnelab.sources import landed_json
 from funnelab.sources.tables import MESSAGE_COLUMN, add_message_column, append_events, create_events_table, recover_partitions
 
@@ -63,7 +63,8 @@ def start_event_sink(messages: DataFrame, events_table: str, log_dir: str, check
     writer = writer.option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    with state_on_disk(messages.sparkSession):
+        return writer.start()
 
 
 def read_quarantine(spark: SparkSession, log_dir: str) -> DataFrame:

@@ -3,9 +3,9 @@
 The stream keeps, in Spark's state store, every (experiment, arm, user,
 step, event id) it has seen, so a redelivery in a later micro-batch never
 raises a count, and per-user step counts updated in place.  No watermark is
-set: late events are counted whatever their event time.  (Use the RocksDB
-state store provider for large state.)  Deduplication state is keyed by the
-event id too, so one very active user is spread over every partition.
+set: late events are counted whatever their event time.  The state is kept on
+disk, as it grows with the events.  Deduplication state is keyed by the event
+id too, so one very active user is spread over every partition.
 
 Each micro-batch's changed funnel rows are written to ``changes/batch=<id>``;
 rewriting a batch's folder on replay keeps the log exact after a restart.
@@ -34,6 +34,7 @@ from pyspark.sql.streaming import StreamingQuery
 from funnelab.operators.cells import ADDITIVE_COLUMNS, finish_sums, weighted_changes
 from funnelab.operators.funnel import ARM_KEYS, USER_KEYS, step_counts, step_ids
 from funnelab.operators.report import report_from_cells
+from funnelab.session import state_on_disk
 from funnelab.sources.tables import FILE_FORMATS, publish_results
 from funnelab.spec import DEFAULT_SPEC, EVENT_COLUMNS, EVENT_DDL, EVENT_SCHEMA, FunnelSpec
 from funnelab.streaming.landing import message_stream, parse_messages
@@ -191,7 +192,8 @@ def _start(updates: DataFrame, changelog_dir: str, checkpoint: str, spec: Funnel
     writer = updates.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    with state_on_disk(updates.sparkSession):
+        return writer.start()
 
 
 def start_funnel_stream(events: DataFrame, changelog_dir: str, checkpoint: str, spec: FunnelSpec = DEFAULT_SPEC,

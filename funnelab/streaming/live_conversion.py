@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from funnelab.operators.funnel import ARM_KEYS, USER_KEYS, step_ids
+from funnelab.session import state_on_disk
 from funnelab.sources import landed_json
 from funnelab.sources.tables import publish_table
 from funnelab.spec import DEFAULT_SPEC, EVENT_COLUMNS, FunnelSpec
@@ -91,4 +92,5 @@ def start_live_conversion(
     writer = _live_ids(messages, spec).writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    with state_on_disk(messages.sparkSession):
+        return writer.start()

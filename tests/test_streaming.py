@@ -99,6 +99,18 @@ def test_live_funnel_and_report_match_batch(spark, scratch):
         assert published[k]["p_value"] == batch[k]["p_value"]
 
 
+def test_live_report_keeps_its_state_on_disk(spark, scratch):
+    src, log, ck, where = (os.path.join(scratch, p) for p in ("src", "log", "ck", "results"))
+    make_events(spark, expand(GOLDEN)).write.parquet(src)
+    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    query = funnel_stream.start_live_report(spark, funnel_stream.event_stream(spark, src), log, ck, "funnelab_test.disk_results", where)
+    query.awaitTermination()
+    stores = query.lastProgress["stateOperators"]
+    assert len(stores) == 2
+    assert all(any(name.startswith("rocksdb") for name in s["customMetrics"]) for s in stores)
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == before
+
+
 def _deliveries(rows):
     """Three parts: users come back, steps fill up, and the last part holds an id-less step and NULL keys."""
     odd = [(None, "order_placed", "e1", "A", "a3", None), ("n", "homepage_viewed", None, None, None, None), ("j", "junk", "e1", "B", "b9", None)]
