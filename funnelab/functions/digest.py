streaming_experiment_report: tell redeliveries by a 16-byte digest

Symptom: The live report shuffled 380 MB for 0.09 GB of events.
Evidence: 236 MB of it was the shuffle before deduplication, which moved user, step and event id as text for every event; the state store then kept the same text.
Fix: Deduplicate by a digest of these five columns. The event id is no longer shuffled, and the state keeps 16 bytes an event. Checkpoints of the earlier version are refused with an error, so the report must start over with new folders.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1602 -> 1468 s, shuffle 4.22 -> 3.66 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 10 -> 17 s, peak JVM execution memory of a task 104 -> 104 MB; at 6 GB of input CPU 9503 -> 7510 s, shuffle 25.37 -> 21.96 GB, spill 0.00 -> 0.00 GB, read 4.73 -> 4.73 GB, longest task 101 -> 52 s, peak JVM execution memory of a task 214 -> 214 MB; with hot keys, at 1 GB of input CPU 1618 -> 1373 s, shuffle 3.87 -> 3.30 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 9 -> 14 s, peak JVM execution memory of a task 104 -> 104 MB.

@@ -1,4 +1,4 @@
-"""A short stand-in for a whole event row, to compare rows without moving them."""
+"""A short stand-in for a row, to compare rows without moving them."""
 
 from __future__ import annotations
 
@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 from funnelab.spec import EVENT_COLUMNS
 
 
-def event_digest() -> Column:
-    """The first 16 bytes of the SHA-256 of all six event columns: equal for equal rows only, NULL being equal to NULL.
+def row_digest(*values: Column) -> Column:
+    """The first 16 bytes of the SHA-256 of all text ``values``: equal for equal ones only, NULL being equal to NULL.
 
     Each value is preceded by its length, so no two rows give the same text.
     """
-    values = [F.unix_micros(c).cast("string") if c == "event_ts" else F.col(c) for c in EVENT_COLUMNS]
     parts = [F.coalesce(F.concat(F.octet_length(v).cast("string"), F.lit(":"), v), F.lit("-")) for v in values]
     return F.unhex(F.substring(F.sha2(F.concat(*parts), 256), 1, 32))
+
+
+def event_digest() -> Column:
+    """The digest of all six event columns."""
+    return row_digest(*[F.unix_micros(c).cast("string") if c == "event_ts" else F.col(c) for c in EVENT_COLUMNS])

@@ -5,7 +5,8 @@ step, event id) it has seen, so a redelivery in a later micro-batch never
 raises a count, and per-user step counts updated in place.  No watermark is
 set: late events are counted whatever their event time.  The state is kept on
 disk, as it grows with the events.  Deduplication state is keyed by the event
-id too, so one very active user is spread over every partition.
+id too, so one very active user is spread over every partition.  The live
+report keeps a 16-byte digest of these five values in their place.
 
 Each micro-batch's changed funnel rows are written to ``changes/batch=<id>``;
 rewriting a batch's folder on replay keeps the log exact after a restart.
@@ -31,6 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from funnelab.functions.digest import row_digest
 from funnelab.operators.cells import ADDITIVE_COLUMNS, finish_sums, weighted_changes
 from funnelab.operators.funnel import ARM_KEYS, USER_KEYS, step_counts, step_ids
 from funnelab.operators.report import report_from_cells
@@ -105,11 +107,18 @@ def funnel_changes(events: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFr
     That part is known if the batch brings a single row per user, so new events
     are added up first, in two steps to spread a very active user over all tasks.
     ``added_at`` is the batch's time, which is the same if the batch runs again.
+
+    Redeliveries are told by a digest of user, step and event id.  It is all that
+    the state keeps of an event, and the id itself is not shuffled.
     """
     steps = tuple(spec.steps)
-    ids = step_ids(events, spec).dropDuplicates([*USER_KEYS, "_step", "_id"])
     one = F.col("_id").isNotNull().cast("long")
-    rows = ids.select(*USER_KEYS, *[F.when(F.col("_step") == F.lit(s), one).alias(s) for s in steps])
+    ids = step_ids(events, spec).select(
+        *USER_KEYS,
+        *[F.when(F.col("_step") == F.lit(s), one).alias(s) for s in steps],
+        row_digest(*[F.col(c) for c in (*USER_KEYS, "_step", "_id")]).alias("_event"),
+    )
+    rows = ids.dropDuplicates(["_event"]).drop("_event")
 
     add_up = _adder(steps)
     per_task = rows.mapInArrow(add_up, rows.schema)
@@ -246,7 +255,10 @@ def start_live_report(spark: SparkSession, events: DataFrame, changelog_dir: str
                       results_table: str, results_location: str | None = None,
                       spec: FunnelSpec = DEFAULT_SPEC, available_now: bool = True,
                       compact_every: int = COMPACT_EVERY) -> StreamingQuery:
-    """Keep ``results_table`` equal to the report over every event seen so far."""
+    """Keep ``results_table`` equal to the report over every event seen so far.
+
+    A checkpoint whose state holds event ids instead of digests is refused: start over with new folders.
+    """
 
     def publish(batch_id: int) -> None:
         cells = update_cell_sums(spark, changelog_dir, batch_id, spec)

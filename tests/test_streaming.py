@@ -111,6 +111,22 @@ def test_live_report_keeps_its_state_on_disk(spark, scratch):
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == before
 
 
+def test_live_report_remembers_events_by_their_digest(spark, scratch):
+    src, log, ck, where = (os.path.join(scratch, p) for p in ("src", "log", "ck", "results"))
+    # Made-up events whose columns give the same text when put together, NULL and empty values, and redeliveries.
+    users = [("e1", "A", "u"), ("e1", "Au", None), ("e1", "Au", ""), ("e1", None, "Au"), (None, "e1", "Au"), ("e1", "A", "u-"), ("e1", "B", "u")]
+    rows = [(i, step, *user, None) for user in users for step in ("homepage_viewed", "product_viewed", "other", None) for i in ("1", "-1", "", None)]
+    for part in (rows, rows[::2] + rows[:9]):
+        make_events(spark, part).write.mode("append").parquet(src)
+        funnel_stream.start_live_report(spark, funnel_stream.event_stream(spark, src), log, ck, "funnelab_test.digests", where).awaitTermination()
+    live = funnel_stream.current_funnel(spark, log).collect()
+    assert sorted(map(repr, live)) == sorted(map(repr, user_funnel(make_events(spark, rows)).collect()))
+    keys = spark.read.format("statestore").option("operatorId", "1").load(ck).select("key.*")
+    assert keys.dtypes == [("_event", "binary")]
+    # Each user has three distinct ids and a missing one in two steps, and one row for all other events.
+    assert keys.count() == keys.distinct().count() == len(users) * (2 * 4 + 1)
+
+
 def _deliveries(rows):
     """Three parts: users come back, steps fill up, and the last part holds an id-less step and NULL keys."""
     odd = [(None, "order_placed", "e1", "A", "a3", None), ("n", "homepage_viewed", None, None, None, None), ("j", "junk", "e1", "B", "b9", None)]
