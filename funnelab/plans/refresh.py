@@ -8,7 +8,8 @@ report absorbs because repeated ids count once.
 
 Malformed JSON lines and CSV lines are appended to quarantine folders and do
 not stop the job.  A CSV file with an unexpected header does.  Each load
-parses its text once and stages the classified lines for its two writes.
+parses its text once and stages good and malformed lines apart, so that each
+of its two writes reads only its own.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ from funnelab.spec import DEFAULT_SPEC, FunnelSpec
 
 def _landed_events(spark: SparkSession, landed_path: str, quarantine_path: str | None) -> DataFrame:
     """The events in landed JSON lines; other lines are appended to the quarantine."""
-    classified = staged(landed_json.classify_json_lines(landed_json.read_landed_lines(spark, landed_path)), "landed-json")
+    classified = staged(landed_json.classify_json_lines(landed_json.read_landed_lines(spark, landed_path)), "landed-json", "valid")
     if quarantine_path:
         bad = classified.where(~F.col("valid")).select("line", F.current_timestamp().alias("quarantined_at"))
         bad.write.mode("append").parquet(quarantine_path)
@@ -42,7 +43,7 @@ def _landed_events(spark: SparkSession, landed_path: str, quarantine_path: str |
 def _exported_events(spark: SparkSession, csv_path: str, quarantine_path: str | None, file_glob: str) -> DataFrame:
     """The events in exported CSV files; malformed lines are appended to the quarantine."""
     lines = export_csv.read_export_lines(spark, csv_path, file_glob)
-    classified = staged(export_csv.classify_lines(lines), "csv-lines")
+    classified = staged(export_csv.classify_lines(lines), "csv-lines", "well_formed")
     if quarantine_path:
         bad = export_csv.quarantined_lines(lines, classified=classified)
         bad.withColumn("quarantined_at", F.current_timestamp()).write.mode("append").parquet(quarantine_path)

@@ -1,5 +1,7 @@
 """Plan shape of the report: lazy, JVM-only, one read of the events, pushed-down scans."""
 
+import os
+import uuid
 
 from funnelab.operators.report import experiment_report, single_experiment_report
 from funnelab.sources.store import read_events
@@ -75,6 +77,30 @@ def test_merging_feeds_shuffles_stored_rows_as_digests(spark):
     assert all("_row#" in keys and "event_" not in keys for keys in _exchange_keys(executed_plan(new)))
 
 
+def test_loads_read_good_and_malformed_lines_apart(spark, scratch):
+    from funnelab.plans.refresh import merge_feeds
+    from funnelab.sources.export_csv import HEADER
+    from funnelab.sources.tables import read_events_table
+
+    # Made-up lines: of each feed one event and two lines that are cut short.
+    for name, lines in (("landed/w.txt", ['{"event_uuid":"j"}', '{"a', "{"]), ("csv/x.csv", [HEADER, "c,,e1,A,u,", "", "cut,", '"'])):
+        os.makedirs(os.path.dirname(f"{scratch}/{name}"))
+        with open(f"{scratch}/{name}", "w") as file:
+            file.write("\n".join(lines) + "\n")
+    runs = spark._jsparkSession.sharedState().statusStore()
+    before, table = runs.executionsCount(), f"funnelab_test.apart_{uuid.uuid4().hex[:8]}"
+    for _ in range(2):
+        merge_feeds(spark, f"{scratch}/landed", f"{scratch}/csv", table, f"{scratch}/quarantine")
+    assert sorted(r["event_uuid"] for r in read_events_table(spark, table).collect()) == ["c", "j"]
+    bad = spark.read.parquet(f"{scratch}/quarantine/csv_lines")
+    assert sorted((r["line_no"], r["line"]) for r in bad.collect()) == [(4, "cut,")] * 2 + [(5, '"')] * 2
+    assert spark.read.parquet(f"{scratch}/quarantine/json_lines").count() == 4
+    plans = [runs.executionsList(before, 99).apply(i).physicalPlanDescription() for i in range(runs.executionsList(before, 99).size())]
+    filters = [line for plan in plans for line in plan.split("\n") if line.startswith("PartitionFilters:")]
+    for flag in ("valid", "well_formed"):
+        assert any(f"NOT {flag}#" in x for x in filters) and any(f"{flag}#" in x and "NOT" not in x for x in filters)
+
+
 def test_rewriting_the_events_table_shuffles_rows_once(spark):
     from funnelab.sources.tables import distinct_rows
 
