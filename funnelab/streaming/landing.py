@@ -26,6 +26,7 @@ KAFKA_COLUMNS = {
     "data": "CAST(value AS STRING)",
 }
 WINDOW_FOLDER = "window_start"
+TASKS_TOGETHER, BYTES_A_TASK = 16, 128 << 20
 
 
 def message_stream(spark: SparkSession, path: str | None = None, fmt: str = "parquet", options: dict | None = None,
@@ -77,6 +78,19 @@ def land_messages(messages: DataFrame, out_dir: str, checkpoint: str, window_sec
     return writer.start(out_dir)
 
 
+def _in_fewer_tasks(files: DataFrame) -> DataFrame:
+    """The same rows of many small files, read by fewer tasks.
+
+    Spark reads a few dozen files in a task at most, however small they are, and
+    starting the task then costs more than reading them.  Up to 16 such tasks
+    become one, but no more than files of 128 MB a task allow, and there stays a
+    task for every core.
+    """
+    size = files._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    tasks = max(files.rdd.getNumPartitions() // TASKS_TOGETHER, size // BYTES_A_TASK + 1)
+    return files.coalesce(max(tasks, files.sparkSession.sparkContext.defaultParallelism))
+
+
 def read_landing(spark: SparkSession, out_dir: str) -> DataFrame:
     """Landed lines with their window: (window_start TIMESTAMP, line STRING).
 
@@ -84,7 +98,7 @@ def read_landing(spark: SparkSession, out_dir: str) -> DataFrame:
     result does not depend on partition type inference or the session zone.
     Lines end at LF only, as the text sink writes them.
     """
-    landed = spark.read.schema(f"value STRING, {WINDOW_FOLDER} STRING").text(out_dir, lineSep="\n")
+    landed = _in_fewer_tasks(spark.read.schema(f"value STRING, {WINDOW_FOLDER} STRING").text(out_dir, lineSep="\n"))
     return landed.select(parse_event_time(F.col(WINDOW_FOLDER)).alias("window_start"), payload_of_line(F.col("value")).alias("line"))
 
 

@@ -9,6 +9,7 @@ import pytest
 
 from funnelab.operators.funnel import user_funnel
 from funnelab.operators.report import experiment_report
+from funnelab.session import session_setting
 from funnelab.sources.store import stream_path
 from funnelab.spec import DEFAULT_SPEC
 from funnelab.streaming import funnel_stream, landing
@@ -47,6 +48,23 @@ def test_landing_windows_restart_and_late_messages(spark, scratch):
     assert len(folders) == 3
 
 
+def test_small_landed_files_are_read_by_few_tasks(spark, scratch, monkeypatch):
+    src, out, ck = (os.path.join(scratch, p) for p in ("src", "out", "ck"))
+    # Made-up messages, one in each of 40 windows: some empty, NULL, cut short or holding a line end, the first delivered twice.
+    t, texts = dt.datetime(2024, 1, 1, tzinfo=UTC), ['{"a":1}', "", None, '{"cut', "two\nlines"]
+    rows = [(str(i), t + dt.timedelta(minutes=5 * i), texts[i % 5]) for i in range(40)]
+    messages(spark, [rows[0], *rows]).coalesce(1).write.parquet(src)
+    landing.land_messages(landing.message_stream(spark, src), out, ck).awaitTermination()
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "4MB"):
+        landed = landing.read_landing(spark, out)
+        assert landed.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism == 4
+        expected = [(at.replace(tzinfo=None), text) for _, at, text in [rows[0], *rows]]
+        assert sorted(map(repr, map(tuple, landed.collect()))) == sorted(map(repr, expected))
+        # Files that fill a task by themselves stay apart.
+        monkeypatch.setattr(landing, "BYTES_A_TASK", 1)
+        assert landing.read_landing(spark, out).rdd.getNumPartitions() == 40
+
+
 @pytest.mark.parametrize("one_file", [True, False])
 def test_streams_read_a_table_of_one_file_or_a_folder_of_files(spark, scratch, one_file):
     # Made-up messages.
